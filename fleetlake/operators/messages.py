@@ -6,6 +6,8 @@ Catalyst fuses into one stage with a single ``from_json`` call per record.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,9 +63,13 @@ def undecodable_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def as_envelope(readings: DataFrame) -> DataFrame:
-    """Silver-shaped readings to bronze-shaped envelopes with text times."""
+def as_envelope(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Silver-shaped readings to bronze-shaped envelopes with text times.
+
+    ``keep`` names extra columns to carry along unchanged.
+    """
     return readings.select(
+        *keep,
         "event_id",
         "vehicle_id",
         utc_iso_text("event_ts").alias("event_time"),
