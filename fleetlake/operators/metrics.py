@@ -134,3 +134,66 @@ def approx_active_vehicles_per_day(silver: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("total_events"),
         )
     )
+
+
+# Mergeable vehicle-minute state ---------------------------------------------
+#
+# Gold jobs keep per (vehicle, minute) the speed sum and count instead of the
+# mean, so minutes can be merged across batches and rolled up to the fleet
+# exactly as Spark's own average would combine partial sums.
+
+STATE_COLUMNS = ["vehicle_id", "minute_ts", "speed_sum", "speed_n", "max_speed_mph",
+                 "min_battery_percent", "event_count"]
+
+
+def vehicle_minute_state(silver: DataFrame) -> DataFrame:
+    """Per vehicle and minute: speed sum and count, top speed, lowest battery, rows."""
+    return (
+        minute_bucket(silver)
+        .groupBy("vehicle_id", "minute_ts")
+        .agg(
+            F.sum("speed_mph").alias("speed_sum"),
+            F.count("speed_mph").alias("speed_n"),
+            F.max("speed_mph").alias("max_speed_mph"),
+            F.min("battery_percent").alias("min_battery_percent"),
+            F.count(F.lit(1)).alias("event_count"),
+        )
+    )
+
+
+def merge_vehicle_minute_state(state: DataFrame) -> DataFrame:
+    """Combine state rows of the same vehicle and minute (from several batches)."""
+    return state.groupBy("vehicle_id", "minute_ts").agg(
+        F.sum("speed_sum").alias("speed_sum"),
+        F.sum("speed_n").alias("speed_n"),
+        F.max("max_speed_mph").alias("max_speed_mph"),
+        F.min("min_battery_percent").alias("min_battery_percent"),
+        F.sum("event_count").alias("event_count"),
+    )
+
+
+def _mean(total: str, n: str):
+    return F.when(F.col(n) > 0, F.col(total) / F.col(n))
+
+
+def vehicle_minutes_from_state(state: DataFrame) -> DataFrame:
+    """Vehicle-minute gold from its state: the mean is sum over count."""
+    return state.select(
+        "vehicle_id", "minute_ts", _mean("speed_sum", "speed_n").alias("avg_speed_mph"),
+        "max_speed_mph", "min_battery_percent", "event_count",
+    )
+
+
+def fleet_minutes_from_state(state: DataFrame) -> DataFrame:
+    """Fleet-minute gold from vehicle-minute state: a mean over readings, not over vehicles."""
+    return (
+        state.groupBy("minute_ts")
+        .agg(
+            F.sum("speed_sum").alias("speed_sum"),
+            F.sum("speed_n").alias("speed_n"),
+            F.min("min_battery_percent").alias("min_battery_percent_fleet"),
+            F.sum("event_count").alias("total_events"),
+        )
+        .select("minute_ts", _mean("speed_sum", "speed_n").alias("avg_speed_mph_fleet"),
+                "min_battery_percent_fleet", "total_events")
+    )

@@ -136,15 +136,17 @@ def read_partitions(spark: SparkSession, path: str, values: list, col: str = DAT
     return table.filter(cond)
 
 
-def stage_replay(df: DataFrame, folder: str, files: int = 8, order_col: str | None = None) -> str:
-    """Lay a retained table out as ``files`` Parquet folders, to replay it as a stream.
+def stage_replay(df: DataFrame, folder: str, files: int = 8, order_cols: Sequence[str] = ()) -> str:
+    """Lay a retained table out as ``files`` Parquet subfolders, to replay it as a stream.
 
-    Rows keep their order: chunk ``i`` holds the i-th range of ``order_col``
-    (or of the scan position), so a stream reading oldest first meets them in
-    that order. Returns the folder.
+    Rows keep their order: subfolder ``_chunk=i`` holds the i-th range of
+    ``order_cols`` (or of the scan position), so a stream that reads the
+    chunks in turn meets the rows in that order. Returns the folder.
     """
-    pos = F.col(order_col) if order_col else F.monotonically_increasing_id()
-    staged = df.withColumn("_pos", pos).repartitionByRange(files, "_pos")
-    staged = staged.withColumn("_chunk", F.spark_partition_id()).sortWithinPartitions("_pos").drop("_pos")
+    keys = [F.col(c) for c in order_cols] or [F.monotonically_increasing_id().alias("_pos")]
+    staged = df.select("*", *[k.alias(f"_k{i}") for i, k in enumerate(keys)])
+    sort_cols = [f"_k{i}" for i in range(len(keys))]
+    staged = staged.repartitionByRange(files, *sort_cols).sortWithinPartitions(*sort_cols)
+    staged = staged.withColumn("_chunk", F.spark_partition_id()).drop(*sort_cols)
     staged.write.mode("overwrite").partitionBy("_chunk").parquet(folder)
     return folder

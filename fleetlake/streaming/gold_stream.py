@@ -1,0 +1,139 @@
+"""Gold kept up to date on the silver stream, late readings included.
+
+Each micro-batch is aggregated on its own and its partial aggregates (sums
+and counts, never means) are written under its batch id, partitioned by UTC
+event date. A retried batch overwrites only its own folder, so every row
+counts exactly once across failures and restarts. Readers merge the partials
+of all batches; a reading days behind simply adds to its old minute. No
+streaming state store is needed, so nothing grows without bound in executor
+state and no row is ever dropped as late. Per trigger the cost grows with
+the batch, not with the table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from fleetlake.operators import metrics
+from fleetlake.sources.lake import DATE_PARTITION, read_table, with_event_date
+from fleetlake.streaming.control import DEFAULT_EVERY, with_trigger
+
+Partial = Callable[[DataFrame], DataFrame]
+
+
+def _mean(total: str, n: str):
+    return F.when(F.col(n) > 0, F.col(total) / F.col(n))
+
+
+# Partial aggregates of one batch ------------------------------------------------
+
+def vehicle_minute_partials(batch: DataFrame) -> DataFrame:
+    return with_event_date(metrics.vehicle_minute_state(batch), "minute_ts")
+
+
+def fleet_minute_partials(batch: DataFrame) -> DataFrame:
+    out = metrics.minute_bucket(batch).groupBy("minute_ts").agg(
+        F.sum("speed_mph").alias("speed_sum"),
+        F.count("speed_mph").alias("speed_n"),
+        F.min("battery_percent").alias("min_battery_percent_fleet"),
+        F.count(F.lit(1)).alias("total_events"),
+    )
+    return with_event_date(out, "minute_ts")
+
+
+def _window_partials(batch: DataFrame, width: str) -> DataFrame:
+    w = F.window("event_ts", width)
+    return batch.groupBy(F.col("vehicle_id"), w.alias("window")).agg(
+        F.sum("battery_percent").alias("battery_sum"),
+        F.count("battery_percent").alias("battery_n"),
+        F.sum("speed_mph").alias("speed_sum"),
+        F.count("speed_mph").alias("speed_n"),
+        F.count(F.lit(1)).alias("total_events"),
+    ).select(
+        "vehicle_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+        "battery_sum", "battery_n", "speed_sum", "speed_n", "total_events",
+    )
+
+
+def vehicle_window_partials(batch: DataFrame, width: str = "1 minute") -> DataFrame:
+    """Per vehicle and window of one batch; the fleet view merges these too."""
+    return with_event_date(_window_partials(batch, width), "window_start")
+
+
+# Merged views over all batches ------------------------------------------------
+
+def merged_vehicle_minutes(partials: DataFrame) -> DataFrame:
+    return metrics.vehicle_minutes_from_state(metrics.merge_vehicle_minute_state(partials))
+
+
+def merged_fleet_minutes(partials: DataFrame) -> DataFrame:
+    return (
+        partials.groupBy("minute_ts")
+        .agg(
+            F.sum("speed_sum").alias("speed_sum"),
+            F.sum("speed_n").alias("speed_n"),
+            F.min("min_battery_percent_fleet").alias("min_battery_percent_fleet"),
+            F.sum("total_events").alias("total_events"),
+        )
+        .select("minute_ts", _mean("speed_sum", "speed_n").alias("avg_speed_mph_fleet"),
+                "min_battery_percent_fleet", "total_events")
+    )
+
+
+def _merge_windows(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("vehicle_id", "window_start", "window_end").agg(
+        *[F.sum(c).alias(c) for c in ("battery_sum", "battery_n", "speed_sum", "speed_n", "total_events")]
+    )
+
+
+def merged_vehicle_windows(partials: DataFrame) -> DataFrame:
+    return _merge_windows(partials).select(
+        F.col("vehicle_id").alias("vin"), "window_start", "window_end",
+        _mean("battery_sum", "battery_n").alias("avg_battery_level"),
+        _mean("speed_sum", "speed_n").alias("avg_speed"), "total_events",
+    )
+
+
+def merged_fleet_windows(partials: DataFrame) -> DataFrame:
+    """Exact distinct vehicles per window: one merged row per (window, vehicle) first."""
+    per_vehicle = _merge_windows(partials)
+    return (
+        per_vehicle.groupBy("window_start", "window_end")
+        .agg(
+            F.count("vehicle_id").alias("total_vehicles"),
+            *[F.sum(c).alias(c) for c in ("battery_sum", "battery_n", "speed_sum", "speed_n", "total_events")],
+        )
+        .select("window_start", "window_end", "total_vehicles",
+                _mean("battery_sum", "battery_n").alias("avg_battery_level"),
+                _mean("speed_sum", "speed_n").alias("avg_speed"), "total_events")
+    )
+
+
+# The streaming query ----------------------------------------------------------
+
+def _writer(path: str, partial: Partial):
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        (
+            partial(batch)
+            .sortWithinPartitions(DATE_PARTITION)
+            .write.mode("overwrite")
+            .partitionBy(DATE_PARTITION)
+            .parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+        )
+    return write_batch
+
+
+def keep_partials(stream: DataFrame, path: str, checkpoint: str, partial: Partial,
+                  every: str = DEFAULT_EVERY, drain: bool = False) -> StreamingQuery:
+    """Aggregate every micro-batch of ``stream`` with ``partial`` and store it by batch id."""
+    writer = stream.writeStream.foreachBatch(_writer(path, partial)).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, every, drain).start()
+
+
+def read_partials(spark: SparkSession, path: str) -> DataFrame:
+    """All stored partials; filters on ``event_date`` prune whole folders."""
+    return read_table(spark, path)
