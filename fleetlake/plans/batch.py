@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.operators import cleaning, dashboards, messages as wire, metrics, quality
+from fleetlake.operators import cleaning, dashboards, forecast, messages as wire, metrics, outages, quality
 from fleetlake.plans import tables
 
 # The dashboard's test time range: one UTC day.
@@ -209,3 +209,13 @@ def pivot_series(spark: SparkSession, folder: str) -> DataFrame:
     ids = [r["vehicle_id"] for r in _chosen(spark, folder).collect()]
     chosen = dashboards.for_vehicles(_vehicle_minutes(spark, folder), ids)
     return dashboards.pivot_series(chosen, "minute_ts", "vehicle_id", ids, "min_battery_percent")
+
+
+def battery_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The fleet's lowest battery per minute, forecast 10 minutes ahead with an 80% interval."""
+    return forecast.trend_forecast(battery_over_time(spark, folder), "min_battery_percent", periods=10)
+
+
+def vehicle_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Silences of more than 30 minutes in each vehicle's readings."""
+    return outages.vehicle_outages(tables.silver(spark, folder))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators import cleaning, messages as wire
-from fleetlake.plans import gold, tables
+from fleetlake.plans import gold, merge, tables
 from fleetlake.plans.views import VEHICLE_DAILY_VIEW, register_gold_views
 from fleetlake.schemas import BRONZE, BRONZE_WITH_RAW, SILVER
 from fleetlake.session import new_run_dir, use_utc
@@ -142,3 +142,11 @@ def gold_sql(spark: SparkSession, folder: str) -> DataFrame:
     register_gold_views(spark, lake)
     spark.sql(VEHICLE_DAILY_VIEW)
     return spark.sql("SELECT * FROM gold_vehicle_daily")
+
+
+def merge_arrivals_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated silver stored, then the arrivals merged into it."""
+    lake = _lake(spark, "merge_arrivals_dedup")
+    merge.store_dedup(tables.silver(spark, folder), lake.silver_dedup)
+    merge.merge_arrivals(spark, tables.arrivals(spark, folder), lake.silver_dedup)
+    return merge.read_dedup(spark, lake.silver_dedup)
