@@ -1,7 +1,7 @@
 """Broker records to bronze rows, and readings back to wire-format bodies.
 
-The decode chain is three narrow projections (text, parse, expand) that
-Catalyst fuses into one stage with a single ``from_json`` call per record.
+The decode chain is three narrow steps (text, parse, expand) in one stage,
+with a single ``from_json`` call per record.
 """
 
 from __future__ import annotations
@@ -42,9 +42,16 @@ def parse_messages(messages: DataFrame, keep_raw: bool = False) -> DataFrame:
 
 
 def expand_envelope(parsed: DataFrame) -> DataFrame:
-    """Lift the six envelope fields to columns; ``payload`` stays nested."""
+    """Lift the six envelope fields to columns; ``payload`` stays nested.
+
+    The struct is expanded through a generator (``inline``), which Catalyst
+    does not push filters through. Selecting the fields directly would let a
+    later filter on, say, the battery be rewritten into its own ``from_json``
+    call, so every body would be parsed once per predicate. A null struct
+    still yields its row of nulls.
+    """
     extra = [c for c in parsed.columns if c != "data"]
-    return parsed.select(*[F.col("data")[f].alias(f) for f in ENVELOPE_FIELDS], *extra)
+    return parsed.select(F.inline(F.array("data")), *extra)
 
 
 def decode_messages(messages: DataFrame, keep_raw: bool = False) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Readers for the telemetry tables of a folder, with their fixed schemas."""
+"""Readers for the telemetry tables of a folder, with their fixed schemas.
+
+Messages and bronze feed CPU-heavy decoding, so a scan of them with too few
+splits is spread over the cluster first.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.schemas import BRONZE, MESSAGE, SILVER
 from fleetlake.session import use_utc
-from fleetlake.sources.lake import read_table
+from fleetlake.sources.lake import read_table, spread
 
 
 def table_path(folder: str, name: str) -> str:
@@ -15,12 +19,12 @@ def table_path(folder: str, name: str) -> str:
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, table_path(folder, "telemetry_messages"), MESSAGE)
+    return spread(read_table(spark, table_path(folder, "telemetry_messages"), MESSAGE))
 
 
 def bronze(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, table_path(folder, "telemetry_bronze"), BRONZE)
+    return spread(read_table(spark, table_path(folder, "telemetry_bronze"), BRONZE))
 
 
 def silver(spark: SparkSession, folder: str) -> DataFrame:
