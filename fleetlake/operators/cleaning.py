@@ -49,8 +49,15 @@ def valid_battery(df: DataFrame, low: int = 0, high: int = 100) -> DataFrame:
 
 
 def valid_speed(df: DataFrame, low: float = 0.0) -> DataFrame:
-    """Keep speed >= low with no upper bound; null fails, NaN passes."""
-    return df.filter(F.col("speed_mph") >= low)
+    """Keep speed >= low with no upper bound; null fails, NaN passes.
+
+    Spark already orders NaN above every number, so ``isnan`` adds no rows;
+    it keeps the test out of the Parquet scan. Row-group statistics leave
+    NaN out, so a pushed-down ``>= low`` would skip a row group whose only
+    passing readings are NaN.
+    """
+    speed = F.col("speed_mph")
+    return df.filter((speed >= low) | F.isnan(speed))
 
 
 def refine(bronze: DataFrame) -> DataFrame:

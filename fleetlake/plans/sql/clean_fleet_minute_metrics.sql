@@ -1,8 +1,10 @@
 -- clean_fleet_minute_metrics: reference result over the raw tables (DuckDB).
+-- NaN is tested on the text form: over a Parquet view DuckDB pushes isnan() into the
+-- scan, where row-group statistics leave NaN out and the test keeps NaN rows.
 WITH required AS (
     SELECT * FROM telemetry_silver
     WHERE event_id IS NOT NULL AND vehicle_id IS NOT NULL AND event_ts IS NOT NULL
-      AND speed_mph IS NOT NULL AND NOT isnan(speed_mph)
+      AND speed_mph IS NOT NULL AND lower(CAST(speed_mph AS VARCHAR)) <> 'nan'
 ),
 clean AS (
     SELECT event_id, vehicle_id, source, event_ts, ingest_ts, battery_percent, speed_mph, odometer_miles

@@ -121,3 +121,26 @@ def test_time_forms(spark):
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     got = {r.t: r.ts for r in df.select("t", parse_iso_time("t").alias("ts")).collect()}
     assert got == cases
+
+
+def test_nan_speed_survives_row_group_statistics(spark, scratch_dir):
+    """A row group whose only passing reading is NaN is still read.
+
+    Parquet statistics leave NaN out, so a pushed-down ``speed >= 0`` would
+    skip the first row group below (max -1.0) and lose its NaN reading.
+    """
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    path = os.path.join(scratch_dir, "nan_row_groups.parquet")
+    table = pa.table({
+        "battery_percent": pa.array([50, 50, 50, 50], pa.int32()),
+        "speed_mph": pa.array([-1.0, NAN, -2.0, 3.0], pa.float64()),
+    })
+    pq.write_table(table, path, row_group_size=2)
+    kept = cleaning.valid_speed(spark.read.parquet(path)).collect()
+    speeds = sorted(r.speed_mph for r in kept if not math.isnan(r.speed_mph))
+    assert speeds == [3.0]
+    assert sum(math.isnan(r.speed_mph) for r in kept) == 1
