@@ -9,14 +9,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings for a production session: UTC, adaptive execution with skew
-# handling, and a RocksDB state store for the streaming aggregates, whose
-# state can outgrow executor memory. They are defaults; a cluster's own
-# configuration may refine them.
+# handling and 128 MB target partitions (and so written files), and a RocksDB
+# state store for the streaming aggregates, whose state can outgrow executor
+# memory. They are defaults; a cluster's own configuration may refine them.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

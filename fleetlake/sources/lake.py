@@ -78,11 +78,25 @@ def with_event_date(df: DataFrame, time_col: str) -> DataFrame:
     return df.withColumn(DATE_PARTITION, utc_date(time_col))
 
 
+def cluster_for_write(df: DataFrame, partition_by: Sequence[str] = (),
+                      sort_by: Sequence[str] = ()) -> DataFrame:
+    """Lay ``df`` out for a partitioned write: few, full files per partition.
+
+    Written straight from a shuffle, every task would write one file per
+    partition value it holds (tasks times dates files). A rebalance on the
+    partition columns sends each value to its own tasks; adaptive execution
+    splits a large value (a busy day, or the null-time partition) into
+    advisory-size pieces and merges small ones. Rows are then sorted within
+    each file, so Parquet statistics let time filters skip row groups.
+    """
+    out = df.hint("rebalance", *partition_by) if partition_by else df
+    return out.sortWithinPartitions(*partition_by, *sort_by) if (partition_by or sort_by) else out
+
+
 def replace_layer(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   sort_by: Sequence[str] = ()) -> None:
     """Replace a table with ``df``; repeating it gives the same table."""
-    out = df.sortWithinPartitions(*partition_by, *sort_by) if (partition_by or sort_by) else df
-    writer = out.write.mode("overwrite")
+    writer = cluster_for_write(df, partition_by, sort_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -96,7 +110,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str] =
     (``checkpoint()``), or the overwrite deletes what it is reading.
     """
     (
-        df.sortWithinPartitions(*partition_by, *sort_by)
+        cluster_for_write(df, partition_by, sort_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -106,7 +120,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str] =
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append rows to a table (batch)."""
-    writer = df.write.mode("append")
+    writer = cluster_for_write(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

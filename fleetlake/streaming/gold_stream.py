@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.operators import metrics
-from fleetlake.sources.lake import DATE_PARTITION, read_table, with_event_date
+from fleetlake.sources.lake import DATE_PARTITION, cluster_for_write, read_table, with_event_date
 from fleetlake.streaming.control import DEFAULT_EVERY, with_trigger
 
 Partial = Callable[[DataFrame], DataFrame]
@@ -118,8 +118,7 @@ def merged_fleet_windows(partials: DataFrame) -> DataFrame:
 def _writer(path: str, partial: Partial):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (
-            partial(batch)
-            .sortWithinPartitions(DATE_PARTITION)
+            cluster_for_write(partial(batch), [DATE_PARTITION])
             .write.mode("overwrite")
             .partitionBy(DATE_PARTITION)
             .parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
