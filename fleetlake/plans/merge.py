@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators.cleaning import dedup_events
 from fleetlake.schemas import SILVER_COLUMNS
+from fleetlake.session import ensure_lineage_dir
 from fleetlake.sources.lake import (
     DATE_PARTITION,
     overwrite_partitions,
@@ -40,6 +41,7 @@ def merge_arrivals(spark: SparkSession, arrivals: DataFrame, path: str) -> None:
     stored = read_partitions(spark, path, dates).select(*SILVER_COLUMNS)
     merged = with_event_date(dedup_events(stored.unionByName(arrivals.select(*SILVER_COLUMNS))), "event_ts")
     # The merge reads the partitions it replaces: materialise it first.
+    ensure_lineage_dir(spark)
     overwrite_partitions(merged.checkpoint(), path, sort_by=["event_ts"])
 
 

@@ -1,8 +1,9 @@
 """Gold maintained on a stream, run over a replay of the retained tables.
 
 Silver is replayed in ingest order, one file per micro-batch, so the gold
-partials really are built batch by batch; the merged view at the end equals
-the batch aggregate over every row.
+partials really are built batch by batch, and epochs of four batches are
+compacted as the stream runs; the merged view at the end (compacted state
+plus the open epoch) equals the batch aggregate over every row.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from fleetlake.streaming.control import run_to_end
 from fleetlake.streaming.ingest import read_layer_stream
 
 REPLAY_FILES = 8
+REPLAY_EPOCH_BATCHES = 4
 
 
 def _silver_stream(spark: SparkSession, folder: str, lake: Lake) -> DataFrame:
@@ -27,27 +29,31 @@ def _silver_stream(spark: SparkSession, folder: str, lake: Lake) -> DataFrame:
     return read_layer_stream(spark, lake.silver, SILVER, max_files=1)
 
 
-def _run(spark: SparkSession, folder: str, name: str, partial, merge) -> DataFrame:
+def _store(lake: Lake, name: str) -> gs.PartialStore:
+    return gs.PartialStore(lake.gold(f"{name}_partials"), REPLAY_EPOCH_BATCHES)
+
+
+def _run(spark: SparkSession, folder: str, name: str, kind: gs.GoldKind) -> DataFrame:
     lake = _lake(spark, name)
-    path = lake.gold(f"{name}_partials")
-    run_to_end(gs.keep_partials(_silver_stream(spark, folder, lake), path, lake.checkpoint(name), partial, drain=True))
-    return merge(gs.read_partials(spark, path))
+    store = _store(lake, name)
+    run_to_end(gs.keep_gold(_silver_stream(spark, folder, lake), store, kind, lake.checkpoint(name), drain=True))
+    return gs.read_gold(spark, store, kind)
 
 
 def stream_vehicle_minutes(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, "stream_vehicle_minutes", gs.vehicle_minute_partials, gs.merged_vehicle_minutes)
+    return _run(spark, folder, "stream_vehicle_minutes", gs.VEHICLE_MINUTES)
 
 
 def stream_fleet_minutes(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, "stream_fleet_minutes", gs.fleet_minute_partials, gs.merged_fleet_minutes)
+    return _run(spark, folder, "stream_fleet_minutes", gs.FLEET_MINUTES)
 
 
 def stream_vehicle_windows(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, "stream_vehicle_windows", gs.vehicle_window_partials, gs.merged_vehicle_windows)
+    return _run(spark, folder, "stream_vehicle_windows", gs.VEHICLE_WINDOWS)
 
 
 def stream_fleet_windows(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, "stream_fleet_windows", gs.vehicle_window_partials, gs.merged_fleet_windows)
+    return _run(spark, folder, "stream_fleet_windows", gs.FLEET_WINDOWS)
 
 
 def stream_messages_to_vehicle_minutes(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +61,6 @@ def stream_messages_to_vehicle_minutes(spark: SparkSession, folder: str) -> Data
     lake = _lake(spark, "stream_messages")
     records = replay_records(spark, tables.messages(spark, folder), lake.staging("records"), REPLAY_FILES, max_files=1)
     silver = cleaning.refine(wire.decode_messages(records))
-    path = lake.gold("vehicle_minute_partials")
-    run_to_end(gs.keep_partials(silver, path, lake.checkpoint("messages_to_minutes"), gs.vehicle_minute_partials,
-                                drain=True))
-    return gs.merged_vehicle_minutes(gs.read_partials(spark, path))
+    store = _store(lake, "vehicle_minute")
+    run_to_end(gs.keep_gold(silver, store, gs.VEHICLE_MINUTES, lake.checkpoint("messages_to_minutes"), drain=True))
+    return gs.read_gold(spark, store, gs.VEHICLE_MINUTES)

@@ -63,9 +63,15 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
-def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job, under the shared folder."""
+def ensure_lineage_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write under the shared folder; returns that folder."""
     root = shared_dir(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "lineage"))
+    return root
+
+
+def new_run_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of a job, under the shared folder."""
+    root = ensure_lineage_dir(spark)
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"

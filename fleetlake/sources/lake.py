@@ -142,12 +142,16 @@ def read_partitions(spark: SparkSession, path: str, values: list, col: str = DAT
     The filter is on the partition column, so Spark prunes whole folders;
     a null value selects the null partition.
     """
-    table = read_table(spark, path, schema)
+    return read_table(spark, path, schema).filter(in_partitions(values, col))
+
+
+def in_partitions(values: list, col: str = DATE_PARTITION):
+    """True for rows whose ``col`` is one of ``values``; a None value matches null."""
     known = [v for v in values if v is not None]
     cond = F.col(col).isin(known) if known else F.lit(False)
     if any(v is None for v in values):
         cond = cond | F.col(col).isNull()
-    return table.filter(cond)
+    return cond
 
 
 def stage_replay(df: DataFrame, folder: str, files: int = 8, order_cols: Sequence[str] = ()) -> str:

@@ -40,6 +40,20 @@ def has_entries(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and len(fs.listStatus(p)) > 0
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of folder ``path`` (none if it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(p)]
+
+
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create folder ``path`` (and its parents); an existing folder is kept."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def guard_checkpoint(spark: SparkSession, sink: str, checkpoint: str) -> None:
     """Refuse to start a file-sink stream with an empty checkpoint on a used sink."""
     used_sink = has_entries(spark, f"{sink.rstrip('/')}/_spark_metadata")

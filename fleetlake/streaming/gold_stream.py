@@ -3,33 +3,57 @@
 Each micro-batch is aggregated on its own and its partial aggregates (sums
 and counts, never means) are written under its batch id, partitioned by UTC
 event date. A retried batch overwrites only its own folder, so every row
-counts exactly once across failures and restarts. Readers merge the partials
-of all batches; a reading days behind simply adds to its old minute. No
-streaming state store is needed, so nothing grows without bound in executor
-state and no row is ever dropped as late. Per trigger the cost grows with
-the batch, not with the table.
+counts exactly once across failures and restarts. No streaming state store is
+needed, nothing grows in executor state, and no row is ever dropped as late:
+a reading days behind simply adds to its old minute.
+
+Batches are grouped into epochs of ``epoch_batches`` consecutive batch ids
+(``<root>/epoch=E/batch_id=N/event_date=D``). Once an epoch is complete it is
+compacted: its partials are merged into the compacted state of the dates it
+touches (``<root>/_compacted/event_date=D``), and only those dates are
+rewritten. Each compacted row records the last epoch folded into its date,
+and a marker folder records each finished compaction, so a compaction that
+is cut short and run again never counts a batch twice. Readers merge the
+compacted state with the partials of the epochs not yet compacted, and list
+only those epochs' folders, so a read costs the state plus at most an epoch
+or two of partials, however long the stream has run.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.operators import metrics
-from fleetlake.sources.lake import DATE_PARTITION, cluster_for_write, read_table, with_event_date
-from fleetlake.streaming.control import DEFAULT_EVERY, with_trigger
-
-Partial = Callable[[DataFrame], DataFrame]
+from fleetlake.session import ensure_lineage_dir
+from fleetlake.sources.lake import (
+    DATE_PARTITION,
+    cluster_for_write,
+    in_partitions,
+    overwrite_partitions,
+    partition_values,
+    read_partitions,
+    read_table,
+    with_event_date,
+)
+from fleetlake.streaming.control import DEFAULT_EVERY, has_entries, list_names, make_dir, with_trigger
+
+# One hour of 5-second micro-batches per epoch.
+DEFAULT_EPOCH_BATCHES = 720
+THROUGH = "through_epoch"
+
+Frame = Callable[[DataFrame], DataFrame]
 
 
 def _mean(total: str, n: str):
     return F.when(F.col(n) > 0, F.col(total) / F.col(n))
 
 
-# Partial aggregates of one batch ------------------------------------------------
+# Partial aggregates of one batch, their merge and the finished table ------------
 
 def vehicle_minute_partials(batch: DataFrame) -> DataFrame:
     return with_event_date(metrics.vehicle_minute_state(batch), "minute_ts")
@@ -45,9 +69,10 @@ def fleet_minute_partials(batch: DataFrame) -> DataFrame:
     return with_event_date(out, "minute_ts")
 
 
-def _window_partials(batch: DataFrame, width: str) -> DataFrame:
+def vehicle_window_partials(batch: DataFrame, width: str = "1 minute") -> DataFrame:
+    """Per vehicle and window of one batch; the fleet view merges these too."""
     w = F.window("event_ts", width)
-    return batch.groupBy(F.col("vehicle_id"), w.alias("window")).agg(
+    out = batch.groupBy(F.col("vehicle_id"), w.alias("window")).agg(
         F.sum("battery_percent").alias("battery_sum"),
         F.count("battery_percent").alias("battery_n"),
         F.sum("speed_mph").alias("speed_sum"),
@@ -57,52 +82,41 @@ def _window_partials(batch: DataFrame, width: str) -> DataFrame:
         "vehicle_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
         "battery_sum", "battery_n", "speed_sum", "speed_n", "total_events",
     )
+    return with_event_date(out, "window_start")
 
 
-def vehicle_window_partials(batch: DataFrame, width: str = "1 minute") -> DataFrame:
-    """Per vehicle and window of one batch; the fleet view merges these too."""
-    return with_event_date(_window_partials(batch, width), "window_start")
-
-
-# Merged views over all batches ------------------------------------------------
-
-def merged_vehicle_minutes(partials: DataFrame) -> DataFrame:
-    return metrics.vehicle_minutes_from_state(metrics.merge_vehicle_minute_state(partials))
+def merge_fleet_minute_state(state: DataFrame) -> DataFrame:
+    return state.groupBy("minute_ts").agg(
+        F.sum("speed_sum").alias("speed_sum"),
+        F.sum("speed_n").alias("speed_n"),
+        F.min("min_battery_percent_fleet").alias("min_battery_percent_fleet"),
+        F.sum("total_events").alias("total_events"),
+    )
 
 
-def merged_fleet_minutes(partials: DataFrame) -> DataFrame:
-    return (
-        partials.groupBy("minute_ts")
-        .agg(
-            F.sum("speed_sum").alias("speed_sum"),
-            F.sum("speed_n").alias("speed_n"),
-            F.min("min_battery_percent_fleet").alias("min_battery_percent_fleet"),
-            F.sum("total_events").alias("total_events"),
-        )
-        .select("minute_ts", _mean("speed_sum", "speed_n").alias("avg_speed_mph_fleet"),
-                "min_battery_percent_fleet", "total_events")
-    )
+def fleet_minutes_from_merged(state: DataFrame) -> DataFrame:
+    return state.select("minute_ts", _mean("speed_sum", "speed_n").alias("avg_speed_mph_fleet"),
+                        "min_battery_percent_fleet", "total_events")
 
 
-def _merge_windows(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("vehicle_id", "window_start", "window_end").agg(
+def merge_window_state(state: DataFrame) -> DataFrame:
+    return state.groupBy("vehicle_id", "window_start", "window_end").agg(
         *[F.sum(c).alias(c) for c in ("battery_sum", "battery_n", "speed_sum", "speed_n", "total_events")]
     )
 
 
-def merged_vehicle_windows(partials: DataFrame) -> DataFrame:
-    return _merge_windows(partials).select(
+def vehicle_windows_from_merged(state: DataFrame) -> DataFrame:
+    return state.select(
         F.col("vehicle_id").alias("vin"), "window_start", "window_end",
         _mean("battery_sum", "battery_n").alias("avg_battery_level"),
         _mean("speed_sum", "speed_n").alias("avg_speed"), "total_events",
     )
 
 
-def merged_fleet_windows(partials: DataFrame) -> DataFrame:
-    """Exact distinct vehicles per window: one merged row per (window, vehicle) first."""
-    per_vehicle = _merge_windows(partials)
+def fleet_windows_from_merged(state: DataFrame) -> DataFrame:
+    """Exact distinct vehicles per window: the state holds one row per (window, vehicle)."""
     return (
-        per_vehicle.groupBy("window_start", "window_end")
+        state.groupBy("window_start", "window_end")
         .agg(
             F.count("vehicle_id").alias("total_vehicles"),
             *[F.sum(c).alias(c) for c in ("battery_sum", "battery_n", "speed_sum", "speed_n", "total_events")],
@@ -113,26 +127,184 @@ def merged_fleet_windows(partials: DataFrame) -> DataFrame:
     )
 
 
-# The streaming query ----------------------------------------------------------
+@dataclass(frozen=True)
+class GoldKind:
+    """How one streamed gold table is built: per batch, merged, finished.
+
+    ``partial`` aggregates one batch into state rows with their event date;
+    ``merge`` combines state rows of the same key (its output has the same
+    columns, without the date); ``finish`` turns merged state into the table;
+    ``time_col`` is the key's time, from which the event date derives.
+    """
+
+    partial: Frame
+    merge: Frame
+    finish: Frame
+    time_col: str
+
+
+VEHICLE_MINUTES = GoldKind(vehicle_minute_partials, metrics.merge_vehicle_minute_state,
+                           metrics.vehicle_minutes_from_state, "minute_ts")
+FLEET_MINUTES = GoldKind(fleet_minute_partials, merge_fleet_minute_state, fleet_minutes_from_merged, "minute_ts")
+VEHICLE_WINDOWS = GoldKind(vehicle_window_partials, merge_window_state, vehicle_windows_from_merged, "window_start")
+FLEET_WINDOWS = GoldKind(vehicle_window_partials, merge_window_state, fleet_windows_from_merged, "window_start")
+
+
+# Where partials and compacted state live -----------------------------------------
+
+@dataclass(frozen=True)
+class PartialStore:
+    """The folders of one streamed gold table."""
+
+    root: str
+    epoch_batches: int = DEFAULT_EPOCH_BATCHES
+
+    def _p(self, *parts: str) -> str:
+        return "/".join([self.root.rstrip("/"), *parts])
+
+    def epoch_of(self, batch_id: int) -> int:
+        return batch_id // self.epoch_batches
+
+    def epoch_path(self, epoch: int) -> str:
+        return self._p(f"epoch={epoch}")
 
-def _writer(path: str, partial: Partial):
+    def batch_path(self, batch_id: int) -> str:
+        return self._p(f"epoch={self.epoch_of(batch_id)}", f"batch_id={batch_id}")
+
+    @property
+    def compacted(self) -> str:
+        return self._p("_compacted")
+
+    @property
+    def marks(self) -> str:
+        return self._p("_compacted_through")
+
+
+def _numbered(names: list[str], prefix: str) -> list[int]:
+    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit())
+
+
+def stored_epochs(spark: SparkSession, store: PartialStore) -> list[int]:
+    """Epochs with partials on disk (a listing of folder names only)."""
+    return _numbered(list_names(spark, store.root), "epoch=")
+
+
+def compacted_epochs(spark: SparkSession, store: PartialStore) -> list[int]:
+    return _numbered(list_names(spark, store.marks), "epoch=")
+
+
+def _read_epochs(spark: SparkSession, store: PartialStore, epochs: list[int]) -> DataFrame:
+    paths = [store.epoch_path(e) for e in epochs]
+    return spark.read.option("basePath", store.root).parquet(*paths)
+
+
+def _date_is(value) -> F.Column:
+    col = F.col(DATE_PARTITION)
+    return col.isNull() if value is None else col == F.lit(value)
+
+
+# Compaction --------------------------------------------------------------------
+
+def compact_epoch(spark: SparkSession, store: PartialStore, kind: GoldKind, epoch: int) -> None:
+    """Fold one complete epoch's partials into the compacted state of its dates.
+
+    Only the dates the epoch touches are read and rewritten. A date already
+    folded through this epoch (by an earlier attempt cut short) is skipped,
+    so running this again changes nothing.
+    """
+    if epoch in compacted_epochs(spark, store):
+        return
+    if epoch in stored_epochs(spark, store):
+        part = _read_epochs(spark, store, [epoch]).drop("epoch", "batch_id")
+        state_cols = [c for c in part.columns if c != DATE_PARTITION]
+        dates = partition_values(part)
+        old = None
+        if has_entries(spark, store.compacted):
+            stored = read_partitions(spark, store.compacted, dates)
+            done = {r[0] for r in stored.filter(F.col(THROUGH) >= epoch).select(DATE_PARTITION).distinct().collect()}
+            dates = [d for d in dates if d not in done]
+            old = stored.filter(F.col(THROUGH) < epoch).select(*state_cols)
+        if dates:
+            fresh = part.filter(in_partitions(dates)).select(*state_cols)
+            rows = fresh if old is None else old.unionByName(fresh)
+            merged = with_event_date(kind.merge(rows), kind.time_col).withColumn(THROUGH, F.lit(epoch))
+            ensure_lineage_dir(spark)
+            # The merge reads the partitions it replaces: materialise it first.
+            overwrite_partitions(merged.checkpoint(), store.compacted, sort_by=[kind.time_col])
+    make_dir(spark, f"{store.marks}/epoch={epoch}")
+
+
+def compact(spark: SparkSession, store: PartialStore, kind: GoldKind, below: int | None = None) -> list[int]:
+    """Compact, oldest first, every stored epoch before ``below``.
+
+    ``below`` defaults to the newest stored epoch, which may still be
+    receiving batches. Returns the epochs compacted.
+    """
+    epochs = stored_epochs(spark, store)
+    if below is None:
+        below = epochs[-1] if epochs else 0
+    done = set(compacted_epochs(spark, store))
+    todo = [e for e in epochs if e < below and e not in done]
+    for e in todo:
+        compact_epoch(spark, store, kind, e)
+    return todo
+
+
+# The streaming query and its readers -----------------------------------------------
+
+def _writer(store: PartialStore, kind: GoldKind, auto_compact: bool):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (
-            cluster_for_write(partial(batch), [DATE_PARTITION])
+            cluster_for_write(kind.partial(batch), [DATE_PARTITION])
             .write.mode("overwrite")
             .partitionBy(DATE_PARTITION)
-            .parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+            .parquet(store.batch_path(batch_id))
         )
+        # Batches run in order, so every epoch before this batch's is complete.
+        if auto_compact:
+            compact(batch.sparkSession, store, kind, below=store.epoch_of(batch_id))
     return write_batch
 
 
-def keep_partials(stream: DataFrame, path: str, checkpoint: str, partial: Partial,
-                  every: str = DEFAULT_EVERY, drain: bool = False) -> StreamingQuery:
-    """Aggregate every micro-batch of ``stream`` with ``partial`` and store it by batch id."""
-    writer = stream.writeStream.foreachBatch(_writer(path, partial)).option("checkpointLocation", checkpoint)
+def keep_gold(stream: DataFrame, store: PartialStore, kind: GoldKind, checkpoint: str,
+              every: str = DEFAULT_EVERY, drain: bool = False, auto_compact: bool = True) -> StreamingQuery:
+    """Aggregate every micro-batch of ``stream`` into ``store``, compacting finished epochs.
+
+    Set ``auto_compact=False`` to leave compaction to a separate scheduled
+    ``compact`` call.
+    """
+    writer = stream.writeStream.foreachBatch(_writer(store, kind, auto_compact)).option("checkpointLocation", checkpoint)
     return with_trigger(writer, every, drain).start()
 
 
-def read_partials(spark: SparkSession, path: str) -> DataFrame:
-    """All stored partials; filters on ``event_date`` prune whole folders."""
-    return read_table(spark, path)
+def read_state(spark: SparkSession, store: PartialStore) -> DataFrame:
+    """Compacted state plus the partials of epochs not yet compacted (unmerged rows).
+
+    Dates that a cut-short compaction already folded beyond the last marked
+    epoch skip those epochs' partials, so nothing counts twice.
+    """
+    marked = compacted_epochs(spark, store)
+    last = marked[-1] if marked else -1
+    frames = []
+    ahead = []
+    if has_entries(spark, store.compacted):
+        compacted = read_table(spark, store.compacted)
+        ahead = compacted.filter(F.col(THROUGH) > last).select(DATE_PARTITION, THROUGH).distinct().collect()
+        frames.append(compacted.drop(THROUGH))
+    open_epochs = [e for e in stored_epochs(spark, store) if e > last]
+    if open_epochs:
+        part = _read_epochs(spark, store, open_epochs)
+        for date, through in ahead:
+            part = part.filter(~(_date_is(date) & (F.col("epoch") <= through)))
+        frames.append(part.drop("epoch", "batch_id"))
+    if not frames:
+        raise FileNotFoundError(f"no streamed gold under {store.root}")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f.select(*out.columns))
+    return out
+
+
+def read_gold(spark: SparkSession, store: PartialStore, kind: GoldKind) -> DataFrame:
+    """The current gold table: all state merged and finished."""
+    return kind.finish(kind.merge(read_state(spark, store).drop(DATE_PARTITION)))

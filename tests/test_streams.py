@@ -121,11 +121,11 @@ def test_streamed_gold_survives_restart_and_counts_once(spark, lake):
     add_file(src, rows[4:8])
     drain_bronze(spark, lake, src)
     run_to_end(refine_silver(spark, lake, drain=True))
-    path = lake.gold("partials")
+    store = gs.PartialStore(lake.gold("partials"), epoch_batches=2)
 
     def run():
         stream = read_layer_stream(spark, lake.silver, SILVER, max_files=1)
-        run_to_end(gs.keep_partials(stream, path, lake.checkpoint("gold"), gs.vehicle_minute_partials, drain=True))
+        run_to_end(gs.keep_gold(stream, store, gs.VEHICLE_MINUTES, lake.checkpoint("gold"), drain=True))
 
     run()
     run()  # nothing new: no batch, no double count
@@ -135,5 +135,57 @@ def test_streamed_gold_survives_restart_and_counts_once(spark, lake):
     run()
     silver = read_table(spark, lake.silver, SILVER)
     assert silver.count() == 13
-    assert_same_rows(gs.merged_vehicle_minutes(gs.read_partials(spark, path)).collect(),
+    assert gs.compacted_epochs(spark, store)  # at least one epoch was folded on the way
+    assert_same_rows(gs.read_gold(spark, store, gs.VEHICLE_MINUTES).collect(),
                      metrics.vehicle_minute_metrics(silver).collect(), label="streamed gold")
+
+
+@pytest.mark.parametrize("kind_name", ["VEHICLE_MINUTES", "FLEET_MINUTES", "VEHICLE_WINDOWS", "FLEET_WINDOWS"])
+def test_compaction_is_exact_and_safe_to_repeat(spark, lake, kind_name):
+    """Partials written batch by batch, compacted, cut short and compacted again.
+
+    The last batch holds a reading for an old minute (late data) after its
+    epoch's date was already compacted.
+    """
+    import shutil
+
+    kind = getattr(gs, kind_name)
+    late = '{"event_id":"late","vehicle_id":"v1","event_time":"2026-01-01T00:00:05Z","payload":{"battery_percent":1,"speed_mph":2}}'
+    next_day = '{"event_id":"nd","vehicle_id":"v9","event_time":"2026-01-02T00:00:05Z","payload":{"battery_percent":9,"speed_mph":3}}'
+    bodies = [*BODIES, late, next_day]
+    batches = [bodies[i:i + 3] for i in range(0, len(bodies) - 2, 3)] + [[late, next_day]]
+    frames = [cleaning.refine(decode_messages(spark.createDataFrame([(bytearray(b.encode()),) for b in chunk],
+                                                                  "value binary"))) for chunk in batches]
+    store = gs.PartialStore(lake.gold(f"compaction_{kind_name.lower()}"), epoch_batches=2)
+    write = gs._writer(store, kind, auto_compact=False)
+    for batch_id, frame in enumerate(frames):
+        write(frame, batch_id)
+    everything = frames[0]
+    for f in frames[1:]:
+        everything = everything.unionByName(f)
+    expected = {
+        "VEHICLE_MINUTES": lambda d: metrics.vehicle_minute_metrics(d),
+        "FLEET_MINUTES": lambda d: metrics.fleet_minute_metrics(d),
+        "VEHICLE_WINDOWS": lambda d: metrics.vehicle_window_metrics(d),
+        "FLEET_WINDOWS": lambda d: metrics.fleet_window_metrics(d),
+    }[kind_name](everything).collect()
+
+    def check(label):
+        assert_same_rows(gs.read_gold(spark, store, kind).collect(), expected, label=label)
+
+    check("partials only")
+    gs.compact_epoch(spark, store, kind, 0)
+    check("epoch 0 compacted")
+    # A compaction cut short after rewriting its dates but before its marker.
+    gs.compact_epoch(spark, store, kind, 1)
+    shutil.rmtree(os.path.join(store.marks, "epoch=1"))
+    check("cut short")
+    gs.compact_epoch(spark, store, kind, 1)
+    assert gs.compacted_epochs(spark, store) == [0, 1]
+    check("run again")
+    done = gs.compact(spark, store, kind)
+    newest = gs.stored_epochs(spark, store)[-1]
+    assert newest not in gs.compacted_epochs(spark, store) and 1 not in done
+    check("all but the newest epoch")
+    gs.compact(spark, store, kind, below=newest + 1)
+    check("everything compacted")
