@@ -11,7 +11,17 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.operators import cleaning, dashboards, forecast, messages as wire, metrics, outages, quality
+from fleetlake.operators import (
+    activity,
+    cleaning,
+    dashboards,
+    forecast,
+    identity,
+    messages as wire,
+    metrics,
+    outages,
+    quality,
+)
 from fleetlake.plans import tables
 
 # The dashboard's test time range: one UTC day.
@@ -107,6 +117,16 @@ def bronze_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quality.bronze_reject_summary(tables.bronze(spark, folder))
 
 
+def source_mix_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings per UTC hour and normalised source, with the raw spellings behind it."""
+    return identity.source_mix_per_hour(tables.silver(spark, folder))
+
+
+def vehicle_id_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle ids stored under more than one spelling of the same canonical id."""
+    return identity.vehicle_id_variants(tables.silver(spark, folder))
+
+
 def undecodable_messages(spark: SparkSession, folder: str) -> DataFrame:
     return wire.undecodable_messages(tables.messages(spark, folder))
 
@@ -219,3 +239,8 @@ def battery_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def vehicle_outages(spark: SparkSession, folder: str) -> DataFrame:
     """Silences of more than 30 minutes in each vehicle's readings."""
     return outages.vehicle_outages(tables.silver(spark, folder))
+
+
+def vehicle_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vehicle and UTC day: readings, minutes reported, driven and charging."""
+    return activity.vehicle_daily_activity(tables.silver(spark, folder))
