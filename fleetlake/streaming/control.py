@@ -82,6 +82,20 @@ def append_layer(stream: DataFrame, path: str, checkpoint: str, every: str = DEF
     return with_trigger(writer, every, drain).start(path)
 
 
+def resume_stream(stream: DataFrame, path: str, checkpoint: str, every: str = DEFAULT_EVERY,
+                  drain: bool = False) -> StreamingQuery:
+    """Continue appending ``stream`` to ``path`` after a stop, from ``checkpoint``.
+
+    The checkpoint's offsets and the sink's commit log make the restart
+    exactly-once: committed batches are not written again and nothing read
+    is lost. The checkpoint must be the one the stream last ran with; an
+    empty checkpoint on a used sink is refused.
+    """
+    if has_entries(stream.sparkSession, path) and not has_entries(stream.sparkSession, f"{checkpoint.rstrip('/')}/offsets"):
+        raise RuntimeError(f"cannot resume into {path}: checkpoint {checkpoint} holds no progress")
+    return append_layer(stream, path, checkpoint, every=every, drain=drain)
+
+
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for a draining query to finish and surface its failure, if any."""
     query.awaitTermination()

@@ -20,7 +20,7 @@ from fleetlake.operators.messages import decode_messages
 from fleetlake.schemas import BRONZE, MESSAGE, SILVER
 from fleetlake.sources.lake import Lake, read_table
 from fleetlake.streaming import gold_stream as gs
-from fleetlake.streaming.control import append_layer, run_to_end
+from fleetlake.streaming.control import append_layer, resume_stream, run_to_end
 from fleetlake.streaming.ingest import ingest_bronze, read_layer_stream, refine_silver
 from tests.compare import assert_same_rows
 from tests.test_edge_cases import BODIES
@@ -81,6 +81,19 @@ def test_empty_checkpoint_on_used_sink_is_refused(spark, lake):
         append_layer(decode_messages(records(spark, src)), lake.bronze, fresh, drain=True)
 
 
+def test_resume_continues_without_loss_or_repeats(spark, lake):
+    src = lake.staging("records")
+    sink, checkpoint = lake.gold("bronze_copy"), lake.checkpoint("bronze_copy")
+    add_file(src, BODIES[:6])
+    run_to_end(resume_stream(decode_messages(records(spark, src)), sink, checkpoint, drain=True))
+    add_file(src, BODIES[6:])
+    run_to_end(resume_stream(decode_messages(records(spark, src)), sink, checkpoint, drain=True))
+    run_to_end(resume_stream(decode_messages(records(spark, src)), sink, checkpoint, drain=True))
+    assert read_table(spark, sink, BRONZE).count() == len(BODIES)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        resume_stream(decode_messages(records(spark, src)), sink, lake.checkpoint("other"), drain=True)
+
+
 def test_repeat_across_batches(spark, lake):
     src = lake.staging("records")
     add_file(src, [body("a", 0)])
