@@ -1,21 +1,31 @@
 """Upsert newly arrived silver rows into the deduplicated silver table.
 
-The table is stored by UTC event date. Its key (event id, event time) never
-spans two dates, so merging arrivals only has to rewrite the dates they
-touch: those partitions are read, deduplicated together with the arrivals
-and replaced. A stored first-received copy always beats a later redelivery,
-and rerunning a merge with the same arrivals changes nothing.
+The table is stored by UTC event date; its key (event id, event time) never
+spans two dates. A merge deduplicates the arrivals among themselves and
+looks each one up among the stored rows of the dates they touch:
+
+- a key the table does not hold yet is appended, as new files in its date;
+- a key whose stored row ranks first (an earlier or equal receipt) is left
+  alone, so a redelivery never replaces the first-received copy;
+- a key whose arrival ranks ahead of the stored row replaces it. Only the
+  dates holding such keys are rewritten, and those are rare.
+
+So a merge writes about as much as it receives, not the dates it touches.
+Rerunning it with the same arrivals finds every key already settled and
+changes nothing, which also makes a retry after a failure safe.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlake.operators.cleaning import dedup_events
+from fleetlake.operators.cleaning import DEDUP_KEYS, dedup_events
 from fleetlake.schemas import SILVER_COLUMNS
 from fleetlake.session import ensure_lineage_dir
 from fleetlake.sources.lake import (
     DATE_PARTITION,
+    append_table,
     overwrite_partitions,
     partition_values,
     read_partitions,
@@ -25,6 +35,22 @@ from fleetlake.sources.lake import (
 )
 from fleetlake.streaming.control import has_entries
 
+# The first-received order of cleaning.first_received_order, column by column.
+RANK_COLUMNS = ("ingest_ts", "vehicle_id", "source", "battery_percent", "speed_mph", "odometer_miles")
+
+
+def _rank_key(prefix: str) -> Column:
+    """A struct that compares like the first-received order: nulls after values.
+
+    Each column is preceded by its null flag (false before true); Spark
+    compares structs field by field, NaN above every number.
+    """
+    fields = []
+    for c in RANK_COLUMNS:
+        col = F.col(f"{prefix}{c}")
+        fields += [col.isNull(), col]
+    return F.struct(*fields)
+
 
 def store_dedup(silver: DataFrame, path: str) -> None:
     """Write the deduplicated silver table, by event date."""
@@ -32,17 +58,43 @@ def store_dedup(silver: DataFrame, path: str) -> None:
                   partition_by=[DATE_PARTITION], sort_by=["event_ts"])
 
 
+def settle_arrivals(spark: SparkSession, arrivals: DataFrame, path: str) -> DataFrame:
+    """The deduplicated arrivals that change the table, with a ``replaces`` flag.
+
+    ``replaces`` is false for a new key and true for an arrival that ranks
+    ahead of the stored row of its key. Arrivals the table already settles
+    are dropped.
+    """
+    arr = with_event_date(dedup_events(arrivals.select(*SILVER_COLUMNS)), "event_ts")
+    dates = partition_values(arr)
+    stored = read_partitions(spark, path, dates).select(
+        *[F.col(c).alias(f"s_{c}") for c in SILVER_COLUMNS], F.lit(True).alias("_stored")
+    )
+    on = [F.col(k).eqNullSafe(F.col(f"s_{k}")) for k in DEDUP_KEYS]
+    joined = arr.join(stored, on[0] & on[1], "left")
+    new_key = F.col("_stored").isNull()
+    ahead = _rank_key("") < _rank_key("s_")
+    return joined.filter(new_key | ahead).select(*SILVER_COLUMNS, DATE_PARTITION, (~new_key).alias("replaces"))
+
+
 def merge_arrivals(spark: SparkSession, arrivals: DataFrame, path: str) -> None:
     """Fold ``arrivals`` into the stored deduplicated table at ``path``."""
     if not has_entries(spark, path):
         store_dedup(arrivals, path)
         return
-    dates = partition_values(with_event_date(arrivals, "event_ts"))
-    stored = read_partitions(spark, path, dates).select(*SILVER_COLUMNS)
-    merged = with_event_date(dedup_events(stored.unionByName(arrivals.select(*SILVER_COLUMNS))), "event_ts")
-    # The merge reads the partitions it replaces: materialise it first.
     ensure_lineage_dir(spark)
-    overwrite_partitions(merged.checkpoint(), path, sort_by=["event_ts"])
+    # Decided once and kept: the writes below change what the lookup reads.
+    changes = settle_arrivals(spark, arrivals, path).checkpoint()
+    replacing = changes.filter("replaces").drop("replaces")
+    dates = partition_values(replacing)
+    if dates:
+        kept = read_partitions(spark, path, dates).select(*SILVER_COLUMNS, DATE_PARTITION)
+        on = [kept[k].eqNullSafe(replacing[k]) for k in DEDUP_KEYS]
+        rewritten = kept.join(replacing, on[0] & on[1], "left_anti").unionByName(replacing)
+        # The rewrite reads the partitions it replaces: materialise it first.
+        overwrite_partitions(rewritten.checkpoint(), path, sort_by=["event_ts"])
+    append_table(changes.filter(~F.col("replaces")).drop("replaces"), path,
+                 partition_by=[DATE_PARTITION], sort_by=["event_ts"])
 
 
 def read_dedup(spark: SparkSession, path: str) -> DataFrame:

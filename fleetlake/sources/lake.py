@@ -118,9 +118,10 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str] =
     )
 
 
-def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Append rows to a table (batch)."""
-    writer = cluster_for_write(df, partition_by).write.mode("append")
+def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+                 sort_by: Sequence[str] = ()) -> None:
+    """Append rows to a table (batch), as new files beside the existing ones."""
+    writer = cluster_for_write(df, partition_by, sort_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

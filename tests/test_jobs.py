@@ -103,6 +103,41 @@ def test_merge_equals_dedup_of_union_and_is_idempotent(spark):
     assert_same_rows(merge.read_dedup(spark, lake.silver_dedup).collect(), expected, label="merge rerun")
 
 
+def test_merge_inserts_new_keys_and_replaces_only_later_receipts(spark):
+    """Made-up readings: an earlier receipt replaces, a later one does not, null keys merge too."""
+    import datetime as dt
+
+    from fleetlake.schemas import SILVER
+
+    def t(h):
+        return dt.datetime(2026, 3, 5, h)
+
+    def row(eid, ts, ingest, battery, vehicle="v1"):
+        return (eid, vehicle, "car", ts, ingest, battery, 1.0, None)
+
+    stored = [row("k1", t(1), t(10), 50), row("k2", t(2), t(10), 60), row(None, None, t(10), 70),
+              row("k4", dt.datetime(2026, 3, 6), None, 10)]
+    arrivals = [
+        row("k1", t(1), t(9), 51),           # received earlier: replaces
+        row("k2", t(2), t(11), 61),          # received later: ignored
+        row("k2", t(2), t(10), 60),          # exact redelivery: nothing changes
+        row("k3", t(3), t(12), 80),          # new key
+        row("k3", t(3), t(12), 79),          # same receipt, lower battery: this copy wins
+        row(None, None, t(9), 71),           # null key received earlier: replaces
+        row("k4", dt.datetime(2026, 3, 6), t(1), 11),   # stored receipt time is null: replaces
+    ]
+    lake = new_lake()
+    merge.store_dedup(spark.createDataFrame(stored, SILVER), lake.silver_dedup)
+    merge.merge_arrivals(spark, spark.createDataFrame(arrivals, SILVER), lake.silver_dedup)
+    expected = cleaning.dedup_events(spark.createDataFrame(stored + arrivals, SILVER)).collect()
+    got = merge.read_dedup(spark, lake.silver_dedup)
+    assert_same_rows(got.collect(), expected, label="merge")
+    assert sorted((r.event_id or "", r.battery_percent) for r in got.collect()) == \
+        [("", 71), ("k1", 51), ("k2", 60), ("k3", 79), ("k4", 11)]
+    merge.merge_arrivals(spark, spark.createDataFrame(arrivals, SILVER), lake.silver_dedup)
+    assert_same_rows(merge.read_dedup(spark, lake.silver_dedup).collect(), expected, label="merge rerun")
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", ODD])
 def test_approximate_vehicle_counts(spark, folder):
     d = data_dir(folder)
