@@ -58,11 +58,10 @@ def source_mix_per_hour(silver: DataFrame) -> DataFrame:
     spelling, so its ``raw_forms`` is 0).
     """
     per_spelling = silver.groupBy(
-        hour_floor("event_ts").alias("hour_ts"),
-        normalised_source("source").alias("source"),
-        F.col("source").alias("raw_source"),
+        hour_floor("event_ts").alias("hour_ts"), F.col("source").alias("raw_source")
     ).agg(F.count(F.lit(1)).alias("readings"))
-    return per_spelling.groupBy("hour_ts", "source").agg(
+    # Normalised once per (hour, spelling) group, not once per reading.
+    return per_spelling.groupBy("hour_ts", normalised_source("raw_source").alias("source")).agg(
         F.sum("readings").alias("readings"),
         F.count("raw_source").alias("raw_forms"),
     )
