@@ -57,3 +57,51 @@ def vehicle_daily_activity(silver: DataFrame, charge_gap_minutes: int = CHARGE_G
         F.sum("moving").cast("bigint").alias("driving_minutes"),
         F.sum("charging").cast("bigint").alias("charging_minutes"),
     )
+
+
+# A silence longer than this ends a vehicle's reporting session.
+SESSION_GAP_MINUTES = 5
+
+
+def vehicle_sessions(silver: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """One row per reporting session of a vehicle: readings with no silence over ``gap_minutes``.
+
+    Columns: vehicle_id, session_start and session_end (first and last
+    reading), readings, minutes_reported, distance_miles (odometer range,
+    null when no reading has one), battery_start and battery_end (of the
+    first and last reading, the lower battery winning a tie in time at the
+    start and the higher at the end), and max_speed_mph (NaN ignored).
+    Rows without a vehicle or an event time are left out; ids compare
+    exactly. Any silence longer than a minute lies between two per-minute
+    rows, so the split is the same as over the raw readings.
+    """
+    speed = F.col("speed_mph")
+    known = silver.filter(F.col("vehicle_id").isNotNull() & F.col("event_ts").isNotNull())
+    minutes = known.groupBy("vehicle_id", minute_floor("event_ts").alias("minute_ts")).agg(
+        F.min("event_ts").alias("first_ts"),
+        F.max("event_ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("readings"),
+        F.min("odometer_miles").alias("min_odometer"),
+        F.max("odometer_miles").alias("max_odometer"),
+        F.min(F.struct("event_ts", "battery_percent")).alias("first_reading"),
+        F.max(F.struct("event_ts", "battery_percent")).alias("last_reading"),
+        F.max(F.when(~F.isnan(speed), speed)).alias("max_speed_mph"),
+    )
+    w = Window.partitionBy("vehicle_id").orderBy("minute_ts")
+    silence = F.unix_micros("first_ts") - F.unix_micros(F.lag("last_ts").over(w))
+    starts = F.coalesce(silence > F.lit(gap_minutes * MICROS["minute"]), F.lit(True)).cast("int")
+    numbered = minutes.withColumn("session_no", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return (
+        numbered.groupBy("vehicle_id", "session_no")
+        .agg(
+            F.min("first_ts").alias("session_start"),
+            F.max("last_ts").alias("session_end"),
+            F.sum("readings").alias("readings"),
+            F.count(F.lit(1)).alias("minutes_reported"),
+            (F.max("max_odometer") - F.min("min_odometer")).alias("distance_miles"),
+            F.min("first_reading")["battery_percent"].alias("battery_start"),
+            F.max("last_reading")["battery_percent"].alias("battery_end"),
+            F.max("max_speed_mph").alias("max_speed_mph"),
+        )
+        .drop("session_no")
+    )

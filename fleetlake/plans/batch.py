@@ -244,3 +244,8 @@ def vehicle_outages(spark: SparkSession, folder: str) -> DataFrame:
 def vehicle_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per vehicle and UTC day: readings, minutes reported, driven and charging."""
     return activity.vehicle_daily_activity(tables.silver(spark, folder))
+
+
+def vehicle_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vehicle's reporting sessions (no silence over 5 minutes): span, distance, battery."""
+    return activity.vehicle_sessions(tables.silver(spark, folder))
