@@ -78,3 +78,24 @@ def test_daily_activity(spark):
         ("v1", dt.datetime(2026, 3, 2), 1, 1, 0, 0),
     ]
     assert_same_rows(got, expected, label="daily activity")
+
+
+def test_sessions(spark):
+    nan = float("nan")
+    rows = [
+        ("a", "v1", "car", _t(0, 0), None, 80, 10.0, 100.0),
+        ("b", "v1", "car", _t(0, 0), None, 79, nan, None),     # same time: the lower battery starts
+        ("c", "v1", "car", _t(5, 0), None, 78, 20.0, 103.5),   # exactly 5 minutes later: same session
+        ("d", "v1", "car", _t(10, 1), None, 70, 0.0, 104.0),   # 5:01 later: a new session
+        ("e", "v1", "car", _t(11, 0), None, 71, nan, None),
+        ("f", "v2", "car", _t(0, 0), None, 50, nan, None),     # only NaN speed and no odometer
+        ("g", None, "car", _t(0, 0), None, 50, 1.0, 1.0),      # no vehicle: left out
+        ("h", "v2", "car", None, None, 50, 1.0, 1.0),          # no time: left out
+    ]
+    got = activity.vehicle_sessions(spark.createDataFrame(rows, SILVER)).collect()
+    expected = [
+        ("v1", _t(0, 0), _t(5, 0), 3, 2, 3.5, 79, 78, 20.0),
+        ("v1", _t(10, 1), _t(11, 0), 2, 2, 0.0, 70, 71, 0.0),
+        ("v2", _t(0, 0), _t(0, 0), 1, 1, None, 50, 50, None),
+    ]
+    assert_same_rows(got, expected, label="sessions")
