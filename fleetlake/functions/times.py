@@ -35,7 +35,7 @@ def parse_iso_time(text: Column | str) -> Column:
     Text without a zone is read as UTC. ``try_to_timestamp`` does the calendar
     checks (month 13, 24:00 and the like give null) and never raises, unlike
     ``to_timestamp`` under ANSI mode. The pattern check in front of it rejects
-    forms the default parser would accept but the data contract does not, such
+    forms the default parser would accept but the wire format does not, such
     as epoch digits, zone names or a bare time of day (which would silently
     take today's date).
     """
