@@ -67,3 +67,17 @@ def test_no_python_in_any_report(spark, folder, name):
 def test_encode_is_single_stage(spark, folder):
     p = plan(messages.encode_messages(tables.silver(spark, folder)))
     assert "Exchange (" not in p
+
+
+def test_partitioned_writes_give_few_files_per_date(spark, folder, tmp_path):
+    """Gold written by date: a small table holds one file per date, not one per task and date."""
+    import glob
+
+    from fleetlake.sources.lake import replace_layer, with_event_date
+
+    gold = with_event_date(metrics.vehicle_minute_metrics(tables.silver(spark, folder)), "minute_ts")
+    path = str(tmp_path / "gold_by_date")
+    replace_layer(gold, path, partition_by=["event_date"], sort_by=["minute_ts"])
+    dates = glob.glob(f"{path}/event_date=*")
+    files = glob.glob(f"{path}/event_date=*/*.parquet")
+    assert len(dates) > 5 and len(files) == len(dates)
