@@ -3,9 +3,17 @@
 A full refresh rescans all silver, so late readings land in their event
 minute and a rerun corrects old minutes; it is idempotent, so any scheduler
 may repeat or retry it. Silver is scanned once: the vehicle-minute state
-(speed sum and count per vehicle and minute) is written first and the fleet
-table is derived from those files. Both tables are stored by UTC event date,
-which lets the incremental mode recompute only the dates new rows touch.
+(speed sum and count, extremes and rows per vehicle and minute) is written
+first, and both gold tables are derived from those files. Everything is
+stored by UTC event date.
+
+The state is the base of a store of partial aggregates (the one streamed
+gold uses). An incremental refresh adds the arrivals' own state as one
+numbered increment, then rebuilds only the event dates the arrivals touch
+from the merged state of those dates: silver is not scanned again, and
+late readings for old dates still land in their minute. Finished epochs of
+increments are compacted into the base. A full refresh starts a new state
+generation, so increments stored before it are not counted twice.
 
 Parquet and JDBC overwrites are not atomic, alone or together: a reader may
 meet a half-written table until the refresh finishes. Idempotence is what
@@ -19,24 +27,26 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.operators.metrics import (
-    fleet_minutes_from_state,
-    vehicle_minute_state,
-    vehicle_minutes_from_state,
-)
+from fleetlake.operators.metrics import fleet_minutes_from_state, vehicle_minutes_from_state
 from fleetlake.schemas import FLEET_MINUTE_COLUMNS, SILVER, VEHICLE_MINUTE_COLUMNS
 from fleetlake.sources.jdbc import DEFAULT_CONNECTIONS, ensure_time_index, publish_jdbc, read_jdbc
 from fleetlake.sources.lake import (
     DATE_PARTITION,
     Lake,
+    in_partitions,
     overwrite_partitions,
     partition_values,
     read_layer,
-    read_partitions,
     read_table,
     replace_layer,
     with_event_date,
 )
+from fleetlake.streaming import gold_stream as gs
+from fleetlake.streaming.control import exists, list_names, make_dir
+
+# One day of 10-minute increments per epoch of the state store.
+INCREMENT_EPOCH = 144
+STATE = gs.VEHICLE_MINUTES
 
 VEHICLE_TABLE = "gold_vehicle_minute_metrics"
 FLEET_TABLE = "gold_fleet_minute_metrics"
@@ -53,22 +63,28 @@ class Serving:
     doubles_as_text: bool = False
 
 
-def _state_files(spark: SparkSession, lake: Lake) -> str:
+def _state_root(lake: Lake) -> str:
     return lake.gold("vehicle_minute_state")
 
 
-def write_gold_for(spark: SparkSession, silver: DataFrame, lake: Lake, dates: list | None = None) -> None:
-    """Aggregate ``silver`` into gold; with ``dates`` only those partitions are replaced."""
-    state = with_event_date(vehicle_minute_state(silver), "minute_ts")
-    state_path = _state_files(spark, lake)
-    if dates is None:
-        replace_layer(state, state_path, partition_by=[DATE_PARTITION], sort_by=["minute_ts"])
-        stored = read_table(spark, state_path)
-    else:
-        overwrite_partitions(state, state_path, sort_by=["minute_ts"])
-        stored = read_partitions(spark, state_path, dates)
-    vehicle = with_event_date(vehicle_minutes_from_state(stored), "minute_ts")
-    fleet = with_event_date(fleet_minutes_from_state(stored), "minute_ts")
+def _generations(spark: SparkSession, lake: Lake, complete: bool = True) -> list[int]:
+    root = _state_root(lake)
+    gens = sorted(int(n[4:]) for n in list_names(spark, root) if n.startswith("gen=") and n[4:].isdigit())
+    return [g for g in gens if not complete or exists(spark, f"{root}/gen={g}/_complete")]
+
+
+def state_store(spark: SparkSession, lake: Lake) -> gs.PartialStore:
+    """The newest complete state generation: the base of the latest full refresh and its increments."""
+    gens = _generations(spark, lake)
+    if not gens:
+        raise FileNotFoundError(f"no gold state under {_state_root(lake)}: run a full refresh first")
+    return gs.PartialStore(f"{_state_root(lake)}/gen={gens[-1]}", INCREMENT_EPOCH)
+
+
+def _write_tables(state: DataFrame, lake: Lake, dates: list | None = None) -> None:
+    """Both gold tables from merged vehicle-minute state; with ``dates`` only those partitions."""
+    vehicle = with_event_date(vehicle_minutes_from_state(state), "minute_ts")
+    fleet = with_event_date(fleet_minutes_from_state(state), "minute_ts")
     if dates is None:
         replace_layer(vehicle, lake.vehicle_minute, partition_by=[DATE_PARTITION], sort_by=["minute_ts"])
         replace_layer(fleet, lake.fleet_minute, partition_by=[DATE_PARTITION], sort_by=["minute_ts"])
@@ -77,6 +93,16 @@ def write_gold_for(spark: SparkSession, silver: DataFrame, lake: Lake, dates: li
         overwrite_partitions(fleet, lake.fleet_minute, sort_by=["minute_ts"])
 
 
+def write_gold(spark: SparkSession, silver: DataFrame, lake: Lake) -> None:
+    """Aggregate all of ``silver`` into a new state generation and both gold tables."""
+    taken = _generations(spark, lake, complete=False)
+    store = gs.PartialStore(f"{_state_root(lake)}/gen={(taken[-1] + 1) if taken else 0}", INCREMENT_EPOCH)
+    base = STATE.partial(silver).withColumn(gs.THROUGH, F.lit(-1))
+    replace_layer(base, store.compacted, partition_by=[DATE_PARTITION], sort_by=["minute_ts"])
+    make_dir(spark, f"{store.root}/_complete")
+    _write_tables(read_table(spark, store.compacted).drop(gs.THROUGH, DATE_PARTITION), lake)
+
+
 def read_vehicle_minutes(spark: SparkSession, lake: Lake) -> DataFrame:
     return read_table(spark, lake.vehicle_minute).select(*VEHICLE_MINUTE_COLUMNS)
 
@@ -111,7 +137,7 @@ def refresh_gold(spark: SparkSession, silver_path: str, lake: Lake, serving: Ser
 
     Returns the vehicle-minute gold as written.
     """
-    write_gold_for(spark, read_layer(spark, silver_path, SILVER), lake)
+    write_gold(spark, read_layer(spark, silver_path, SILVER), lake)
     if serving is not None:
         publish_gold(spark, lake, serving)
     return read_vehicle_minutes(spark, lake)
@@ -127,19 +153,24 @@ def load_silver(spark: SparkSession, rows: DataFrame, lake: Lake, batch: str) ->
                   partition_by=[DATE_PARTITION], sort_by=["event_ts"])
 
 
-def refresh_gold_incremental(spark: SparkSession, arrivals: DataFrame, lake: Lake, batch: str,
+def refresh_gold_incremental(spark: SparkSession, arrivals: DataFrame, lake: Lake, increment: int,
                              serving: Serving | None = None) -> DataFrame:
-    """Append arrivals to silver and recompute only the event dates they touch.
-
-    Choosing "the last N days" instead would miss late readings; the dates
-    come from the arrivals themselves (their number is bounded by the time
-    span, not the volume). Null event times have a partition of their own.
-    The result equals a full refresh over old and new silver together.
+    """Append arrivals to silver and rebuild only the event dates they touch.
+
+    ``increment`` numbers this load; numbers must grow from one load to the
+    next (a schedule's run number will do), and a retry passes the same
+    number, which replaces the earlier attempt instead of adding to it.
+    The dates come from the arrivals themselves (their number is bounded by
+    the time span, not the volume); choosing "the last N days" instead would
+    miss late readings. Null event times have a partition of their own. The
+    result equals a full refresh over old and new silver together.
     """
-    load_silver(spark, arrivals, lake, batch)
+    load_silver(spark, arrivals, lake, f"increment-{increment}")
+    store = state_store(spark, lake)
+    gs.add_batch(store, STATE, arrivals.select(*SILVER.fieldNames()), increment)
     dates = partition_values(with_event_date(arrivals, "event_ts"))
-    touched = read_partitions(spark, lake.silver, dates).select(*[F.col(c) for c in SILVER.fieldNames()])
-    write_gold_for(spark, touched, lake, dates)
+    rows = gs.read_state(spark, store).filter(in_partitions(dates)).drop(DATE_PARTITION)
+    _write_tables(STATE.merge(rows), lake, dates)
     if serving is not None:
         publish_gold(spark, lake, serving)
     return read_vehicle_minutes(spark, lake)

@@ -114,7 +114,7 @@ def refresh_gold_incremental(spark: SparkSession, folder: str) -> DataFrame:
     lake = _lake(spark, "refresh_gold_incremental")
     gold.load_silver(spark, tables.silver(spark, folder), lake, "base")
     gold.refresh_gold(spark, lake.silver, lake)
-    return gold.refresh_gold_incremental(spark, tables.arrivals(spark, folder), lake, "arrivals")
+    return gold.refresh_gold_incremental(spark, tables.arrivals(spark, folder), lake, increment=1)
 
 
 def publish_gold_serving(spark: SparkSession, folder: str) -> DataFrame:

@@ -252,17 +252,27 @@ def compact(spark: SparkSession, store: PartialStore, kind: GoldKind, below: int
 
 # The streaming query and its readers -----------------------------------------------
 
+def add_batch(store: PartialStore, kind: GoldKind, batch: DataFrame, batch_id: int,
+              auto_compact: bool = True) -> None:
+    """Store one batch's partial aggregates under its id, then compact finished epochs.
+
+    Writing the same batch id again replaces the earlier attempt, so a retry
+    counts once. Batch ids must grow: every epoch before this batch's is then
+    complete and may be compacted.
+    """
+    (
+        cluster_for_write(kind.partial(batch), [DATE_PARTITION])
+        .write.mode("overwrite")
+        .partitionBy(DATE_PARTITION)
+        .parquet(store.batch_path(batch_id))
+    )
+    if auto_compact:
+        compact(batch.sparkSession, store, kind, below=store.epoch_of(batch_id))
+
+
 def _writer(store: PartialStore, kind: GoldKind, auto_compact: bool):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            cluster_for_write(kind.partial(batch), [DATE_PARTITION])
-            .write.mode("overwrite")
-            .partitionBy(DATE_PARTITION)
-            .parquet(store.batch_path(batch_id))
-        )
-        # Batches run in order, so every epoch before this batch's is complete.
-        if auto_compact:
-            compact(batch.sparkSession, store, kind, below=store.epoch_of(batch_id))
+        add_batch(store, kind, batch, batch_id, auto_compact)
     return write_batch
 
 

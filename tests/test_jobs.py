@@ -76,7 +76,7 @@ def test_incremental_equals_full_and_leaves_other_dates(spark):
     gold.refresh_gold(spark, lake.silver, lake)
     before = read_table(spark, lake.vehicle_minute).collect()
     arrivals = tables.arrivals(spark, d)
-    got = gold.refresh_gold_incremental(spark, arrivals, lake, "a1").collect()
+    got = gold.refresh_gold_incremental(spark, arrivals, lake, 1).collect()
     both = tables.silver(spark, d).unionByName(arrivals)
     assert_same_rows(got, metrics.vehicle_minute_metrics(both).collect(), label="incremental vehicle")
     assert_same_rows(gold.read_fleet_minutes(spark, lake).collect(), metrics.fleet_minute_metrics(both).collect(),
@@ -88,10 +88,38 @@ def test_incremental_equals_full_and_leaves_other_dates(spark):
         return [r for r in rows if r.event_date not in touched]
 
     assert_same_rows(untouched(after), untouched(before), label="untouched dates")
-    retried = gold.refresh_gold_incremental(spark, arrivals, lake, "a1").collect()
+    retried = gold.refresh_gold_incremental(spark, arrivals, lake, 1).collect()
     assert_same_rows(retried, metrics.vehicle_minute_metrics(both).collect(), label="retried batch counts once")
 
 
+def test_increments_across_epochs_retries_and_full_refresh(spark):
+    """Arrivals in three increments (two epochs compacted on the way), a retry, then a full refresh."""
+    d = data_dir(ODD)
+    lake = new_lake()
+    silver = tables.silver(spark, d)
+    arrivals = tables.arrivals(spark, d)
+    gold.load_silver(spark, silver, lake, "base")
+    gold.refresh_gold(spark, lake.silver, lake)
+    part = F.pmod(F.xxhash64("event_id", "ingest_ts", "battery_percent"), F.lit(3))
+    epoch = gold.INCREMENT_EPOCH
+    numbers = [1, epoch + 1, 2 * epoch + 1]
+    for i, n in enumerate(numbers):
+        gold.refresh_gold_incremental(spark, arrivals.filter(part == i), lake, n)
+    gold.refresh_gold_incremental(spark, arrivals.filter(part == 2), lake, numbers[-1])  # a retry
+    store = gold.state_store(spark, lake)
+    from fleetlake.streaming import gold_stream as gs
+
+    assert gs.compacted_epochs(spark, store) == [0, 1]
+    both = silver.unionByName(arrivals)
+    assert_same_rows(gold.read_vehicle_minutes(spark, lake).collect(),
+                     metrics.vehicle_minute_metrics(both).collect(), label="increments vehicle")
+    assert_same_rows(gold.read_fleet_minutes(spark, lake).collect(),
+                     metrics.fleet_minute_metrics(both).collect(), label="increments fleet")
+    full = gold.refresh_gold(spark, lake.silver, lake).collect()
+    assert_same_rows(full, metrics.vehicle_minute_metrics(both).collect(), label="full refresh after increments")
+    assert gold.state_store(spark, lake).root != store.root
+
+
 def test_merge_equals_dedup_of_union_and_is_idempotent(spark):
     d = data_dir(ODD)
     lake = new_lake()

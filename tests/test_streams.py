@@ -170,9 +170,8 @@ def test_compaction_is_exact_and_safe_to_repeat(spark, lake, kind_name):
     frames = [cleaning.refine(decode_messages(spark.createDataFrame([(bytearray(b.encode()),) for b in chunk],
                                                                   "value binary"))) for chunk in batches]
     store = gs.PartialStore(lake.gold(f"compaction_{kind_name.lower()}"), epoch_batches=2)
-    write = gs._writer(store, kind, auto_compact=False)
     for batch_id, frame in enumerate(frames):
-        write(frame, batch_id)
+        gs.add_batch(store, kind, frame, batch_id, auto_compact=False)
     everything = frames[0]
     for f in frames[1:]:
         everything = everything.unionByName(f)
