@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.times import MICROS
+from fleetlake.session import ensure_lineage_dir
 
 # Two-sided 80% interval: the 90th percentile of the standard normal.
 Z_80 = 1.2815515655446004
@@ -27,7 +28,11 @@ def trend_forecast(series: DataFrame, metric: str, periods: int = 10, grain: str
     the forecast and the interval bounds, clipped to [low, high].
     """
     step = MICROS[grain]
-    known = series.filter(F.col(time_col).isNotNull() & F.col(metric).isNotNull())
+    # The series has one row per bucket (bounded by the time span, not the
+    # volume). It is materialised once, so finding its last bucket and
+    # fitting it do not each recompute it from silver.
+    ensure_lineage_dir(series.sparkSession)
+    known = series.filter(F.col(time_col).isNotNull() & F.col(metric).isNotNull()).select(time_col, metric).checkpoint()
     last = known.agg(F.max(time_col)).first()[0]
     if last is None:
         return known.sparkSession.createDataFrame([], f"{time_col} timestamp, forecast double, lower double, upper double")

@@ -66,7 +66,8 @@ def settle_arrivals(spark: SparkSession, arrivals: DataFrame, path: str) -> Data
     are dropped.
     """
     arr = with_event_date(dedup_events(arrivals.select(*SILVER_COLUMNS)), "event_ts")
-    dates = partition_values(arr)
+    # Deduplication keeps every event time, so the raw arrivals name the same dates.
+    dates = partition_values(with_event_date(arrivals, "event_ts"))
     stored = read_partitions(spark, path, dates).select(
         *[F.col(c).alias(f"s_{c}") for c in SILVER_COLUMNS], F.lit(True).alias("_stored")
     )
