@@ -120,6 +120,21 @@ def test_increments_across_epochs_retries_and_full_refresh(spark):
     assert gold.state_store(spark, lake).root != store.root
 
 
+def test_increment_reads_state_not_silver(spark):
+    """With the base silver batch gone after the full refresh, an increment is still exact."""
+    import shutil
+
+    d = data_dir("sf0.001")
+    lake = new_lake()
+    silver, arrivals = tables.silver(spark, d), tables.arrivals(spark, d)
+    gold.load_silver(spark, silver, lake, "base")
+    gold.refresh_gold(spark, lake.silver, lake)
+    shutil.rmtree(f"{lake.silver}/batch=base")
+    got = gold.refresh_gold_incremental(spark, arrivals, lake, 1).collect()
+    assert_same_rows(got, metrics.vehicle_minute_metrics(silver.unionByName(arrivals)).collect(),
+                     label="increment without a silver rescan")
+
+
 def test_merge_equals_dedup_of_union_and_is_idempotent(spark):
     d = data_dir(ODD)
     lake = new_lake()
