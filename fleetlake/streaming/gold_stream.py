@@ -210,11 +210,17 @@ def compact_epoch(spark: SparkSession, store: PartialStore, kind: GoldKind, epoc
 
     Only the dates the epoch touches are read and rewritten. A date already
     folded through this epoch (by an earlier attempt cut short) is skipped,
-    so running this again changes nothing.
+    so running this again changes nothing. Epochs are folded in order: each
+    date records only the last epoch folded into it.
     """
-    if epoch in compacted_epochs(spark, store):
+    marked = compacted_epochs(spark, store)
+    if epoch in marked:
         return
-    if epoch in stored_epochs(spark, store):
+    stored_list = stored_epochs(spark, store)
+    pending = [e for e in stored_list if e < epoch and e not in marked]
+    if pending:
+        raise ValueError(f"compact epochs in order: {pending} come before {epoch}")
+    if epoch in stored_list:
         part = _read_epochs(spark, store, [epoch]).drop("epoch", "batch_id")
         state_cols = [c for c in part.columns if c != DATE_PARTITION]
         dates = partition_values(part)

@@ -186,6 +186,8 @@ def test_compaction_is_exact_and_safe_to_repeat(spark, lake, kind_name):
         assert_same_rows(gs.read_gold(spark, store, kind).collect(), expected, label=label)
 
     check("partials only")
+    with pytest.raises(ValueError, match="in order"):
+        gs.compact_epoch(spark, store, kind, 1)
     gs.compact_epoch(spark, store, kind, 0)
     check("epoch 0 compacted")
     # A compaction cut short after rewriting its dates but before its marker.
