@@ -156,7 +156,7 @@ def in_partitions(values: list, col: str = DATE_PARTITION):
 
 
 def stage_replay(df: DataFrame, folder: str, files: int = 8, order_cols: Sequence[str] = ()) -> str:
-    """Lay a retained table out as ``files`` Parquet subfolders, to replay it as a stream.
+    """Lay a retained table out as ``files`` Parquet subfolders of a new folder, to replay it as a stream.
 
     Rows keep their order: subfolder ``_chunk=i`` holds the i-th range of
     ``order_cols`` (or of the scan position), so a stream that reads the
@@ -167,7 +167,7 @@ def stage_replay(df: DataFrame, folder: str, files: int = 8, order_cols: Sequenc
     sort_cols = [f"_k{i}" for i in range(len(keys))]
     staged = staged.repartitionByRange(files, *sort_cols).sortWithinPartitions(*sort_cols)
     staged = staged.withColumn("_chunk", F.spark_partition_id()).drop(*sort_cols)
-    staged.write.mode("overwrite").partitionBy("_chunk").parquet(folder)
+    staged.write.mode("errorifexists").partitionBy("_chunk").parquet(folder)
     return folder
 
 

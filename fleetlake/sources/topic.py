@@ -57,8 +57,11 @@ def publish_messages(bodies: DataFrame, servers: str, topic: str) -> None:
 
 
 def write_message_files(bodies: DataFrame, path: str) -> None:
-    """Write text bodies as JSON-lines files, for replay without a broker."""
-    bodies.select("value").write.mode("overwrite").text(path)
+    """Write text bodies as JSON-lines files into a new folder, for replay without a broker.
+
+    An existing folder is refused rather than replaced.
+    """
+    bodies.select("value").write.mode("errorifexists").text(path)
 
 
 def replay_records(spark: SparkSession, records: DataFrame, folder: str, files: int = 8,

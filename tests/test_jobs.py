@@ -256,3 +256,17 @@ def test_connector_options():
     assert conf["spark.hadoop.fs.s3a.path.style.access"] == "true"
     assert conf["spark.hadoop.fs.s3a.connection.establish.timeout"] == "5000"
     assert conf["spark.hadoop.fs.s3a.connection.timeout"] == "10000"
+
+
+def test_message_files_round_trip_and_refuse_an_existing_folder(spark, tmp_path):
+    from fleetlake.operators import messages
+    from fleetlake.sources.topic import write_message_files
+
+    d = data_dir("sf0.001")
+    silver = tables.silver(spark, d)
+    path = str(tmp_path / "bodies")
+    write_message_files(messages.encode_messages(silver), path)
+    back = spark.read.text(path).selectExpr("encode(value, 'UTF-8') AS value")
+    assert_same_rows(cleaning.refine(messages.decode_messages(back)).collect(), silver.collect(), label="files")
+    with pytest.raises(Exception, match="already exists"):
+        write_message_files(messages.encode_messages(silver), path)
