@@ -56,6 +56,11 @@ def stream_fleet_windows(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder, "stream_fleet_windows", gs.FLEET_WINDOWS)
 
 
+def stream_approx_fleet_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Fleet one-minute windows on the silver stream with a sketch of distinct vehicles per window."""
+    return _run(spark, folder, "stream_approx_fleet_windows", gs.APPROX_FLEET_WINDOWS)
+
+
 def stream_messages_to_vehicle_minutes(spark: SparkSession, folder: str) -> DataFrame:
     """Broker records in offset order, decoded and refined on the stream, then aggregated."""
     lake = _lake(spark, "stream_messages")

@@ -85,6 +85,42 @@ def vehicle_window_partials(batch: DataFrame, width: str = "1 minute") -> DataFr
     return with_event_date(out, "window_start")
 
 
+def approx_fleet_window_partials(batch: DataFrame, width: str = "1 minute") -> DataFrame:
+    """Per window of one batch: a distinct-vehicle sketch, sums and counts.
+
+    One row per window whatever the fleet size, instead of one per vehicle
+    and window; sketches of later batches and epochs are unioned.
+    """
+    w = F.window("event_ts", width)
+    out = batch.groupBy(w.alias("window")).agg(
+        metrics.vehicle_sketch().alias("vehicle_sketch"),
+        F.sum("battery_percent").alias("battery_sum"),
+        F.count("battery_percent").alias("battery_n"),
+        F.sum("speed_mph").alias("speed_sum"),
+        F.count("speed_mph").alias("speed_n"),
+        F.count(F.lit(1)).alias("total_events"),
+    ).select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+        "vehicle_sketch", "battery_sum", "battery_n", "speed_sum", "speed_n", "total_events",
+    )
+    return with_event_date(out, "window_start")
+
+
+def merge_approx_fleet_window_state(state: DataFrame) -> DataFrame:
+    return state.groupBy("window_start", "window_end").agg(
+        F.hll_union_agg("vehicle_sketch").alias("vehicle_sketch"),
+        *[F.sum(c).alias(c) for c in ("battery_sum", "battery_n", "speed_sum", "speed_n", "total_events")],
+    )
+
+
+def approx_fleet_windows_from_merged(state: DataFrame) -> DataFrame:
+    return state.select(
+        "window_start", "window_end", F.hll_sketch_estimate("vehicle_sketch").alias("total_vehicles"),
+        _mean("battery_sum", "battery_n").alias("avg_battery_level"),
+        _mean("speed_sum", "speed_n").alias("avg_speed"), "total_events",
+    )
+
+
 def merge_fleet_minute_state(state: DataFrame) -> DataFrame:
     return state.groupBy("minute_ts").agg(
         F.sum("speed_sum").alias("speed_sum"),
@@ -148,6 +184,8 @@ VEHICLE_MINUTES = GoldKind(vehicle_minute_partials, metrics.merge_vehicle_minute
 FLEET_MINUTES = GoldKind(fleet_minute_partials, merge_fleet_minute_state, fleet_minutes_from_merged, "minute_ts")
 VEHICLE_WINDOWS = GoldKind(vehicle_window_partials, merge_window_state, vehicle_windows_from_merged, "window_start")
 FLEET_WINDOWS = GoldKind(vehicle_window_partials, merge_window_state, fleet_windows_from_merged, "window_start")
+APPROX_FLEET_WINDOWS = GoldKind(approx_fleet_window_partials, merge_approx_fleet_window_state,
+                                approx_fleet_windows_from_merged, "window_start")
 
 
 # Where partials and compacted state live -----------------------------------------

@@ -203,3 +203,21 @@ def test_compaction_is_exact_and_safe_to_repeat(spark, lake, kind_name):
     check("all but the newest epoch")
     gs.compact(spark, store, kind, below=newest + 1)
     check("everything compacted")
+
+
+def test_streamed_sketch_windows_match_exact_counts(spark):
+    """Sketches unioned across batches and a compacted epoch stay within the sketch's error."""
+    from fleetlake.plans import batch, streams
+    from tests.conftest import data_dir
+
+    d = data_dir("sf0.01")
+    exact = {r.window_start: r for r in batch.fleet_window_metrics(spark, d).collect()}
+    approx = streams.stream_approx_fleet_windows(spark, d).collect()
+    assert len(approx) == len(exact)
+    errors = []
+    for r in approx:
+        e = exact[r.window_start]
+        assert (r.window_end, r.total_events) == (e.window_end, e.total_events)
+        assert abs(r.avg_battery_level - e.avg_battery_level) <= 1e-9 * max(1.0, abs(e.avg_battery_level))
+        errors.append(abs(r.total_vehicles - e.total_vehicles) / max(e.total_vehicles, 1))
+    assert sum(x <= 0.05 for x in errors) >= 0.95 * len(errors) and max(errors) <= 0.15
