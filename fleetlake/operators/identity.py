@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.times import hour_floor
+from fleetlake.operators import metrics
 
 # A vehicle id is a UUID (written lower-case) or a 17-character VIN (written
 # upper-case); either may be followed by a suffix that starts with a
@@ -84,3 +85,14 @@ def vehicle_id_variants(silver: DataFrame) -> DataFrame:
     return spellings.join(per_id, "canonical_id").select(
         "canonical_id", "vehicle_id", "readings", "spellings", "canonical_readings"
     )
+
+
+def canonical_vehicle_minute_metrics(silver: DataFrame) -> DataFrame:
+    """Vehicle-minute gold keyed by canonical vehicle id, spellings of one car folded together.
+
+    Same columns and rules as the exact-id gold (null vehicle and null
+    minute are groups of their own, NaN speed makes mean and maximum NaN);
+    only ``vehicle_id`` is the canonical id. The id is normalised per row
+    inside the scan stage, before the map-side partial aggregation.
+    """
+    return metrics.vehicle_minute_metrics(silver.withColumn("vehicle_id", canonical_vehicle_id("vehicle_id")))

@@ -127,6 +127,11 @@ def vehicle_id_variants(spark: SparkSession, folder: str) -> DataFrame:
     return identity.vehicle_id_variants(tables.silver(spark, folder))
 
 
+def canonical_vehicle_minute_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle-minute gold with each car's id spellings folded into its canonical id."""
+    return identity.canonical_vehicle_minute_metrics(tables.silver(spark, folder))
+
+
 def undecodable_messages(spark: SparkSession, folder: str) -> DataFrame:
     return wire.undecodable_messages(tables.messages(spark, folder))
 
