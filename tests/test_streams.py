@@ -221,3 +221,51 @@ def test_streamed_sketch_windows_match_exact_counts(spark):
         assert abs(r.avg_battery_level - e.avg_battery_level) <= 1e-9 * max(1.0, abs(e.avg_battery_level))
         errors.append(abs(r.total_vehicles - e.total_vehicles) / max(e.total_vehicles, 1))
     assert sum(x <= 0.05 for x in errors) >= 0.95 * len(errors) and max(errors) <= 0.15
+
+
+def test_single_parked_car_feed(spark, lake):
+    """One parked car reporting every 10 s, as the original test feed sends it (made up here).
+
+    Speed is a JSON integer 0, times carry +00:00 and no fraction.
+    """
+    bodies = [
+        '{"event_id": "test-%d", "vehicle_id": "sim-vehicle", "event_time": "2026-01-01T00:0%d:%02d+00:00", '
+        '"ingest_time": "2026-01-01T00:0%d:%02d+00:00", "source": "bootstrap_test", '
+        '"payload": {"battery_percent": 80, "speed_mph": 0, "odometer_miles": 1234.5}}' % (i, i // 6, (i % 6) * 10,
+                                                                                             i // 6, (i % 6) * 10)
+        for i in range(12)
+    ]
+    src = lake.staging("records")
+    add_file(src, bodies)
+    drain_bronze(spark, lake, src)
+    run_to_end(refine_silver(spark, lake, drain=True))
+    gold = metrics.vehicle_minute_metrics(read_table(spark, lake.silver, SILVER)).collect()
+    import datetime as dt
+
+    expected = [("sim-vehicle", dt.datetime(2026, 1, 1, 0, m), 0.0, 0.0, 80, 6) for m in (0, 1)]
+    assert_same_rows(gold, expected, label="parked car")
+
+
+def test_newest_first_without_dedup_reads_the_same_rows(spark, lake):
+    src = lake.staging("records")
+    add_file(src, BODIES[:5])
+    add_file(src, BODIES[5:10])
+    add_file(src, BODIES[10:])
+    drain_bronze(spark, lake, src)
+    newest = lake.gold("silver_newest_first")
+    run_to_end(refine_silver(spark, lake, drain=True, max_files=1, latest_first=True, sink=newest))
+    bronze = read_table(spark, lake.bronze, BRONZE)
+    assert_same_rows(read_table(spark, newest, SILVER).collect(), cleaning.refine(bronze).collect(),
+                     label="newest first")
+
+
+def test_bronze_in_nested_folders_is_read_whole(spark, lake):
+    bronze = decode_messages(spark.createDataFrame([(bytearray(b.encode()),) for b in BODIES], "value binary"))
+    parts = [bronze.limit(5), bronze.subtract(bronze.limit(5))]
+    parts[0].write.parquet(f"{lake.bronze}/2026/01")
+    parts[1].write.parquet(f"{lake.bronze}/2026/02/late")
+    run_to_end(refine_silver(spark, lake, drain=True))
+    assert_same_rows(read_table(spark, lake.silver, SILVER).collect(),
+                     cleaning.refine(read_table(spark, f"{lake.bronze}/2026/01", BRONZE).unionByName(
+                         read_table(spark, f"{lake.bronze}/2026/02/late", BRONZE))).collect(),
+                     label="nested bronze")
