@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.times import minute_floor
+from fleetlake.session import ensure_lineage_dir
 
 DEFAULT_GAP_MINUTES = 30
 # Readings whose event time lies this far before their ingest time come from
@@ -41,10 +42,14 @@ def vehicle_outages(silver: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES, a
     minutes = readings.groupBy("vehicle_id", minute_floor("event_ts").alias("minute_ts")).agg(
         F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts")
     )
+    if as_of is None:
+        # The newest reading comes from the per-minute rows, materialised
+        # once, so silver is not scanned a second time to find it.
+        ensure_lineage_dir(silver.sparkSession)
+        minutes = minutes.checkpoint()
+        as_of = minutes.agg(F.max("last_ts")).first()[0]
     w = Window.partitionBy("vehicle_id").orderBy("minute_ts")
     nxt = minutes.withColumn("next_ts", F.lead("first_ts").over(w))
-    if as_of is None:
-        as_of = readings.agg(F.max("event_ts")).first()[0]
     end = F.coalesce(F.col("next_ts"), F.lit(as_of).cast("timestamp"))
     gap = (F.unix_micros(end) - F.unix_micros("last_ts")) / F.lit(60_000_000)
     return (
