@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -170,7 +171,11 @@ def refresh_gold_incremental(spark: SparkSession, arrivals: DataFrame, lake: Lak
     gs.add_batch(store, STATE, arrivals.select(*SILVER.fieldNames()), increment)
     dates = partition_values(with_event_date(arrivals, "event_ts"))
     rows = gs.read_state(spark, store).filter(in_partitions(dates)).drop(DATE_PARTITION)
-    _write_tables(STATE.merge(rows), lake, dates)
+    # Both tables come from the same merged state: keep it for the second write
+    # (spilled to disk as needed; a lost block is recomputed from the files).
+    merged = STATE.merge(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    _write_tables(merged, lake, dates)
+    merged.unpersist()
     if serving is not None:
         publish_gold(spark, lake, serving)
     return read_vehicle_minutes(spark, lake)
