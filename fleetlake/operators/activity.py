@@ -8,7 +8,7 @@ bounded even for a vehicle that sends a large share of all readings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.times import MICROS, day_floor, minute_floor
@@ -16,6 +16,23 @@ from fleetlake.functions.times import MICROS, day_floor, minute_floor
 # A parked minute counts as charging only when the battery rose since the
 # vehicle's previous reporting minute, at most this many minutes earlier.
 CHARGE_GAP_MINUTES = 10
+# Battery values below this bound (0..100 after the range check) fit in the
+# low bits of a reading's time-and-battery key.
+BATTERY_SLOTS = 128
+
+
+def time_battery_key(ts: str = "event_ts", battery: str = "battery_percent") -> Column:
+    """One long that orders readings by time, then by battery.
+
+    ``min`` and ``max`` of a long run in hash aggregation; over a struct of
+    (time, battery) Spark would fall back to sorting every reading.
+    """
+    return F.unix_micros(ts) * F.lit(BATTERY_SLOTS) + F.col(battery)
+
+
+def battery_of(key: Column) -> Column:
+    """The battery part of ``time_battery_key``."""
+    return F.pmod(key, F.lit(BATTERY_SLOTS)).cast("int")
 
 
 def vehicle_minute_activity(silver: DataFrame) -> DataFrame:
@@ -32,7 +49,7 @@ def vehicle_minute_activity(silver: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("readings"),
         F.max(F.when(~F.isnan(speed) & (speed > 0), 1).otherwise(0)).alias("moving"),
         F.min(F.when(speed == 0, 1).otherwise(0)).alias("parked"),
-        F.max(F.struct("event_ts", "battery_percent"))["battery_percent"].alias("last_battery"),
+        battery_of(F.max(time_battery_key())).alias("last_battery"),
     )
 
 
@@ -83,8 +100,8 @@ def vehicle_sessions(silver: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES)
         F.count(F.lit(1)).alias("readings"),
         F.min("odometer_miles").alias("min_odometer"),
         F.max("odometer_miles").alias("max_odometer"),
-        F.min(F.struct("event_ts", "battery_percent")).alias("first_reading"),
-        F.max(F.struct("event_ts", "battery_percent")).alias("last_reading"),
+        F.min(time_battery_key()).alias("first_reading"),
+        F.max(time_battery_key()).alias("last_reading"),
         F.max(F.when(~F.isnan(speed), speed)).alias("max_speed_mph"),
     )
     w = Window.partitionBy("vehicle_id").orderBy("minute_ts")
@@ -99,8 +116,8 @@ def vehicle_sessions(silver: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES)
             F.sum("readings").alias("readings"),
             F.count(F.lit(1)).alias("minutes_reported"),
             (F.max("max_odometer") - F.min("min_odometer")).alias("distance_miles"),
-            F.min("first_reading")["battery_percent"].alias("battery_start"),
-            F.max("last_reading")["battery_percent"].alias("battery_end"),
+            battery_of(F.min("first_reading")).alias("battery_start"),
+            battery_of(F.max("last_reading")).alias("battery_end"),
             F.max("max_speed_mph").alias("max_speed_mph"),
         )
         .drop("session_no")

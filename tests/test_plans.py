@@ -62,6 +62,7 @@ def test_chosen_vehicles_are_broadcast(spark, folder):
 def test_no_python_in_any_report(spark, folder, name):
     p = plan(getattr(batch, name)(spark, folder))
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p and "PythonUDF" not in p
+    assert "SortAggregate" not in p, "every aggregate should run in hash aggregation"
 
 
 def test_encode_is_single_stage(spark, folder):
@@ -81,3 +82,29 @@ def test_partitioned_writes_give_few_files_per_date(spark, folder, tmp_path):
     dates = glob.glob(f"{path}/event_date=*")
     files = glob.glob(f"{path}/event_date=*/*.parquet")
     assert len(dates) > 5 and len(files) == len(dates)
+
+
+@pytest.mark.parametrize("name", ["vehicle_outages", "vehicle_daily_activity", "vehicle_sessions"])
+def test_per_vehicle_windows_see_minutes_not_readings(spark, folder, name):
+    """Below the per-vehicle window, readings are already hash-grouped by (vehicle, minute).
+
+    So a vehicle that sends a large share of all readings brings at most one
+    row per minute of the span into its window partition, and no reading is
+    sorted on the way.
+    """
+    import datetime as dt
+    import re
+
+    from fleetlake.operators import outages
+
+    if name == "vehicle_outages":
+        df = outages.vehicle_outages(tables.silver(spark, folder), as_of=dt.datetime(2026, 3, 16))
+    else:
+        df = getattr(batch, name)(spark, folder)
+    p = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
+    assert "SortAggregate" not in p
+    lines = p.splitlines()
+    window = next(i for i, line in enumerate(lines) if "Window [" in line)
+    below = lines[window + 1:]
+    scan = next(i for i, line in enumerate(below) if "FileScan" in line)
+    assert any(re.search(r"HashAggregate\(keys=\[vehicle_id#\d+, [^,\]]+\]", line) for line in below[:scan])
