@@ -50,7 +50,7 @@ def serving_for(spark: SparkSession, lake: Lake) -> gold.Serving:
 def ingest_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Stream every broker record into bronze; returns the bronze rows."""
     lake = _lake(spark, "ingest_bronze")
-    records = replay_records(spark, tables.messages(spark, folder), lake.staging("records"))
+    records = replay_records(spark, tables.messages(spark, folder, spread_scan=False), lake.staging("records"))
     run_to_end(ingest.ingest_bronze(records, lake, drain=True))
     return read_table(spark, lake.bronze, BRONZE)
 
@@ -58,14 +58,14 @@ def ingest_bronze(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_with_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze ingest that keeps the body text and the record coordinates."""
     lake = _lake(spark, "bronze_with_raw")
-    records = replay_records(spark, tables.messages(spark, folder), lake.staging("records"))
+    records = replay_records(spark, tables.messages(spark, folder, spread_scan=False), lake.staging("records"))
     run_to_end(ingest.ingest_bronze(records, lake, keep_raw=True, drain=True))
     return read_table(spark, lake.bronze, BRONZE_WITH_RAW)
 
 
 def _staged_bronze(spark: SparkSession, folder: str, name: str) -> Lake:
     lake = _lake(spark, name)
-    stage_replay(tables.bronze(spark, folder), lake.bronze)
+    stage_replay(tables.bronze(spark, folder, spread_scan=False), lake.bronze)
     return lake
 
 

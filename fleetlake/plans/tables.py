@@ -17,14 +17,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def messages(spark: SparkSession, folder: str) -> DataFrame:
+def messages(spark: SparkSession, folder: str, spread_scan: bool = True) -> DataFrame:
+    """Broker records; ``spread_scan=False`` when the next step repartitions anyway."""
     use_utc(spark)
-    return spread(read_table(spark, table_path(folder, "telemetry_messages"), MESSAGE))
+    df = read_table(spark, table_path(folder, "telemetry_messages"), MESSAGE)
+    return spread(df) if spread_scan else df
 
 
-def bronze(spark: SparkSession, folder: str) -> DataFrame:
+def bronze(spark: SparkSession, folder: str, spread_scan: bool = True) -> DataFrame:
+    """Bronze rows; ``spread_scan=False`` when the next step repartitions anyway."""
     use_utc(spark)
-    return spread(read_table(spark, table_path(folder, "telemetry_bronze"), BRONZE))
+    df = read_table(spark, table_path(folder, "telemetry_bronze"), BRONZE)
+    return spread(df) if spread_scan else df
 
 
 def silver(spark: SparkSession, folder: str) -> DataFrame:
