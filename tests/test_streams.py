@@ -148,7 +148,7 @@ def test_streamed_gold_survives_restart_and_counts_once(spark, lake):
     run()
     silver = read_table(spark, lake.silver, SILVER)
     assert silver.count() == 13
-    assert gs.compacted_epochs(spark, store)  # at least one epoch was folded on the way
+    assert gs.compacted_epochs(spark, store) == gs.stored_epochs(spark, store)[:-1]  # all but the open epoch
     assert_same_rows(gs.read_gold(spark, store, gs.VEHICLE_MINUTES).collect(),
                      metrics.vehicle_minute_metrics(silver).collect(), label="streamed gold")
 
