@@ -270,3 +270,12 @@ def test_message_files_round_trip_and_refuse_an_existing_folder(spark, tmp_path)
     assert_same_rows(cleaning.refine(messages.decode_messages(back)).collect(), silver.collect(), label="files")
     with pytest.raises(Exception, match="already exists"):
         write_message_files(messages.encode_messages(silver), path)
+
+
+def test_increment_needs_a_full_refresh_first(spark):
+    lake = new_lake()
+    with pytest.raises(FileNotFoundError, match="full refresh"):
+        gold.refresh_gold_incremental(spark, tables.arrivals(spark, data_dir("sf0.001")), lake, 1)
+    import os
+
+    assert not os.path.exists(lake.silver)  # nothing was appended
