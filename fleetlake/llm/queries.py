@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import licenses, mixing, packing, quality, topk, warc
+from fleetlake.llm import jaccard, language, licenses, mixing, packing, personal_data, quality, repeats, topk, warc
 from fleetlake.session import new_run_dir
 
 
@@ -20,17 +20,47 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents whose sets of 3-word shingles are at least 90% alike."""
+    found = jaccard.similar_documents(table(spark, folder, "documents"), shingle=3, percent=90)
+    return found.select(F.col("key").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is left without strings of 200 bytes that also occur elsewhere."""
+    found = repeats.without_repeats(table(spark, folder, "documents").select("doc_id", "text"), length=200)
+    return found.select("doc_id", *[F.col(f"repeats.{c}") for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")])
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 highest inner products for every 50th vector, against all others."""
     vectors = table(spark, folder, "embeddings")
     return topk.top_k(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts by kind, a digest of the pattern spans, and all spans."""
+    found = personal_data.personal_data(table(spark, folder, "documents").select("doc_id", "text"))
+    base, spans = found["found"]["base"], found["found"]["spans"]
+    joined = lambda s: F.array_join(F.transform(s, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    of_kind = lambda kind: F.size(F.filter(base, lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(of_kind, personal_data.KINDS), F.sha2(joined(base), 256).alias("base_sha256"), joined(spans).alias("spans"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     return packing.pack_documents(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document by a network that learned from three quarters of the labelled ones."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.trained_on(docs.filter(~held_out))
+    named = language.identify(docs.select("doc_id", "text", held_out.alias("held_out")), model)
+    return named.select("doc_id", "held_out", F.col("language.lang").alias("lang_pred"), F.col("language.score").alias("score"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of 1.5 times the corpus takes."""
     mixed = mixing.mixed_sizes(table(spark, folder, "documents"))
