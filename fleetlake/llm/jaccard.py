@@ -233,8 +233,10 @@ def similar_documents(docs: DataFrame, shingle: int, percent: int, key: str = "d
     pairs = across.select("page", "page_b").distinct().union(spans.select("page", F.col("page").alias("page_b")).distinct())
     pairs = pairs.select("page", F.struct("page", "page_b").alias("pair")).union(
         pairs.filter("page < page_b").select(F.col("page_b").alias("page"), F.struct("page", "page_b").alias("pair")))
-    held = members.select("node", "family", "page", "n", F.col("doc.key").alias("k"), F.col("doc.hash").alias("h")).join(
-        texts, F.col("k").eqNullSafe(F.col("key")) & (F.col("h") == F.col("hash"))).dropDuplicates(["node"])
+    # Members grow with the corpus, so they are never broadcast. Two hashes name a row: no second shuffle is needed to drop repeated rows.
+    row = F.xxhash64("key", "hash").alias("row")
+    held = members.select("node", "family", "page", "n", "doc.*").select("node", "family", "page", "n", row, "hash").hint("merge").join(
+        texts.select(row, "hash", "text"), ["row", "hash"]).dropDuplicates(["row", "hash"])
 
     def verify(group: pa.Table) -> pa.Table:
         group = group.sort_by([("page", "ascending"), ("family", "ascending"), ("n", "ascending")]).combine_chunks()
