@@ -39,9 +39,9 @@ COVER_SHARE, PLACE_BITS = 0.5, np.uint64(28)
 #: A run: hash at its cover place, hash of all its bytes, text, first window, number of windows, settled in its task.
 RUN = np.dtype([("cover", "<u8"), ("whole", "<u8"), ("text", "<i8"), ("start", "<u4"), ("count", "<u2"), ("settled", "u1")])
 #: A place where windows repeat, or are still to be compared (open 1), or only compared with (open 2).
-SPAN = np.dtype([("text", "<i8"), ("start", "<u4"), ("count", "<u2"), ("open", "u1")])
+SPAN = np.dtype([("text", "<i8"), ("start", "<u4"), ("count", "<u4"), ("open", "u1")])
 WINDOW = np.dtype([("whole", "<u8"), ("text", "<i8"), ("start", "<u4"), ("open", "u1")])
-PACKED, FOUND = "bucket int, rows binary", "text long, spans binary, open boolean"
+PACKED, FOUND = "bucket int, rows binary", "id long, spans binary, open boolean"
 
 
 class Hashes:
@@ -133,21 +133,34 @@ def settle(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _pack(rows: np.ndarray, key: str, buckets: int) -> list[tuple[int, bytes]]:
     """Rows by bucket of a hash; within a bucket by text, which packs well."""
-    bucket = ((rows[key] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    bucket = ((mix(rows[key].astype(np.uint64)) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
     order = np.lexsort((rows["start"], rows["text"], bucket))
     ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
     rows = rows[order]
     return [(k, rows[i:j].tobytes()) for k, (i, j) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if j > i]
 
 
-def _by_text(spans: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """A row per text with its spans, and whether any is open."""
-    spans = spans[np.lexsort((spans["start"], spans["text"]))]
+def _joined(spans: np.ndarray) -> np.ndarray:
+    """Spans of each text in order; settled ones that touch become one."""
+    spans = spans[np.lexsort((spans["start"], spans["open"], spans["text"]))]
+    if not len(spans):
+        return spans
+    end = spans["start"].astype(np.int64) + spans["count"]
+    new = (spans["text"][1:] != spans["text"][:-1]) | (spans["open"][1:] > 0) | (spans["open"][:-1] > 0) | (spans["start"][1:] > end[:-1])
+    first = np.flatnonzero(np.concatenate([[True], new]))
+    out = spans[first]
+    out["count"] = np.maximum.reduceat(end, first) - out["start"]
+    return out
+
+
+def _by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per text with its spans, and whether any is open; all spans of a text are in one task."""
+    spans = _joined(_gathered(batches, SPAN)[0])
     _, first = _groups(spans["text"])
     if len(first):
         cut = [*first.tolist(), len(spans)]
         yield pa.RecordBatch.from_arrays([pa.array(spans["text"][first]), pa.array([spans[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:], strict=True)], pa.binary()),
-                                          pa.array(np.maximum.reduceat(spans["open"], first) > 0)], ["text", "spans", "open"])
+                                          pa.array(np.maximum.reduceat(spans["open"], first) > 0)], ["id", "spans", "open"])
 
 
 def _packed_batch(rows: list[tuple[int, bytes]]) -> pa.RecordBatch:
@@ -174,7 +187,7 @@ def _gathered(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> tuple[np.nda
     return np.concatenate(rows), np.concatenate(spans)
 
 
-def _rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _rank(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """Sort the runs of a bucket: repeated ones are settled; those that share only their cover place stay open."""
     runs, spans = _gathered(batches, RUN)
     # a row that was settled in one task is repeated for all others with its content
@@ -189,7 +202,9 @@ def _rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tied = np.bincount(group, minlength=len(first)) > 1
     waiting = np.bincount(group, weights=~done, minlength=len(first)) > 0
     keep = (tied & waiting)[group]
-    yield from _by_text(np.concatenate([spans, settled, _spans(one[keep], np.where(done[keep], 2, 1))]))
+    spans = _joined(np.concatenate([spans, settled, _spans(one[keep], np.where(done[keep], 2, 1))]))
+    if len(spans):
+        yield _packed_batch(_pack(spans, "text", buckets))
 
 
 def _windows(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -212,12 +227,14 @@ def _windows(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> It
                 yield _packed_batch(_pack(out, "whole", buckets))
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Open windows that equal another one."""
+def _compare(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Open windows that equal another one, by bucket of their text."""
     windows = _distinct(_gathered(batches, WINDOW)[0])
     group, first = _groups(windows["whole"])
     repeated = np.bincount(group, minlength=len(first))[group] > 1
-    yield from _by_text(_spans(windows[repeated & (windows["open"] == 1)], 0))
+    spans = _joined(_spans(windows[repeated & (windows["open"] == 1)], 0))
+    if len(spans):
+        yield _packed_batch(_pack(spans, "text", buckets))
 
 
 def _cut(length: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
@@ -228,7 +245,7 @@ def _cut(length: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
             if not raw.is_valid:
                 out.append(None)
                 continue
-            data, found = text.as_py().encode(), np.frombuffer(b"".join(raw.as_py()), SPAN)
+            data, found = text.as_py().encode(), np.frombuffer(raw.as_py(), SPAN)
             found = found[found["open"] == 0]
             cover = np.zeros(len(data) + 1, np.int64)
             np.add.at(cover, found["start"], 1)
@@ -250,21 +267,21 @@ def without_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> D
     spark = docs.sparkSession
     find_package(spark)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    whole = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(F.struct("*").alias("row"), whole.alias("whole"), F.conv(F.substring(F.md5(whole), 1, 15), 16, 10).cast("long").alias("id"))
-    texts = rows.select("id", "whole")
-    copies = written(texts.filter(F.octet_length("whole") >= length).groupBy("id").count(), "copies")
+    whole, sizes = F.coalesce(F.col(text), F.lit("")), F.octet_length(F.coalesce(F.col(text), F.lit("")))
+    name = F.conv(F.substring(F.md5(whole), 1, 15), 16, 10).cast("long").alias("id")
+    texts = docs.filter(sizes >= length).select(name, whole.alias("whole"))
+    copied = texts.groupBy("id").count().filter("count > 1").select("id", F.lit(True).alias("copied"))
 
     deal = lambda packed: packed.repartition(buckets, F.when(F.col("bucket") < 0, F.rand(7)).otherwise(F.col("bucket")))
-    cover = map_arrow(texts.filter(F.octet_length("whole") >= length), lambda b: _cover(b, length, buckets), PACKED)
-    ranked = written(map_arrow(deal(cover), _rank, FOUND), "ranked")
-    ties = ranked.filter("open").withColumnRenamed("text", "id")
-    tied = texts.join(ties, "id").select("id", "whole", "spans")
-    compared = map_arrow(deal(map_arrow(tied, lambda b: _windows(b, length, buckets), PACKED)), _compare, FOUND)
-    found = ranked.union(compared).groupBy(F.col("text").alias("id")).agg(F.collect_list("spans").alias("spans"))
-
-    several = copies.filter("count > 1").select("id", F.lit(True).alias("copied"))
-    joined = rows.join(found, "id", "left").join(several, "id", "left")
+    by_text = lambda packed: map_arrow(deal(packed), _by_text, FOUND)
+    cover = map_arrow(texts, lambda b: _cover(b, length, buckets), PACKED)
+    ranked = written(map_arrow(deal(cover), lambda b: _rank(b, buckets), PACKED), "ranked")
+    tied = texts.join(by_text(ranked).filter("open"), "id").select("id", "whole", "spans")
+    compared = map_arrow(deal(map_arrow(tied, lambda b: _windows(b, length, buckets), PACKED)), lambda b: _compare(b, buckets), PACKED)
+    # written, so that the join below can split the many rows of a text that is copied very often
+    found = written(by_text(ranked.union(compared)).drop("open").join(copied, "id", "full"), "repeats")
+
+    joined = docs.select(F.struct("*").alias("row"), name).join(found, "id", "left").withColumn("whole", F.coalesce(F.col(f"row.`{text}`"), F.lit("")))
     some = F.col("spans").isNotNull() & F.col("copied").isNull()
     cut = F.arrow_udf(_cut(length), "n_removed long, n_spans long, kept_sha256 string, kept string")(
         F.when(some, F.col("whole")), F.when(some, F.col("spans")))
