@@ -21,7 +21,7 @@ MICROS = {
 # full date; after a full date optionally 'T' or a space and a time of day
 # (hh:mm, hh:mm:ss, up to six fraction digits), then optionally 'Z' or +hh:mm.
 ISO_TIME_PATTERN = (
-    r"^\d{4}(-\d{2}(-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?)?)?$"
+    r"^\d{4}(-\d{2}(-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?)?)?\z"
 )
 
 
@@ -39,7 +39,7 @@ def parse_iso_time(text: Column | str) -> Column:
     as epoch digits, zone names or a bare time of day (which would silently
     take today's date).
     """
-    t = _col(text)
+    t = F.regexp_replace(_col(text), r"^(.{10}[T ]\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?\z", "$1:00$2")  # seconds may be left out
     # Complete the text to a zoned instant so the session time zone plays no
     # part: a bare date gets midnight, a zone-less time gets 'Z'.
     zoned = (
@@ -71,9 +71,9 @@ def day_floor(ts: Column | str) -> Column:
 
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of a timestamp, used as the storage partition."""
-    micros = F.unix_micros(_col(ts))
-    days = F.floor(micros / F.lit(MICROS["day"])).cast("int")
-    return F.date_from_unix_date(days)
+    micros, day = F.unix_micros(_col(ts)), F.lit(MICROS["day"])
+    days = F.call_function("div", micros - F.pmod(micros, day), day)  # whole numbers: doubles would round far-off days
+    return F.date_from_unix_date(days.cast("int"))
 
 
 def utc_iso_text(ts: Column | str) -> Column:

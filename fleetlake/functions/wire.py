@@ -14,9 +14,7 @@ from fleetlake.schemas import ENVELOPE
 
 # Decoder options: the envelope's defaults, spelled out. NaN, Infinity and the
 # like are numbers on this wire; producers sometimes send them.
-JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
-
-_PROBE_SCHEMA = "STRUCT<event_id: STRING, _corrupt_record: STRING>"
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 
 def _col(c: Column | str) -> Column:
@@ -28,20 +26,27 @@ def body_text(value: Column | str) -> Column:
     return F.make_valid_utf8(_col(value).cast("string"))
 
 
+def _only_object(text: Column, schema: str) -> Column:
+    """The text's JSON object, or null if it holds anything besides one object.
+
+    A decoder stops after the first value it finds, so the text is read as the
+    inside of an array, where a second value or other text can't be overlooked.
+    """
+    one = F.when(text.rlike(r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*\z"), F.concat(F.lit("["), text, F.lit("]")))
+    values = F.from_json(one, f"ARRAY<{schema}>", JSON_OPTIONS)
+    # bound to a name, so that the text is decoded once
+    return F.get(F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, F.get(v, F.lit(0)))), F.lit(0))
+
+
 def decode_envelope(text: Column | str) -> Column:
     """Decode body text into the envelope struct (never fails, never drops)."""
-    return F.from_json(_col(text), ENVELOPE, JSON_OPTIONS)
+    return _only_object(_col(text), ENVELOPE.simpleString())
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when the text is one well-formed JSON object.
+    """True when the text is one well-formed JSON object, white space around it allowed.
 
-    The probe decodes every field as a string, so a wrongly typed value can
-    never mark an object as corrupt; only broken syntax, a non-object top
-    level (array, bare word) or empty text does. White space around the
-    object is allowed; anything after the closing brace is not.
+    The probe reads its field as a string, so a wrongly typed value can never
+    mark an object as broken.
     """
-    t = _col(text)
-    probe = F.from_json(t, _PROBE_SCHEMA, {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_corrupt_record"})
-    ends_as_object = t.rlike(r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$")
-    return F.coalesce(probe.isNotNull() & probe["_corrupt_record"].isNull() & ends_as_object, F.lit(False))
+    return _only_object(_col(text), "STRUCT<event_id: STRING>").isNotNull()

@@ -1,7 +1,8 @@
 """A trend forecast of a chart series with a prediction interval.
 
-The fit is ordinary least squares of the metric on time over a trailing
-history, computed by Spark's ``regr_*`` aggregates in one distributed pass.
+The fit is least squares of the metric on time over the whole series, with
+weights that halve with every ``half_life`` periods of age, computed from plain
+sums in one distributed pass.
 The future periods are generated from the one-row fit with ``sequence`` and
 ``explode``, so no join is needed.
 """
@@ -19,12 +20,12 @@ Z_80 = 1.2815515655446004
 
 
 def trend_forecast(series: DataFrame, metric: str, periods: int = 10, grain: str = "minute",
-                   history_periods: int = 1440, time_col: str = "minute_ts", z: float = Z_80,
+                   half_life: float = 360.0, time_col: str = "minute_ts", z: float = Z_80,
                    low: float | None = 0.0, high: float | None = 100.0) -> DataFrame:
     """Forecast ``metric`` for the next ``periods`` buckets after the last one.
 
-    Only the last ``history_periods`` buckets are fitted, so an old level
-    shift or a far-off bucket does not bend the trend. Returns the bucket,
+    Every bucket counts; older ones weigh less, so an old level shift or a
+    far-off bucket hardly bends the trend. Returns the bucket,
     the forecast and the interval bounds, clipped to [low, high].
     """
     step = MICROS[grain]
@@ -37,23 +38,22 @@ def trend_forecast(series: DataFrame, metric: str, periods: int = 10, grain: str
     if last is None:
         return known.sparkSession.createDataFrame([], f"{time_col} timestamp, forecast double, lower double, upper double")
     x = (F.unix_micros(time_col) - F.unix_micros(F.lit(last).cast("timestamp"))) / F.lit(step)
-    recent = known.filter(x > -history_periods).select(x.alias("x"), F.col(metric).cast("double").alias("y"))
-    fit = recent.agg(
-        F.regr_slope("y", "x").alias("slope"),
-        F.regr_intercept("y", "x").alias("intercept"),
-        F.regr_count("y", "x").alias("n"),
-        F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"),
-        F.regr_sxy("y", "x").alias("sxy"),
-        F.regr_avgx("y", "x").alias("mean_x"),
-        F.avg("y").alias("mean_y"),
-    )
-    slope = F.coalesce(F.col("slope"), F.lit(0.0))
-    intercept = F.coalesce(F.col("intercept"), F.col("mean_y"))
-    resid = F.when(F.col("n") > 2, F.greatest(F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx"), F.lit(0.0))
-                   / (F.col("n") - 2)).otherwise(F.lit(0.0))
+    age = known.select(x.alias("x"), F.col(metric).cast("double").alias("y")).withColumn("w", F.pow(F.lit(2.0), F.col("x") / half_life))
+    total = lambda c: F.sum(F.col("w") * c)
+    X, Y = F.col("x"), F.col("y")
+    sums = age.agg(F.sum("w").alias("w"), F.sum(F.col("w") ** 2).alias("ww"), total(X).alias("wx"), total(Y).alias("wy"),
+                   total(X * X).alias("wxx"), total(Y * Y).alias("wyy"), total(X * Y).alias("wxy"))
+    fit = sums.select(
+        (F.col("w") ** 2 / F.col("ww")).alias("n"),  # as many equally weighted buckets would say as much
+        (F.col("wx") / F.col("w")).alias("mean_x"), (F.col("wy") / F.col("w")).alias("mean_y"),
+        (F.col("wxx") / F.col("w") - (F.col("wx") / F.col("w")) ** 2).alias("sxx"),
+        (F.col("wyy") / F.col("w") - (F.col("wy") / F.col("w")) ** 2).alias("syy"),
+        (F.col("wxy") / F.col("w") - F.col("wx") * F.col("wy") / F.col("w") ** 2).alias("sxy"))
+    slope = F.when(F.col("sxx") > 0, F.col("sxy") / F.col("sxx")).otherwise(F.lit(0.0))
+    intercept = F.col("mean_y") - slope * F.col("mean_x")
+    resid = F.when(F.col("n") > 2, F.greatest(F.col("syy") - slope * F.col("sxy"), F.lit(0.0)) * F.col("n") / (F.col("n") - 2)).otherwise(F.lit(0.0))
     future = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(periods))).alias("h"))
-    lever = F.when(F.col("sxx") > 0, (F.col("h") - F.col("mean_x")) ** 2 / F.col("sxx")).otherwise(F.lit(0.0))
+    lever = F.when(F.col("sxx") > 0, (F.col("h") - F.col("mean_x")) ** 2 / (F.col("sxx") * F.col("n"))).otherwise(F.lit(0.0))
     spread = F.lit(z) * F.sqrt(resid * (1 + 1 / F.col("n") + lever))
     yhat = intercept + slope * F.col("h")
 

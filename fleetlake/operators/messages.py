@@ -88,7 +88,9 @@ def as_envelope(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def envelope_json(envelopes: DataFrame) -> Column:
     """The JSON body of a bronze-shaped row; null values leave their field out."""
-    return F.to_json(F.struct(*[F.col(f) for f in ENVELOPE_FIELDS]))
+    text = F.to_json(F.struct(*[F.col(f) for f in ENVELOPE_FIELDS]))
+    # Numbers such as NaN are bare on the wire. Quotes within text values are escaped, so only the field itself matches.
+    return F.regexp_replace(text, r'"speed_mph":"(NaN|-?Infinity)"', '"speed_mph":$1')
 
 
 def encode_messages(readings: DataFrame) -> DataFrame:

@@ -38,6 +38,11 @@ def _fleet_minutes(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.fleet_minute_metrics(tables.silver(spark, folder))
 
 
+def _day_of_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver of the charted day. Its bounds are whole minutes, so minutes built from it are complete and the scan skips other days."""
+    return dashboards.time_range(tables.silver(spark, folder), DAY_START, DAY_END, "event_ts")
+
+
 # Gold aggregates ----------------------------------------------------------
 
 def vehicle_minute_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,11 +208,11 @@ def fleet_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def time_range_vehicle_minutes(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboards.time_range(_vehicle_minutes(spark, folder), DAY_START, DAY_END)
+    return metrics.vehicle_minute_metrics(_day_of_silver(spark, folder))
 
 
 def time_range_fleet_minutes(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboards.time_range(_fleet_minutes(spark, folder), DAY_START, DAY_END)
+    return metrics.fleet_minute_metrics(_day_of_silver(spark, folder))
 
 
 def _chosen(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,13 +225,12 @@ def vehicle_minutes_for_vehicles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def battery_chart_filtered(spark: SparkSession, folder: str) -> DataFrame:
-    chosen = dashboards.for_vehicles(_vehicle_minutes(spark, folder), _chosen(spark, folder), broadcast_ids=True)
-    in_range = dashboards.time_range(chosen, DAY_START, DAY_END)
-    return dashboards.battery_over_time(in_range)
+    minutes = metrics.vehicle_minute_metrics(_day_of_silver(spark, folder))
+    return dashboards.battery_over_time(dashboards.for_vehicles(minutes, _chosen(spark, folder), broadcast_ids=True))
 
 
 def events_chart_time_range(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboards.events_per_minute(dashboards.time_range(_vehicle_minutes(spark, folder), DAY_START, DAY_END))
+    return dashboards.events_per_minute(metrics.vehicle_minute_metrics(_day_of_silver(spark, folder)))
 
 
 def pivot_series(spark: SparkSession, folder: str) -> DataFrame:

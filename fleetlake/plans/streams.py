@@ -64,7 +64,7 @@ def stream_approx_fleet_windows(spark: SparkSession, folder: str) -> DataFrame:
 def stream_messages_to_vehicle_minutes(spark: SparkSession, folder: str) -> DataFrame:
     """Broker records in offset order, decoded and refined on the stream, then aggregated."""
     lake = _lake(spark, "stream_messages")
-    retained = tables.messages(spark, folder, spread_scan=False)
+    retained = tables.messages(spark, folder)
     records = replay_records(spark, retained, lake.staging("records"), REPLAY_FILES, max_files=1)
     silver = cleaning.refine(wire.decode_messages(records))
     store = _store(lake, "vehicle_minute")

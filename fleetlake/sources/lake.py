@@ -95,8 +95,8 @@ def cluster_for_write(df: DataFrame, partition_by: Sequence[str] = (),
 
 def replace_layer(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   sort_by: Sequence[str] = ()) -> None:
-    """Replace a table with ``df``; repeating it gives the same table."""
-    writer = cluster_for_write(df, partition_by, sort_by).write.mode("overwrite")
+    """Replace a whole table with ``df``, whatever the session's partition overwrite mode is."""
+    writer = cluster_for_write(df, partition_by, sort_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -169,16 +169,3 @@ def stage_replay(df: DataFrame, folder: str, files: int = 8, order_cols: Sequenc
     staged = staged.withColumn("_chunk", F.spark_partition_id()).drop(*sort_cols)
     staged.write.mode("errorifexists").partitionBy("_chunk").parquet(folder)
     return folder
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the cluster has cores.
-
-    A small table written as one large row group scans as a single task, so
-    CPU-heavy narrow work after it (JSON decoding, time parsing) would run
-    on one core. Such a scan is round-robin repartitioned to the default
-    parallelism; a scan that already has enough splits is left as it is, so
-    large inputs pay no extra shuffle. Batch frames only.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

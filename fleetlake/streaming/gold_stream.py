@@ -307,6 +307,7 @@ def add_batch(store: PartialStore, kind: GoldKind, batch: DataFrame, batch_id: i
     (
         cluster_for_write(kind.partial(batch), [DATE_PARTITION])
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")  # dates that only the earlier attempt had go as well
         .partitionBy(DATE_PARTITION)
         .parquet(store.batch_path(batch_id))
     )

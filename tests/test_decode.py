@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from fleetlake.functions import times, wire
 from fleetlake.operators.messages import decode_messages, undecodable_messages
 from fleetlake.plans import batch, jobs, tables
 from tests import brute
@@ -64,3 +65,18 @@ def test_message_chain_equals_refine_of_decode(spark, folder):
     expected = vehicle_minute_metrics(silver).collect()
     assert_same_rows(batch.vehicle_minutes_from_messages(spark, d).collect(), expected, label="batch chain")
     assert_same_rows(streams.stream_messages_to_vehicle_minutes(spark, d).collect(), expected, label="stream chain")
+
+
+def test_only_one_whole_object_decodes(spark):
+    """Bodies made up for this test: anything besides one JSON object gives nulls and is listed."""
+    bad = ['{"event_id":"a"}{"event_id":"b"}', '{"event_id":"a"} junk}', "{'event_id':'a'}", '[{"event_id":"a"}]', '{"event_id":"a"},{"event_id":"b"}', "", "7"]
+    good = [' {"event_id":"a"}\n', '{"event_id":"a","payload":{"speed_mph":NaN,"battery_percent":"x"}}']
+    rows = spark.createDataFrame([(t,) for t in bad + good], "t string")
+    got = rows.select(wire.decode_envelope("t")["event_id"].alias("id"), wire.is_json_object("t").alias("sound")).collect()
+    assert [tuple(r) for r in got] == [(None, False)] * len(bad) + [("a", True)] * len(good)
+
+
+def test_times_are_read_strictly_and_written_exactly(spark):
+    rows = spark.createDataFrame([("2026-03-05T10:11",), ("2026-03-05T10:11+01:00",), ("2026-03-05T10:11:12Z\n",), ("2500-01-01T23:59:59.999999Z",)], "t string")
+    got = [r[0] for r in rows.select(times.utc_iso_text(times.parse_iso_time("t"))).collect()]
+    assert got == ["2026-03-05T10:11:00.000000+00:00", "2026-03-05T09:11:00.000000+00:00", None, "2500-01-01T23:59:59.999999+00:00"]

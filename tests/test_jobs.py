@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetlake.operators import cleaning, dashboards, forecast, metrics, outages
 from fleetlake.plans import batch, gold, jobs, merge, tables
 from fleetlake.sources.jdbc import embedded_database, publish_jdbc, read_jdbc, range_predicates
-from fleetlake.sources.lake import Lake, read_table
+from fleetlake.sources.lake import Lake, read_table, replace_layer
 from fleetlake.sources.object_store import object_store_conf
 from fleetlake.sources.topic import topic_options
 from tests.compare import assert_same_rows
@@ -204,19 +204,20 @@ def test_outages_match_python(spark):
     got = outages.vehicle_outages(silver, gap_minutes=30).collect()
     rows = silver.filter("vehicle_id IS NOT NULL AND event_ts IS NOT NULL").select(
         "vehicle_id", "event_ts", "ingest_ts").collect()
-    keep = [r for r in rows if r.ingest_ts is None or (r.ingest_ts - r.event_ts).days < 30
-            or (r.ingest_ts - r.event_ts).total_seconds() <= 30 * 86400]
-    as_of = max(r.event_ts for r in keep)
-    by_vehicle = {}
-    for r in keep:
+    as_of = max(r.event_ts for r in rows)
+    by_vehicle, fine = {}, set()
+    for r in rows:
         by_vehicle.setdefault(r.vehicle_id, []).append(r.event_ts)
+        if r.ingest_ts is None or (r.ingest_ts - r.event_ts).total_seconds() <= 30 * 86400:
+            fine.add((r.vehicle_id, r.event_ts.replace(second=0, microsecond=0)))
+    suspect = lambda v, t: t is not None and (v, t.replace(second=0, microsecond=0)) not in fine
     expected = []
     for v, ts in by_vehicle.items():
         ts = sorted(ts) + [None]
         for a, b in zip(ts, ts[1:]):
             gap = ((b or as_of) - a).total_seconds() / 60
             if gap > 30:
-                expected.append((v, a, b, gap, b is None))
+                expected.append((v, a, b, gap, b is None, suspect(v, a) or suspect(v, b)))
     assert_same_rows(got, expected, label="outages")
 
 
@@ -226,7 +227,7 @@ def test_forecast_matches_least_squares(spark):
     got = forecast.trend_forecast(series, "y", periods=3, high=None).collect()
     x = np.arange(30) - 29
     y = np.array([50 + 0.5 * i + (i % 3) for i in range(30)])
-    slope, intercept = np.polyfit(x, y, 1)
+    slope, intercept = np.polyfit(x, y, 1, w=2.0 ** (x / 360 / 2))  # polyfit squares its weights
     for h, r in enumerate(got, start=1):
         assert math.isclose(r.forecast, intercept + slope * h, rel_tol=1e-9)
         assert r.lower < r.forecast < r.upper
@@ -279,3 +280,14 @@ def test_increment_needs_a_full_refresh_first(spark):
     import os
 
     assert not os.path.exists(lake.silver)  # nothing was appended
+
+
+def test_replacing_a_table_drops_dates_that_are_gone(spark, scratch_dir):
+    path = f"{scratch_dir}/replaced"
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for dates in (["2026-03-02", "2026-03-03"], ["2026-03-03"]):
+            replace_layer(spark.createDataFrame([(d, 1) for d in dates], "event_date string, n int"), path, ["event_date"])
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert spark.read.parquet(path).count() == 1

@@ -108,3 +108,9 @@ def test_per_vehicle_windows_see_minutes_not_readings(spark, folder, name):
     below = lines[window + 1:]
     scan = next(i for i, line in enumerate(below) if "FileScan" in line)
     assert any(re.search(r"HashAggregate\(keys=\[vehicle_id#\d+, [^,\]]+\]", line) for line in below[:scan])
+
+
+@pytest.mark.parametrize("name", ["time_range_vehicle_minutes", "time_range_fleet_minutes", "battery_chart_filtered", "events_chart_time_range"])
+def test_time_ranges_reach_the_scan(spark, name):
+    plan = getattr(batch, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(event_ts" in plan and "LessThan(event_ts" in plan
