@@ -6,7 +6,8 @@ smallest id is the original response; each other one becomes a revisit record
 that names it and holds no payload. Then the archives are written, every
 record with fresh headers.
 
-Archives are Spark part files, each a valid uncompressed WARC file. All records
+Archives are Spark part files, each a valid WARC file, compressed as a whole
+unless asked otherwise; uncompressed ones are larger but can be read in parts. All records
 of a run carry its ``WARC-Warcinfo-ID`` as their first header, so a reader can
 split large files between records, whatever the payloads contain.
 
@@ -41,7 +42,8 @@ def revisits(pages: DataFrame, key: str = "page_id", html: str = "html", min_byt
     return headers.join(originals, "digest").filter("key > refers_to").select("key", "refers_to").distinct()
 
 
-def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", html: str = "html", min_bytes: int = 100) -> str:
+def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", html: str = "html", min_bytes: int = 100,
+                   compression: str = "gzip") -> str:
     """Write a record per page into the new folder ``path``; returns the run's id, which ``read_archives`` takes."""
     run, date = str(uuid.uuid4()), datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     known = revisits(pages, key, html, min_bytes)
@@ -71,7 +73,7 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     info = (f"{_first_lines(run)}WARC-Type: warcinfo{CRLF}WARC-Record-ID: <urn:uuid:{run}>{CRLF}WARC-Date: {date}{CRLF}"
             f"Content-Type: application/warc-fields{CRLF}Content-Length: 18{CRLF * 2}format: WARC/1.1{CRLF * 2}\r")
     about = pages.sparkSession.range(1).select(F.lit(info).alias("value"))
-    rows.select(record.alias("value")).union(about).write.option("lineSep", "\n").text(path)
+    rows.select(record.alias("value")).union(about).write.option("lineSep", "\n").option("compression", compression).text(path)
     return run
 
 

@@ -11,14 +11,15 @@ import corpus_pipeline
 from fleetlake.llm import topk, warc
 
 
-def test_archives_round_trip(spark, scratch_dir):
+@pytest.mark.parametrize("compression", ["gzip", "none"])
+def test_archives_round_trip(spark, scratch_dir, compression):
     """Pages made up for this test: repeated, short, null, and one that looks like an archive itself."""
     page = "<html>" + "word " * 40 + "</html>"
     pages = [page, "short", page, "short", None, "", "WARC/1.1\r\nWARC-Type: response\r\n\r\nx\r\n\r\n" * 9, page + "\r\n\r\n", "é" * 60, "é" * 60]
     rows = [(10 * i + 1, None if i == 3 else f"http://h/{i} a\r\nX: y", p, "extra") for i, p in enumerate(pages)]
     table = spark.createDataFrame(rows, "page_id long, url string, html string, key string").repartition(3)
-    path = f"{scratch_dir}/archives"
-    run = warc.write_archives(table, path)
+    path = f"{scratch_dir}/archives-{compression}"
+    run = warc.write_archives(table, path, compression=compression)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "300")  # files are split between records
     try:
         got = {r.page_id: r for r in warc.read_archives(spark, path, run).collect()}
