@@ -8,8 +8,10 @@ need no comparison.
 1. Documents with equal sets become one node, so exact copies cost nothing more.
 2. The groups are dealt to as many blocks that any two sets similar enough must
    have equal counts in several whole blocks. Nodes meet where a block's counts
-   are equal: the leaves at the top of the tree. Blocks with few shingles are
-   left out where the others suffice. Of the nodes in a leaf only links to its
+   are equal: the leaves at the top of the tree. Each set leaves out its most
+   frequent leaves, as many as can be spared, so that documents that only share
+   a common passage do not meet. How often each leaf occurs is summed over all
+   documents in a table of fixed size. Of the nodes in a leaf only links to its
    smallest are kept, first per task, then overall; their components are
    families, and similar sets are always in one family.
 3. Families, ordered by set size, are cut into pages of a bounded number of
@@ -30,6 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +41,11 @@ from fleetlake.llm.components import components
 from fleetlake.llm.hashing import chunks, mix, shingle_sets
 
 #: Groups of a block and of a point; nodes of a page and of a box.
-BLOCK_GROUPS, POINT_GROUPS, PAGE, BOX = 256, 512, 256, 8
-_WEIGHTS = mix(np.arange(1, BLOCK_GROUPS + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
+BLOCK_GROUPS, POINT_GROUPS, PAGE, BOX = 1 << 20, 512, 256, 8
+#: Blocks to spare for each one in which similar sets may differ.
+SPARE = 2
+#: Cells in which the keys of blocks are counted, and slots in which the cells are summed up.
+CELLS, SLOTS = 1 << 22, 1 << 8
 
 
 def _bounds(largest: int, percent: int) -> np.ndarray:
@@ -51,12 +57,13 @@ def _bounds(largest: int, percent: int) -> np.ndarray:
     return np.array([*ends, -(-ends[-1] * 100 // percent) + 1])
 
 
-def block_keys(sets: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys under which each set meets similar ones, and how many each has.
+def block_keys(sets: np.ndarray, sizes: np.ndarray, percent: int, seen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Keys under which each set meets similar ones, and the set that each belongs to.
 
     Sets of sizes a and b that are similar enough differ in at most ``most = (a + b) * (100 - percent) / (100 + percent)``
-    shingles. Of ``most + 1 + spare`` blocks they have at least ``spare + 1`` equal ones, so a set with no more than
-    ``spare`` light blocks needs none of those.
+    shingles. Of ``most + 1 + spare`` blocks they have at least ``spare + 1`` equal ones. With ``seen``, how often each
+    cell of keys occurs, a set keeps only its ``most + 1`` rarest keys: the rarest key of the equal blocks is among
+    them for both sets, as all sets rank keys alike.
     """
     n = len(sizes)
     ends = _bounds(int(sizes.max(initial=1)), percent)
@@ -67,47 +74,84 @@ def block_keys(sets: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.nd
     for step in (0, 1):
         size_class = own + step
         most = 2 * ends[size_class] * (100 - percent) // (100 + percent)
-        spare = np.where(most > 0, most // 5 + (most > 3), 0)
-        blocks = np.where((most > 0) & (sizes > 0), most + 1 + spare, 0)
+        blocks = np.where((most > 0) & (sizes > 0), most + 1 + SPARE * most, 0)
         begin = np.cumsum(blocks) - blocks
         used = blocks[text] > 0
         at = begin[text[used]] + ((high[used] * blocks[text[used]].astype(np.uint64)) >> np.uint64(32)).astype(np.int64)
-        total, count = np.zeros(blocks.sum(), np.uint64), np.bincount(at, minlength=blocks.sum())
+        total = np.zeros(blocks.sum(), np.uint64)
         if len(at):
             first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
-            total[at[first]] = np.add.reduceat(_WEIGHTS[(sets[used] & np.uint64(BLOCK_GROUPS - 1)).astype(np.int64)], first)
+            total[at[first]] = np.add.reduceat(mix((sets[used] & np.uint64(BLOCK_GROUPS - 1)) + np.uint64(1)), first)
         of = np.repeat(np.arange(n), blocks)
-        keep = np.ones(len(of), bool)
-        for light in (1, 2, 3):  # leave out as light ones as can be spared
-            few = np.bincount(of[count < light], minlength=n) <= spare
-            keep = np.where(few[of], count >= light, keep)
         place = (np.arange(len(of)) - begin[of]).astype(np.uint64)
         salt = size_class[of].astype(np.uint64) * np.uint64(0xA0761D6478BD642F) + place * np.uint64(0xE7037ED1A0B428DB)
-        keys.append(mix(total + mix(salt))[keep])
-        owner.append(of[keep])
-    keys, owner = np.concatenate(keys), np.concatenate(owner)
-    order = np.argsort(owner, kind="stable")
-    return keys[order], np.bincount(owner, minlength=n)
+        key = mix(total + mix(salt))
+        if seen is not None:
+            order = np.lexsort((key, seen[_cell(key)], of))
+            order = order[np.arange(len(of)) - begin[of] <= most[of]]
+            key, of = key[order], of[order]
+        keys.append(key)
+        owner.append(of)
+    return np.concatenate(keys), np.concatenate(owner)
 
 
-PREPARED = "key long, hash long, n int, set_a long, set_b long, blocks binary"
+def _cell(keys: np.ndarray) -> np.ndarray:
+    return (keys & np.uint64(CELLS - 1)).astype(np.int64)
 
 
-def _prepare(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Set size, a 128-bit digest of the set and its block keys, for each document."""
+def _sets(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """For each run of texts: its rows, the sets, their sizes and 128-bit digests."""
     for batch in batches:
-        for row, data, starts in chunks(batch.column(2)):
+        for row, data, starts in chunks(batch.column("text")):
             sets, sizes = shingle_sets(data, starts, shingle)
             ends = np.concatenate([[0], np.cumsum(sizes)])
             digest = [np.diff(np.concatenate([[np.uint64(0)], np.cumsum(mix(sets + np.uint64(k)), dtype=np.uint64)])[ends]).view(np.int64) for k in (1, 2)]
-            keys, counts = block_keys(sets, sizes, percent)
-            at = np.concatenate([[0], np.cumsum(counts)]) * 8
-            raw = keys.tobytes()
-            part = slice(row, row + len(sizes))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0)[part], batch.column(1)[part], pa.array(sizes, pa.int32()), *map(pa.array, digest),
-                 pa.array([raw[a:b] for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())],
-                ["key", "hash", "n", "set_a", "set_b", "blocks"])
+            yield batch.slice(row, len(sizes)), sets, sizes, digest
+
+
+PREPARED = "key long, hash long, n int, set_a long, set_b long"
+
+
+def _prepare(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
+    """Set size and digest of each document."""
+    for rows, _, sizes, digest in _sets(batches, shingle):
+        yield pa.RecordBatch.from_arrays([rows.column("key"), rows.column("hash"), pa.array(sizes, pa.int32()), *map(pa.array, digest)],
+                                         ["key", "hash", "n", "set_a", "set_b"])
+
+
+SEEN = "slot int, counts binary"
+
+
+def _slots(seen: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(range(SLOTS), pa.int32()), pa.array([x.tobytes() for x in np.split(seen, SLOTS)], pa.binary())], ["slot", "counts"])
+
+
+def _count_keys(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """How often each cell of keys occurs in a task's documents."""
+    seen = np.zeros(CELLS, np.uint32)
+    for _, sets, sizes, _ in _sets(batches, shingle):
+        cells, counts = np.unique(_cell(block_keys(sets, sizes, percent)[0]), return_counts=True)
+        seen[cells] += counts.astype(np.uint32)
+    yield _slots(seen)
+
+
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the counts of each slot, one row at a time; sums stop at the largest 32-bit number."""
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for slot, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            total[slot] = total.get(slot, 0) + np.frombuffer(counts, np.uint32).astype(np.uint64)
+    rows = [np.minimum(x, np.uint64(0xFFFFFFFF)).astype(np.uint32).tobytes() for x in total.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array(rows, pa.binary())], ["slot", "counts"])
+
+
+def key_counts(texts: DataFrame, shingle: int, percent: int) -> np.ndarray:
+    """How often each cell of keys occurs in all texts; the result has ``CELLS`` numbers, whatever the input."""
+    parts = map_arrow(texts, lambda b: _count_keys(b, shingle, percent), SEEN)
+    seen = np.zeros((SLOTS, CELLS // SLOTS), np.uint32)
+    for row in map_arrow(parts.repartition("slot"), _add_counts, SEEN).collect():
+        seen[row["slot"]] = np.frombuffer(row["counts"], np.uint32)
+    return seen.ravel()
 
 
 MET = "bucket int, keys binary, nodes binary"
@@ -123,14 +167,11 @@ def _stars(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return keys[first], nodes[first], links[:, 0], links[:, 1]
 
 
-def _deal(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Pack (key, node) pairs by bucket of the key, after linking the nodes that meet within the batch (bucket -1)."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        counts = np.array([len(x) // 8 for x in batch.column(1).to_pylist()])
-        keys = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint64)
-        keys, nodes, a, b = _stars(keys, np.repeat(batch.column(0).to_numpy(), counts))
+def _deal(batches: Iterator[pa.RecordBatch], buckets: int, shingle: int, percent: int, seen: Broadcast[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Pack (key, set) pairs by bucket of the key, after linking the sets that meet among these texts (bucket -1)."""
+    for _, sets, sizes, digest in _sets(batches, shingle):
+        keys, owner = block_keys(sets, sizes, percent, seen.value)
+        keys, nodes, a, b = _stars(keys, digest[0][owner])
         ends = np.searchsorted((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
         rows = [(-1, a.tobytes(), b.tobytes())] if len(a) else []
         rows += [(k, keys[i:j].tobytes(), nodes[i:j].tobytes()) for k, (i, j) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if j > i]
@@ -213,17 +254,18 @@ def similar_documents(docs: DataFrame, shingle: int, percent: int, key: str = "d
     spark = docs.sparkSession
     find_package(spark)
     texts = docs.select(F.col(key).cast("long").alias("key"), F.xxhash64(text).alias("hash"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    prepared = written(map_arrow(texts, lambda b: _prepare(b, shingle, percent), PREPARED), "sets")
+    prepared = written(map_arrow(texts, lambda b: _prepare(b, shingle), PREPARED), "sets")
     equal = ["n", "set_a", "set_b"]
-    nodes = prepared.filter("n > 0").groupBy(*equal).agg(F.min(F.struct("key", "hash")).alias("doc"), F.first("blocks").alias("blocks"))
+    nodes = prepared.filter("n > 0").groupBy(*equal).agg(F.min(F.struct("key", "hash")).alias("doc"))
     nodes = written(nodes.select("*", F.monotonically_increasing_id().alias("node")), "nodes")
 
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    met = map_arrow(nodes.filter(F.length("blocks") > 0).select("node", "blocks"), lambda b: _deal(b, buckets), MET)
+    seen = spark.sparkContext.broadcast(key_counts(texts, shingle, percent))
+    met = map_arrow(texts, lambda b: _deal(b, buckets, shingle, percent, seen), MET)
     near = map_arrow(met.repartition(buckets, F.when(F.col("bucket") < 0, F.rand(7)).otherwise(F.col("bucket"))), _meet, "a long, b long")
     families = written(components(near), "families")
 
-    members = nodes.join(families, "node").select("node", "n", "doc", F.col("component").alias("family"))
+    members = nodes.join(families.withColumnRenamed("node", "set_a"), "set_a").select("node", "n", "doc", F.col("component").alias("family"))
     members = numbered(members, [F.col("family"), F.col("n"), F.col("node")], "place").withColumn("page", F.floor(F.col("place") / PAGE))
     members = written(members.drop("place"), "members")
     # a page meets itself and those where one of its families goes on with sets small enough
