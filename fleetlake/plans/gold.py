@@ -23,6 +23,7 @@ makes a retry safe.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +44,7 @@ from fleetlake.sources.lake import (
     with_event_date,
 )
 from fleetlake.streaming import gold_stream as gs
-from fleetlake.streaming.control import exists, list_names, make_dir
+from fleetlake.streaming.control import exists, has_entries, list_names, make_dir
 
 # One day of 10-minute increments per epoch of the state store.
 INCREMENT_EPOCH = 144
@@ -133,24 +134,33 @@ def read_served_vehicle_minutes(spark: SparkSession, serving: Serving, paralleli
     return df.select(*VEHICLE_MINUTE_COLUMNS)
 
 
-def refresh_gold(spark: SparkSession, silver_path: str, lake: Lake, serving: Serving | None = None) -> DataFrame:
-    """Rescan all silver, replace both gold folders and (optionally) both serving tables.
+def refresh_gold(spark: SparkSession, silver: DataFrame, lake: Lake, serving: Serving | None = None) -> DataFrame:
+    """Aggregate all of ``silver`` (see ``read_silver``), replace both gold folders and (optionally) both serving tables.
 
     Returns the vehicle-minute gold as written.
     """
-    write_gold(spark, read_layer(spark, silver_path, SILVER), lake)
+    write_gold(spark, silver, lake)
     if serving is not None:
         publish_gold(spark, lake, serving)
     return read_vehicle_minutes(spark, lake)
 
 
+def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
+    """All silver of a lake: streamed rows and batch loads."""
+    parts = [read_layer(spark, path, SILVER).select(*SILVER.fieldNames())
+             for path in (lake.silver, lake.silver_loads) if has_entries(spark, path)]
+    if not parts:
+        raise FileNotFoundError(f"no silver under {lake.root}")
+    return reduce(DataFrame.unionAll, parts)
+
+
 def load_silver(spark: SparkSession, rows: DataFrame, lake: Lake, batch: str) -> None:
     """Store a batch of silver rows under ``batch=<label>``, by UTC event date.
 
     Rewriting the same label replaces that batch only, so a retried load
     never doubles rows.
     """
-    replace_layer(with_event_date(rows, "event_ts"), f"{lake.silver}/batch={batch}",
+    replace_layer(with_event_date(rows, "event_ts"), f"{lake.silver_loads}/batch={batch}",
                   partition_by=[DATE_PARTITION], sort_by=["event_ts"])
 
 
@@ -163,10 +173,12 @@ def refresh_gold_incremental(spark: SparkSession, arrivals: DataFrame, lake: Lak
     number, which replaces the earlier attempt instead of adding to it.
     The dates come from the arrivals themselves (their number is bounded by
     the time span, not the volume); choosing "the last N days" instead would
-    miss late readings. Null event times have a partition of their own. The
+    miss late readings. A new number whose epoch is compacted already raises
+    before anything is stored. Null event times have a partition of their own. The
     result equals a full refresh over old and new silver together.
     """
     store = state_store(spark, lake)
+    gs.refuse_late_batch(spark, store, increment)
     load_silver(spark, arrivals, lake, f"increment-{increment}")
     gs.add_batch(store, STATE, arrivals.select(*SILVER.fieldNames()), increment)
     dates = partition_values(with_event_date(arrivals, "event_ts"))

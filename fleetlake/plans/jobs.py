@@ -16,7 +16,7 @@ from fleetlake.plans.views import VEHICLE_DAILY_VIEW, register_gold_views
 from fleetlake.schemas import BRONZE, BRONZE_WITH_RAW, SILVER
 from fleetlake.session import new_run_dir, use_utc
 from fleetlake.sources.jdbc import embedded_database, read_jdbc
-from fleetlake.sources.lake import Lake, read_layer, read_table, stage_replay
+from fleetlake.sources.lake import Lake, read_table, stage_replay
 from fleetlake.sources.topic import replay_records
 from fleetlake.streaming import ingest
 from fleetlake.streaming.control import append_layer, run_to_end
@@ -98,7 +98,7 @@ def backfill_silver_from_messages(spark: SparkSession, folder: str) -> DataFrame
     lake = _lake(spark, "backfill_silver")
     rows = cleaning.refine(wire.decode_messages(tables.messages(spark, folder)))
     gold.load_silver(spark, rows, lake, "backfill")
-    return read_layer(spark, lake.silver, SILVER)
+    return gold.read_silver(spark, lake)
 
 
 # Gold and serving -----------------------------------------------------------
@@ -106,14 +106,14 @@ def backfill_silver_from_messages(spark: SparkSession, folder: str) -> DataFrame
 def refresh_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Full gold refresh from silver into Parquet and the serving tables."""
     lake = _lake(spark, "refresh_gold")
-    return gold.refresh_gold(spark, tables.table_path(folder, "telemetry_silver"), lake, serving_for(spark, lake))
+    return gold.refresh_gold(spark, tables.silver(spark, folder), lake, serving_for(spark, lake))
 
 
 def refresh_gold_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Gold after a full refresh of silver and an incremental one of the arrivals."""
     lake = _lake(spark, "refresh_gold_incremental")
     gold.load_silver(spark, tables.silver(spark, folder), lake, "base")
-    gold.refresh_gold(spark, lake.silver, lake)
+    gold.refresh_gold(spark, gold.read_silver(spark, lake), lake)
     return gold.refresh_gold_incremental(spark, tables.arrivals(spark, folder), lake, increment=1)
 
 
@@ -121,7 +121,7 @@ def publish_gold_serving(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh and publish gold, then read the served vehicle table back."""
     lake = _lake(spark, "publish_gold")
     serving = serving_for(spark, lake)
-    gold.refresh_gold(spark, tables.table_path(folder, "telemetry_silver"), lake, serving)
+    gold.refresh_gold(spark, tables.silver(spark, folder), lake, serving)
     doubles = gold.DOUBLE_COLUMNS if serving.doubles_as_text else ()
     served = read_jdbc(spark, serving.url, gold.VEHICLE_TABLE, serving.properties, double_columns=doubles)
     return served.select(*gold.VEHICLE_MINUTE_COLUMNS)
@@ -131,14 +131,14 @@ def read_served_gold(spark: SparkSession, folder: str) -> DataFrame:
     """The served vehicle table read back in parallel ranges of minute_ts."""
     lake = _lake(spark, "read_served_gold")
     serving = serving_for(spark, lake)
-    gold.refresh_gold(spark, tables.table_path(folder, "telemetry_silver"), lake, serving)
+    gold.refresh_gold(spark, tables.silver(spark, folder), lake, serving)
     return gold.read_served_vehicle_minutes(spark, serving)
 
 
 def gold_sql(spark: SparkSession, folder: str) -> DataFrame:
     """Gold registered for SQL, with a derived daily view queried through it."""
     lake = _lake(spark, "gold_sql")
-    gold.refresh_gold(spark, tables.table_path(folder, "telemetry_silver"), lake)
+    gold.refresh_gold(spark, tables.silver(spark, folder), lake)
     register_gold_views(spark, lake)
     spark.sql(VEHICLE_DAILY_VIEW)
     return spark.sql("SELECT * FROM gold_vehicle_daily")

@@ -37,6 +37,11 @@ class Lake:
     def silver(self) -> str:
         return self._p("silver", "telemetry_clean")
 
+    @property
+    def silver_loads(self) -> str:
+        """Batch loads of silver: a stream's folder shows only the files in the stream's own log."""
+        return self._p("silver", "telemetry_loads")
+
     @property
     def silver_dedup(self) -> str:
         return self._p("silver", "telemetry_dedup")

@@ -294,6 +294,13 @@ def compact(spark: SparkSession, store: PartialStore, kind: GoldKind, below: int
     return todo
 
 
+def refuse_late_batch(spark: SparkSession, store: PartialStore, batch_id: int) -> None:
+    """Raise if a batch never stored before belongs to an epoch that is compacted: readers would not see it."""
+    marked, epoch = compacted_epochs(spark, store), store.epoch_of(batch_id)
+    if marked and epoch <= marked[-1] and f"batch_id={batch_id}" not in list_names(spark, store.epoch_path(epoch)):
+        raise ValueError(f"batch {batch_id} comes too late: epochs up to {marked[-1]} are compacted; give it a new, larger number")
+
+
 # The streaming query and its readers -----------------------------------------------
 
 def add_batch(store: PartialStore, kind: GoldKind, batch: DataFrame, batch_id: int,

@@ -31,8 +31,8 @@ def test_refresh_is_idempotent_and_publishes_both_tables(spark):
     lake = new_lake()
     url, props = embedded_database(spark, "t" + uuid.uuid4().hex[:8], lake.root)
     serving = gold.Serving(url, props, doubles_as_text=True)
-    first = gold.refresh_gold(spark, tables.table_path(d, "telemetry_silver"), lake, serving).collect()
-    second = gold.refresh_gold(spark, tables.table_path(d, "telemetry_silver"), lake, serving).collect()
+    first = gold.refresh_gold(spark, tables.silver(spark, d), lake, serving).collect()
+    second = gold.refresh_gold(spark, tables.silver(spark, d), lake, serving).collect()
     expected = batch.vehicle_minute_metrics(spark, d).collect()
     assert_same_rows(first, expected, label="first")
     assert_same_rows(second, expected, label="second")
@@ -73,7 +73,7 @@ def test_incremental_equals_full_and_leaves_other_dates(spark):
     d = data_dir("sf0.001")
     lake = new_lake()
     gold.load_silver(spark, tables.silver(spark, d), lake, "base")
-    gold.refresh_gold(spark, lake.silver, lake)
+    gold.refresh_gold(spark, gold.read_silver(spark, lake), lake)
     before = read_table(spark, lake.vehicle_minute).collect()
     arrivals = tables.arrivals(spark, d)
     got = gold.refresh_gold_incremental(spark, arrivals, lake, 1).collect()
@@ -99,7 +99,7 @@ def test_increments_across_epochs_retries_and_full_refresh(spark):
     silver = tables.silver(spark, d)
     arrivals = tables.arrivals(spark, d)
     gold.load_silver(spark, silver, lake, "base")
-    gold.refresh_gold(spark, lake.silver, lake)
+    gold.refresh_gold(spark, gold.read_silver(spark, lake), lake)
     part = F.pmod(F.xxhash64("event_id", "ingest_ts", "battery_percent"), F.lit(3))
     epoch = gold.INCREMENT_EPOCH
     numbers = [1, epoch + 1, 2 * epoch + 1]
@@ -110,12 +110,15 @@ def test_increments_across_epochs_retries_and_full_refresh(spark):
     from fleetlake.streaming import gold_stream as gs
 
     assert gs.compacted_epochs(spark, store) == [0, 1]
+    with pytest.raises(ValueError, match="too late"):  # a new number in a compacted epoch
+        gold.refresh_gold_incremental(spark, arrivals, lake, 2)
     both = silver.unionByName(arrivals)
+    assert gold.read_silver(spark, lake).count() == both.count()
     assert_same_rows(gold.read_vehicle_minutes(spark, lake).collect(),
                      metrics.vehicle_minute_metrics(both).collect(), label="increments vehicle")
     assert_same_rows(gold.read_fleet_minutes(spark, lake).collect(),
                      metrics.fleet_minute_metrics(both).collect(), label="increments fleet")
-    full = gold.refresh_gold(spark, lake.silver, lake).collect()
+    full = gold.refresh_gold(spark, gold.read_silver(spark, lake), lake).collect()
     assert_same_rows(full, metrics.vehicle_minute_metrics(both).collect(), label="full refresh after increments")
     assert gold.state_store(spark, lake).root != store.root
 
@@ -128,8 +131,8 @@ def test_increment_reads_state_not_silver(spark):
     lake = new_lake()
     silver, arrivals = tables.silver(spark, d), tables.arrivals(spark, d)
     gold.load_silver(spark, silver, lake, "base")
-    gold.refresh_gold(spark, lake.silver, lake)
-    shutil.rmtree(f"{lake.silver}/batch=base")
+    gold.refresh_gold(spark, gold.read_silver(spark, lake), lake)
+    shutil.rmtree(f"{lake.silver_loads}/batch=base")
     got = gold.refresh_gold_incremental(spark, arrivals, lake, 1).collect()
     assert_same_rows(got, metrics.vehicle_minute_metrics(silver.unionByName(arrivals)).collect(),
                      label="increment without a silver rescan")
@@ -279,7 +282,7 @@ def test_increment_needs_a_full_refresh_first(spark):
         gold.refresh_gold_incremental(spark, tables.arrivals(spark, data_dir("sf0.001")), lake, 1)
     import os
 
-    assert not os.path.exists(lake.silver)  # nothing was appended
+    assert not os.path.exists(lake.silver_loads)  # nothing was appended
 
 
 def test_replacing_a_table_drops_dates_that_are_gone(spark, scratch_dir):
@@ -291,3 +294,17 @@ def test_replacing_a_table_drops_dates_that_are_gone(spark, scratch_dir):
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     assert spark.read.parquet(path).count() == 1
+
+
+def test_streamed_and_loaded_silver_are_read_together(spark, tmp_path):
+    silver, arrivals = (f(spark, data_dir("sf0.001")) for f in (tables.silver, tables.arrivals))
+    lake = new_lake()
+    silver.write.parquet(str(tmp_path / "rows"))
+    stream = spark.readStream.schema(silver.schema).parquet(str(tmp_path / "rows"))
+    stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "log")).trigger(availableNow=True).start(lake.silver).awaitTermination()
+    gold.refresh_gold(spark, gold.read_silver(spark, lake), lake)
+    gold.refresh_gold_incremental(spark, arrivals, lake, 1)
+    both = silver.unionByName(arrivals)
+    assert gold.read_silver(spark, lake).count() == both.count()
+    full = gold.refresh_gold(spark, gold.read_silver(spark, lake), lake).collect()
+    assert_same_rows(full, metrics.vehicle_minute_metrics(both).collect(), label="full refresh over both")
