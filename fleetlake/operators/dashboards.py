@@ -176,6 +176,31 @@ def fleet_daily_summary(vehicle_minute: DataFrame) -> DataFrame:
     return rollup_vehicle_minutes(vehicle_minute, "day")
 
 
+def fleet_grains(vehicle_minute: DataFrame, minutes: Sequence[int] = (5, 15, 30)) -> DataFrame:
+    """The fleet's series at several grains between minute and hour, one row per grain and bucket with readings.
+
+    Minutes are combined per vehicle first, so a vehicle counts once in a bucket without a distinct count.
+    """
+    micros, width = F.unix_micros("minute_ts"), F.col("grain_minutes").cast("long") * MICROS["minute"]
+    rows = vehicle_minute.withColumn("grain_minutes", F.explode(F.array(*map(F.lit, minutes))))
+    rows = rows.withColumn("bucket_ts", F.timestamp_micros(micros - F.pmod(micros, width)))
+    combined = lambda speed: [F.sum("event_count").alias("event_count"), F.min("min_battery_percent").alias("min_battery_percent"),
+                              F.max("max_speed_mph").alias("max_speed_mph"), F.sum(speed).alias("speed_sum")]
+    vehicles = rows.groupBy("grain_minutes", "bucket_ts", "vehicle_id").agg(*combined(F.col("avg_speed_mph") * F.col("event_count")))
+    fleet = vehicles.groupBy("grain_minutes", "bucket_ts").agg(*combined(F.col("speed_sum")), F.count("vehicle_id").alias("total_vehicles"))
+    return fleet.select("grain_minutes", "bucket_ts", "event_count", "min_battery_percent", "max_speed_mph",
+                        (F.col("speed_sum") / F.col("event_count")).alias("avg_speed_mph"), "total_vehicles")
+
+
+def fleet_charts(vehicle_minute: DataFrame, fleet_minute: DataFrame) -> DataFrame:
+    """The dashboard's fleet charts side by side: one row per minute, a null minute included."""
+    charts = vehicle_minute.groupBy("minute_ts").agg(
+        F.min("min_battery_percent").alias("min_battery_percent"), F.sum("event_count").alias("event_count"),
+        F.max("max_speed_mph").alias("max_speed_mph"), F.count("vehicle_id").alias("total_vehicles"))
+    speeds = fleet_minute.select(F.col("minute_ts").alias("at"), "avg_speed_mph_fleet")
+    return charts.join(speeds, F.col("minute_ts").eqNullSafe(F.col("at"))).drop("at")
+
+
 def total_events(fleet_minute: DataFrame) -> DataFrame:
     """One row: all readings; null for empty input."""
     return fleet_minute.agg(F.sum("total_events").alias("total_events"))

@@ -7,6 +7,7 @@ with a single ``from_json`` call per record.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,3 +102,19 @@ def encode_messages(readings: DataFrame) -> DataFrame:
     """
     env = as_envelope(readings)
     return env.select(envelope_json(env).alias("value"))
+
+
+def offset_ranges(records: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Per topic and partition, the offsets (first, stop) from the first record at ``start`` to the first at ``end``.
+
+    ``stop`` is excluded, and null if the partition ends before ``end``; partitions without a record from ``start`` on have no row.
+    """
+    since = lambda t: F.min(F.when(F.col("timestamp") >= F.lit(t), F.col("offset")))
+    return records.groupBy("topic", "partition").agg(since(start).alias("first"), since(end).alias("stop")).filter(F.col("first").isNotNull())
+
+
+def in_offset_ranges(records: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The records within ``ranges`` (topic, partition, first, stop), which holds one row per partition."""
+    r = F.broadcast(ranges.toDF("_topic", "_partition", "_first", "_stop"))
+    inside = (F.col("offset") >= F.col("_first")) & (F.col("_stop").isNull() | (F.col("offset") < F.col("_stop")))
+    return records.join(r, (F.col("topic") == F.col("_topic")) & (F.col("partition") == F.col("_partition")) & inside, "left_semi")

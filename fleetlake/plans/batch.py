@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlake.operators import (
     activity,
     cleaning,
+    corrections,
     dashboards,
+    delays,
+    drain,
     forecast,
     identity,
     messages as wire,
@@ -141,8 +144,14 @@ def undecodable_messages(spark: SparkSession, folder: str) -> DataFrame:
     return wire.undecodable_messages(tables.messages(spark, folder))
 
 
-def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return wire.encode_messages(tables.silver(spark, folder))
+def arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """How late readings arrive from each source."""
+    return delays.arrival_delay(tables.silver(spark, folder))
+
+
+def gold_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The vehicle minutes that the arrivals add to gold or change."""
+    return corrections.gold_corrections(tables.silver(spark, folder), tables.arrivals(spark, folder))
 
 
 # Dashboards -----------------------------------------------------------------
@@ -187,6 +196,11 @@ def avg_battery_over_time(spark: SparkSession, folder: str) -> DataFrame:
     return dashboards.avg_battery_over_time(vehicle_window_metrics(spark, folder))
 
 
+def chart_grains(spark: SparkSession, folder: str) -> DataFrame:
+    """Fleet series at 5, 15 and 30 minutes."""
+    return dashboards.fleet_grains(_vehicle_minutes(spark, folder))
+
+
 def total_events(spark: SparkSession, folder: str) -> DataFrame:
     return dashboards.total_events(_fleet_minutes(spark, folder))
 
@@ -258,3 +272,8 @@ def vehicle_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
 def vehicle_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each vehicle's reporting sessions (no silence over 5 minutes): span, distance, battery."""
     return activity.vehicle_sessions(tables.silver(spark, folder))
+
+
+def battery_drain(spark: SparkSession, folder: str) -> DataFrame:
+    """Battery points each vehicle loses driving and standing, and per 100 miles."""
+    return drain.battery_drain(tables.silver(spark, folder))

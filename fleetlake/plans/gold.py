@@ -22,13 +22,18 @@ makes a retry safe.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from fleetlake.operators.cleaning import refine
+from fleetlake.operators.corrections import missing_readings
+from fleetlake.operators.messages import decode_messages, in_offset_ranges
 from fleetlake.operators.metrics import fleet_minutes_from_state, vehicle_minutes_from_state
 from fleetlake.schemas import FLEET_MINUTE_COLUMNS, SILVER, VEHICLE_MINUTE_COLUMNS
 from fleetlake.sources.jdbc import DEFAULT_CONNECTIONS, ensure_time_index, publish_jdbc, read_jdbc
@@ -37,14 +42,13 @@ from fleetlake.sources.lake import (
     Lake,
     in_partitions,
     overwrite_partitions,
-    partition_values,
     read_layer,
     read_table,
     replace_layer,
     with_event_date,
 )
 from fleetlake.streaming import gold_stream as gs
-from fleetlake.streaming.control import exists, has_entries, list_names, make_dir
+from fleetlake.streaming.control import DEFAULT_EVERY, exists, has_entries, list_names, make_dir, with_trigger
 
 # One day of 10-minute increments per epoch of the state store.
 INCREMENT_EPOCH = 144
@@ -164,6 +168,46 @@ def load_silver(spark: SparkSession, rows: DataFrame, lake: Lake, batch: str) ->
                   partition_by=[DATE_PARTITION], sort_by=["event_ts"])
 
 
+def repair_silver(spark: SparkSession, records: DataFrame, ranges: DataFrame, lake: Lake) -> DataFrame:
+    """Append the readings that the records of some offset ranges hold and silver does not; returns them as stored.
+
+    Each repair is a batch load of its own, so running it again finds nothing missing and adds nothing.
+    """
+    missing = missing_readings(refine(decode_messages(in_offset_ranges(records, ranges))), read_silver(spark, lake))
+    label = f"repair-{uuid.uuid4().hex[:12]}"
+    load_silver(spark, missing, lake, label)
+    return read_layer(spark, f"{lake.silver_loads}/batch={label}", SILVER)
+
+
+def _rebuild(spark: SparkSession, store: gs.PartialStore, lake: Lake, dates: list) -> None:
+    """Write both gold tables anew for some event dates, from their merged state."""
+    if not dates:
+        return
+    rows = gs.read_state(spark, store).filter(in_partitions(dates)).drop(DATE_PARTITION)
+    # Both tables come from the same merged state: keep it for the second write
+    # (spilled to disk as needed; a lost block is recomputed from the files).
+    merged = STATE.merge(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    _write_tables(merged, lake, dates)
+    merged.unpersist()
+
+
+def keep_tables(silver: DataFrame, lake: Lake, every: str = DEFAULT_EVERY, drain: bool = False,
+                epoch_batches: int = gs.DEFAULT_EPOCH_BATCHES) -> StreamingQuery:
+    """Keep both gold tables on disk current with a stream of silver, late readings included.
+
+    Each micro-batch stores its own state under its number, then the dates it touches are rebuilt from
+    merged state. A batch cut short is run again from the checkpoint and replaces what it left.
+    """
+    store = gs.PartialStore(lake.gold("streamed_state"), epoch_batches)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        gs.add_batch(store, STATE, batch, batch_id)
+        _rebuild(batch.sparkSession, store, lake, gs.batch_dates(batch.sparkSession, store, batch_id))
+
+    writer = silver.writeStream.foreachBatch(write_batch).option("checkpointLocation", lake.checkpoint("streamed_gold"))
+    return with_trigger(writer, every, drain).start()
+
+
 def refresh_gold_incremental(spark: SparkSession, arrivals: DataFrame, lake: Lake, increment: int,
                              serving: Serving | None = None) -> DataFrame:
     """Append arrivals to silver and rebuild only the event dates they touch.
@@ -171,8 +215,7 @@ def refresh_gold_incremental(spark: SparkSession, arrivals: DataFrame, lake: Lak
     ``increment`` numbers this load; numbers must grow from one load to the
     next (a schedule's run number will do), and a retry passes the same
     number, which replaces the earlier attempt instead of adding to it.
-    The dates come from the arrivals themselves (their number is bounded by
-    the time span, not the volume); choosing "the last N days" instead would
+    The dates are those of the arrivals' stored state; choosing "the last N days" instead would
     miss late readings. A new number whose epoch is compacted already raises
     before anything is stored. Null event times have a partition of their own. The
     result equals a full refresh over old and new silver together.
@@ -181,13 +224,7 @@ def refresh_gold_incremental(spark: SparkSession, arrivals: DataFrame, lake: Lak
     gs.refuse_late_batch(spark, store, increment)
     load_silver(spark, arrivals, lake, f"increment-{increment}")
     gs.add_batch(store, STATE, arrivals.select(*SILVER.fieldNames()), increment)
-    dates = partition_values(with_event_date(arrivals, "event_ts"))
-    rows = gs.read_state(spark, store).filter(in_partitions(dates)).drop(DATE_PARTITION)
-    # Both tables come from the same merged state: keep it for the second write
-    # (spilled to disk as needed; a lost block is recomputed from the files).
-    merged = STATE.merge(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    _write_tables(merged, lake, dates)
-    merged.unpersist()
+    _rebuild(spark, store, lake, gs.batch_dates(spark, store, increment))
     if serving is not None:
         publish_gold(spark, lake, serving)
     return read_vehicle_minutes(spark, lake)

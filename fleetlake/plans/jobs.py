@@ -1,7 +1,7 @@
 """Jobs over a folder of tables, each in a fresh lake under the shared folder.
 
-Streams read a replay of the retained table (the topic or the layer below)
-and drain it with an ``availableNow`` trigger; the same stream functions run
+Streams follow the files of the stored table (the topic or the layer below)
+and drain them with an ``availableNow`` trigger; the same stream functions run
 continuously with a processing-time trigger in production. Each job returns
 what it wrote, read back.
 """
@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators import cleaning, messages as wire
 from fleetlake.plans import gold, merge, tables
-from fleetlake.plans.views import VEHICLE_DAILY_VIEW, register_gold_views
-from fleetlake.schemas import BRONZE, BRONZE_WITH_RAW, SILVER
+from fleetlake.plans.batch import DAY_END, DAY_START
+from fleetlake.plans.views import VEHICLE_DAILY_VIEW, VEHICLE_VS_FLEET, register_gold_views, save_table
+from fleetlake.schemas import BRONZE, BRONZE_WITH_RAW, MESSAGE, SILVER
 from fleetlake.session import new_run_dir, use_utc
 from fleetlake.sources.jdbc import embedded_database, read_jdbc
-from fleetlake.sources.lake import Lake, read_table, stage_replay
-from fleetlake.sources.topic import replay_records
+from fleetlake.sources.lake import Lake, read_table
+from fleetlake.sources.topic import write_message_files
 from fleetlake.streaming import ingest
 from fleetlake.streaming.control import append_layer, run_to_end
 
@@ -50,7 +51,7 @@ def serving_for(spark: SparkSession, lake: Lake) -> gold.Serving:
 def ingest_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Stream every broker record into bronze; returns the bronze rows."""
     lake = _lake(spark, "ingest_bronze")
-    records = replay_records(spark, tables.messages(spark, folder), lake.staging("records"))
+    records = tables.stream(spark, folder, "telemetry_messages", MESSAGE)
     run_to_end(ingest.ingest_bronze(records, lake, drain=True))
     return read_table(spark, lake.bronze, BRONZE)
 
@@ -58,36 +59,32 @@ def ingest_bronze(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_with_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze ingest that keeps the body text and the record coordinates."""
     lake = _lake(spark, "bronze_with_raw")
-    records = replay_records(spark, tables.messages(spark, folder), lake.staging("records"))
+    records = tables.stream(spark, folder, "telemetry_messages", MESSAGE)
     run_to_end(ingest.ingest_bronze(records, lake, keep_raw=True, drain=True))
     return read_table(spark, lake.bronze, BRONZE_WITH_RAW)
 
 
-def _staged_bronze(spark: SparkSession, folder: str, name: str) -> Lake:
-    lake = _lake(spark, name)
-    stage_replay(tables.bronze(spark, folder), lake.bronze)
-    return lake
-
-
 def refine_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Stream bronze (nested folders) into default silver; returns the silver rows."""
-    lake = _staged_bronze(spark, folder, "refine_silver")
-    run_to_end(ingest.refine_silver(spark, lake, drain=True))
+    lake = _lake(spark, "refine_silver")
+    run_to_end(ingest.refine_silver(spark, lake, source=tables.stream_path(folder, "telemetry_bronze"), drain=True))
     return read_table(spark, lake.silver, SILVER)
 
 
 def refine_silver_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Stream bronze into silver with required fields and watermarked deduplication."""
-    lake = _staged_bronze(spark, folder, "refine_silver_strict")
-    run_to_end(ingest.refine_silver(spark, lake, strict=True, drain=True))
+    lake = _lake(spark, "refine_silver_strict")
+    run_to_end(ingest.refine_silver(spark, lake, source=tables.stream_path(folder, "telemetry_bronze"), strict=True, drain=True))
     return read_table(spark, lake.silver, SILVER)
 
 
 def dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Deduplicate the silver stream in ingest order with a 10-minute watermark."""
+    """Deduplicate the silver stream with a 10-minute watermark.
+
+    Everything stored is one micro-batch, so how the table is cut into files changes nothing.
+    """
     lake = _lake(spark, "dedup_stream")
-    stage_replay(tables.silver(spark, folder), lake.silver)
-    stream = ingest.read_layer_stream(spark, lake.silver, SILVER, max_files=1)
+    stream = tables.stream(spark, folder, "telemetry_silver", SILVER)
     q = append_layer(cleaning.dedup_stream(stream), lake.silver_dedup, lake.checkpoint("dedup"), drain=True)
     run_to_end(q)
     return read_table(spark, lake.silver_dedup, SILVER)
@@ -101,6 +98,21 @@ def backfill_silver_from_messages(spark: SparkSession, folder: str) -> DataFrame
     return gold.read_silver(spark, lake)
 
 
+def repair_silver_from_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the readings of one day's records that silver lost; returns the appended rows."""
+    lake = _lake(spark, "repair_silver")
+    gold.load_silver(spark, tables.silver(spark, folder), lake, "base")
+    records = tables.messages(spark, folder)
+    return gold.repair_silver(spark, records, wire.offset_ranges(records, DAY_START, DAY_END), lake)
+
+
+def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write silver as JSON-lines message files, for replay; returns the bodies as read back."""
+    path = _lake(spark, "encode_messages").staging("bodies")
+    write_message_files(wire.encode_messages(tables.silver(spark, folder)), path)
+    return spark.read.text(path)
+
+
 # Gold and serving -----------------------------------------------------------
 
 def refresh_gold(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,6 +156,14 @@ def gold_sql(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql("SELECT * FROM gold_vehicle_daily")
 
 
+def vehicle_vs_fleet_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vehicle against the fleet, derived from gold in SQL and saved as a table."""
+    lake = _lake(spark, "vehicle_vs_fleet")
+    gold.refresh_gold(spark, tables.silver(spark, folder), lake)
+    register_gold_views(spark, lake)
+    return save_table(spark, VEHICLE_VS_FLEET, "vehicle_vs_fleet")
+
+
 def merge_arrivals_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated silver stored, then the arrivals merged into it."""
     lake = _lake(spark, "merge_arrivals_dedup")

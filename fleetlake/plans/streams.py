@@ -1,51 +1,58 @@
-"""Gold maintained on a stream, run over a replay of the retained tables.
+"""Gold maintained on a stream of the stored tables.
 
-Silver is replayed in ingest order, one file per micro-batch, so the gold
-partials really are built batch by batch, and epochs of four batches are
-compacted as the stream runs; the merged view at the end (compacted state
-plus the open epoch) equals the batch aggregate over every row.
+Streams follow the tables' own files, oldest first. Vehicle- and fleet-minute
+gold are tables on disk, current after each micro-batch; window gold is merged
+from partial aggregates when it is read. Both equal the batch aggregate over
+every row read so far.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.operators import cleaning, messages as wire
-from fleetlake.plans import tables
+from fleetlake.operators import cleaning, dashboards, messages as wire
+from fleetlake.plans import gold, tables
 from fleetlake.plans.jobs import _lake
-from fleetlake.schemas import SILVER
-from fleetlake.sources.lake import Lake, stage_replay
-from fleetlake.sources.topic import replay_records
+from fleetlake.schemas import MESSAGE, SILVER
+from fleetlake.sources.lake import Lake
 from fleetlake.streaming import gold_stream as gs
 from fleetlake.streaming.control import run_to_end
-from fleetlake.streaming.ingest import read_layer_stream
 
-REPLAY_FILES = 8
-REPLAY_EPOCH_BATCHES = 4
+#: Files of a micro-batch.
+MAX_FILES = 1000
 
 
-def _silver_stream(spark: SparkSession, folder: str, lake: Lake) -> DataFrame:
-    stage_replay(tables.silver(spark, folder), lake.silver, REPLAY_FILES)
-    return read_layer_stream(spark, lake.silver, SILVER, max_files=1)
-
-
-def _store(lake: Lake, name: str) -> gs.PartialStore:
-    return gs.PartialStore(lake.gold(f"{name}_partials"), REPLAY_EPOCH_BATCHES)
+def _silver_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.stream(spark, folder, "telemetry_silver", SILVER, MAX_FILES)
 
 
 def _run(spark: SparkSession, folder: str, name: str, kind: gs.GoldKind) -> DataFrame:
     lake = _lake(spark, name)
-    store = _store(lake, name)
-    run_to_end(gs.keep_gold(_silver_stream(spark, folder, lake), store, kind, lake.checkpoint(name), drain=True))
+    store = gs.PartialStore(lake.gold(f"{name}_partials"))
+    run_to_end(gs.keep_gold(_silver_stream(spark, folder), store, kind, lake.checkpoint(name), drain=True))
     return gs.read_gold(spark, store, kind)
 
 
+def _with_tables(spark: SparkSession, silver: DataFrame, name: str) -> Lake:
+    """A lake whose gold tables followed the stream to its end."""
+    lake = _lake(spark, name)
+    run_to_end(gold.keep_tables(silver, lake, drain=True))
+    return lake
+
+
 def stream_vehicle_minutes(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, "stream_vehicle_minutes", gs.VEHICLE_MINUTES)
+    return gold.read_vehicle_minutes(spark, _with_tables(spark, _silver_stream(spark, folder), "stream_vehicle_minutes"))
 
 
 def stream_fleet_minutes(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, "stream_fleet_minutes", gs.FLEET_MINUTES)
+    return gold.read_fleet_minutes(spark, _with_tables(spark, _silver_stream(spark, folder), "stream_fleet_minutes"))
+
+
+def live_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """The fleet's charts per minute, read from gold that follows silver and its arrivals."""
+    arrivals = tables.stream(spark, folder, "silver_arrivals", SILVER, MAX_FILES)
+    lake = _with_tables(spark, _silver_stream(spark, folder).union(arrivals), "live_dashboard")
+    return dashboards.fleet_charts(gold.read_vehicle_minutes(spark, lake), gold.read_fleet_minutes(spark, lake))
 
 
 def stream_vehicle_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,11 +69,7 @@ def stream_approx_fleet_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_messages_to_vehicle_minutes(spark: SparkSession, folder: str) -> DataFrame:
-    """Broker records in offset order, decoded and refined on the stream, then aggregated."""
-    lake = _lake(spark, "stream_messages")
-    retained = tables.messages(spark, folder)
-    records = replay_records(spark, retained, lake.staging("records"), REPLAY_FILES, max_files=1)
+    """Broker records decoded and refined on the stream, then aggregated."""
+    records = tables.stream(spark, folder, "telemetry_messages", MESSAGE, MAX_FILES)
     silver = cleaning.refine(wire.decode_messages(records))
-    store = _store(lake, "vehicle_minute")
-    run_to_end(gs.keep_gold(silver, store, gs.VEHICLE_MINUTES, lake.checkpoint("messages_to_minutes"), drain=True))
-    return gs.read_gold(spark, store, gs.VEHICLE_MINUTES)
+    return gold.read_vehicle_minutes(spark, _with_tables(spark, silver, "stream_messages"))

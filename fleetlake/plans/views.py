@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.plans.gold import FLEET_TABLE, VEHICLE_TABLE, read_fleet_minutes, read_vehicle_minutes
+from fleetlake.session import new_run_dir
 from fleetlake.sources.lake import Lake
 
 # An example derived view: readings and lowest battery per vehicle and UTC day.
@@ -19,6 +20,33 @@ FROM {VEHICLE_TABLE}
 GROUP BY vehicle_id, CAST(date_trunc('DAY', minute_ts) AS DATE)
 """
 
+# Each vehicle against the fleet, over the minutes in which it reported.
+VEHICLE_VS_FLEET = f"""
+SELECT vehicle_id,
+       COUNT(*) AS minutes,
+       SUM(event_count) AS event_count,
+       SUM(event_count) / SUM(total_events) AS event_share,
+       COUNT_IF(min_battery_percent = min_battery_percent_fleet) AS lowest_battery_minutes,
+       SUM(avg_speed_mph * speed_count) / SUM(speed_count) AS avg_speed_mph,
+       SUM(IF(speed_count > 0, avg_speed_mph_fleet * speed_count, NULL)) / SUM(speed_count) AS fleet_speed_mph
+FROM (
+    SELECT vehicle_id, event_count, total_events, min_battery_percent, min_battery_percent_fleet, avg_speed_mph_fleet,
+           IF(isnan(avg_speed_mph) OR isnan(avg_speed_mph_fleet), NULL, avg_speed_mph) AS avg_speed_mph,
+           IF(isnan(avg_speed_mph) OR isnan(avg_speed_mph_fleet), NULL, event_count) AS speed_count
+    FROM {VEHICLE_TABLE} JOIN {FLEET_TABLE} USING (minute_ts)
+)
+GROUP BY vehicle_id
+"""
+
+
+def save_table(spark: SparkSession, sql: str, name: str) -> DataFrame:
+    """Save a query's result as table ``name``, in place of an earlier one, for later SQL.
+
+    Each run writes to a new shared folder, so a query still reading the earlier table is not disturbed.
+    """
+    spark.sql(sql).write.mode("overwrite").option("path", new_run_dir(spark, name)).saveAsTable(name)
+    return spark.table(name)
+
 
 def register_gold_views(spark: SparkSession, lake: Lake) -> list[str]:
     """Register both gold tables as temporary views; returns their names.

@@ -158,19 +158,3 @@ def in_partitions(values: list, col: str = DATE_PARTITION):
     if any(v is None for v in values):
         cond = cond | F.col(col).isNull()
     return cond
-
-
-def stage_replay(df: DataFrame, folder: str, files: int = 8, order_cols: Sequence[str] = ()) -> str:
-    """Lay a retained table out as ``files`` Parquet subfolders of a new folder, to replay it as a stream.
-
-    Rows keep their order: subfolder ``_chunk=i`` holds the i-th range of
-    ``order_cols`` (or of the scan position), so a stream that reads the
-    chunks in turn meets the rows in that order. Returns the folder.
-    """
-    keys = [F.col(c) for c in order_cols] or [F.monotonically_increasing_id().alias("_pos")]
-    staged = df.select("*", *[k.alias(f"_k{i}") for i, k in enumerate(keys)])
-    sort_cols = [f"_k{i}" for i in range(len(keys))]
-    staged = staged.repartitionByRange(files, *sort_cols).sortWithinPartitions(*sort_cols)
-    staged = staged.withColumn("_chunk", F.spark_partition_id()).drop(*sort_cols)
-    staged.write.mode("errorifexists").partitionBy("_chunk").parquet(folder)
-    return folder

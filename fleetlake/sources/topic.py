@@ -1,20 +1,15 @@
 """The telemetry topic: subscribe to it, read a retained range, publish to it.
 
 The broker connector is not part of this library: these functions need the
-Spark Kafka connector on the classpath. A replayed table of records with the
+Spark Kafka connector on the classpath. A stored table of records with the
 same columns (``key``, ``value``, ``topic``, ``partition``, ``offset``,
-``timestamp``, ``timestampType``) serves as a stand-in: ``replay_records``
-offers it as a file stream in offset order.
+``timestamp``, ``timestampType``), read as a file stream, serves as a stand-in.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.schemas import MESSAGE
-from fleetlake.sources.lake import stage_replay
-from fleetlake.streaming.control import paced_files
-
 
 def topic_options(servers: str, topic: str, starting: str = "earliest",
                   fail_on_data_loss: bool = True, max_offsets: int | None = None) -> dict[str, str]:
@@ -62,11 +57,3 @@ def write_message_files(bodies: DataFrame, path: str) -> None:
     An existing folder is refused rather than replaced.
     """
     bodies.select("value").write.mode("errorifexists").text(path)
-
-
-def replay_records(spark: SparkSession, records: DataFrame, folder: str, files: int = 8,
-                   max_files: int | None = None) -> DataFrame:
-    """Offer retained broker records as a stream in (partition, offset) order."""
-    stage_replay(records, folder, files, order_cols=["partition", "offset"])
-    reader = paced_files(spark.readStream.schema(MESSAGE).option("recursiveFileLookup", "true"), max_files)
-    return reader.parquet(folder)

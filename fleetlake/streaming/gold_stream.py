@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -218,6 +219,12 @@ class PartialStore:
         return self._p("_compacted_through")
 
 
+def batch_dates(spark: SparkSession, store: PartialStore, batch_id: int) -> list[date | None]:
+    """The event dates that a stored batch holds, from the names of its folders."""
+    values = [n.partition("=")[2] for n in list_names(spark, store.batch_path(batch_id)) if n.startswith(f"{DATE_PARTITION}=")]
+    return [None if v == "__HIVE_DEFAULT_PARTITION__" else date.fromisoformat(v) for v in values]
+
+
 def _numbered(names: list[str], prefix: str) -> list[int]:
     return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit())
 
@@ -356,8 +363,8 @@ def read_state(spark: SparkSession, store: PartialStore) -> DataFrame:
     open_epochs = [e for e in stored_epochs(spark, store) if e > last]
     if open_epochs:
         part = _read_epochs(spark, store, open_epochs)
-        for date, through in ahead:
-            part = part.filter(~(_date_is(date) & (F.col("epoch") <= through)))
+        for day, through in ahead:
+            part = part.filter(~(_date_is(day) & (F.col("epoch") <= through)))
         frames.append(part.drop("epoch", "batch_id"))
     if not frames:
         raise FileNotFoundError(f"no streamed gold under {store.root}")

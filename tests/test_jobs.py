@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlake.operators import cleaning, dashboards, forecast, metrics, outages
+from fleetlake.operators import cleaning, dashboards, forecast, messages, metrics, outages
 from fleetlake.plans import batch, gold, jobs, merge, tables
 from fleetlake.sources.jdbc import embedded_database, publish_jdbc, read_jdbc, range_predicates
 from fleetlake.sources.lake import Lake, read_table, replace_layer
@@ -64,9 +64,9 @@ def test_jdbc_keeps_nan_nulls_long_ids_and_utc_wall_time(spark):
 
 
 def test_range_predicates_cover_every_value_once():
-    preds = range_predicates("t", 0, 100, 4)
-    assert len(preds) == 4 and "IS NULL" in preds[0] and preds[-1] == "t >= 75.0"
-    assert range_predicates("t", None, None, 4) == ["1 = 1"]
+    preds = range_predicates("t", [25, 50, 50, 75])
+    assert len(preds) == 4 and "IS NULL" in preds[0] and preds[-1] == "t >= 75"
+    assert range_predicates("t", []) == ["1 = 1"]
 
 
 def test_incremental_equals_full_and_leaves_other_dates(spark):
@@ -308,3 +308,46 @@ def test_streamed_and_loaded_silver_are_read_together(spark, tmp_path):
     assert gold.read_silver(spark, lake).count() == both.count()
     full = gold.refresh_gold(spark, gold.read_silver(spark, lake), lake).collect()
     assert_same_rows(full, metrics.vehicle_minute_metrics(both).collect(), label="full refresh over both")
+
+
+def test_served_ranges_hold_about_equally_many_rows(spark):
+    d = data_dir("sf0.01")
+    lake = new_lake()
+    url, props = embedded_database(spark, "b" + uuid.uuid4().hex[:8], lake.root)
+    publish_jdbc(batch.vehicle_minute_metrics(spark, d), url, "gold", props, doubles_as_text=True)
+    served = read_jdbc(spark, url, "gold", props, partition_column='"minute_ts"', num_partitions=8)
+    sizes = [r["count"] for r in served.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) <= 2 * sum(sizes) / 8
+
+
+def test_repair_appends_lost_readings_once(spark):
+    d = data_dir("sf0.001")
+    lake = new_lake()
+    gold.load_silver(spark, tables.silver(spark, d), lake, "base")
+    held = gold.read_silver(spark, lake).count()
+    records = tables.messages(spark, d)
+    ranges = messages.offset_ranges(records, batch.DAY_START, batch.DAY_END)
+    day = records.filter((F.col("timestamp") >= F.lit(batch.DAY_START)) & (F.col("timestamp") < F.lit(batch.DAY_END)))
+    found = gold.repair_silver(spark, records, ranges, lake)
+    keys = {(r.event_id, r.event_ts) for r in cleaning.refine(messages.decode_messages(day)).collect()}
+    stored = {(r.event_id, r.event_ts) for r in tables.silver(spark, d).collect()}
+    rows = found.collect()
+    assert len(rows) == len({(r.event_id, r.event_ts) for r in rows}) > 0
+    assert keys - stored <= {(r.event_id, r.event_ts) for r in rows}
+    assert gold.repair_silver(spark, records, ranges, lake).count() == 0
+    assert gold.read_silver(spark, lake).count() == held + len(rows)
+
+
+def test_encoded_messages_are_files_that_decode_to_silver(spark):
+    d = data_dir("odd")
+    bodies = jobs.encode_messages(spark, d)
+    assert bodies.inputFiles()
+    back = cleaning.refine(messages.decode_messages(bodies.select(F.col("value").cast("binary").alias("value"))))
+    assert_same_rows(back.collect(), tables.silver(spark, d).collect(), label="encoded")
+
+
+def test_saved_table_is_replaced_and_open_to_sql(spark):
+    d = data_dir("sf0.001")
+    first = jobs.vehicle_vs_fleet_table(spark, d).collect()
+    jobs.vehicle_vs_fleet_table(spark, d)
+    assert_same_rows(spark.sql("SELECT * FROM vehicle_vs_fleet").collect(), first, label="table")

@@ -17,6 +17,7 @@ import pytest
 
 from fleetlake.operators import cleaning, metrics
 from fleetlake.operators.messages import decode_messages
+from fleetlake.plans import gold
 from fleetlake.schemas import BRONZE, MESSAGE, SILVER
 from fleetlake.sources.lake import Lake, read_table
 from fleetlake.streaming import gold_stream as gs
@@ -153,6 +154,22 @@ def test_streamed_gold_survives_restart_and_counts_once(spark, lake):
                      metrics.vehicle_minute_metrics(silver).collect(), label="streamed gold")
 
 
+def test_gold_tables_are_current_after_every_batch(spark, lake):
+    """Both tables equal the batch aggregate over all rows so far, an old minute's late reading included."""
+    src = lake.staging("silver_src")
+    first = [body(f"e{i}", i % 3, i, vehicle=f"v{i % 2}", battery=i, speed=float(i)) for i in range(6)]
+    add_file(src, first)
+    for more in ([body("late", 0, 59, battery=1), body("next", 9)], []):
+        drain_bronze(spark, lake, src)
+        run_to_end(refine_silver(spark, lake, drain=True))
+        run_to_end(gold.keep_tables(read_layer_stream(spark, lake.silver, SILVER, max_files=1), lake, drain=True, epoch_batches=1))
+        silver = read_table(spark, lake.silver, SILVER)
+        assert_same_rows(gold.read_vehicle_minutes(spark, lake).collect(), metrics.vehicle_minute_metrics(silver).collect(), label="vehicles")
+        assert_same_rows(gold.read_fleet_minutes(spark, lake).collect(), metrics.fleet_minute_metrics(silver).collect(), label="fleet")
+        if more:
+            add_file(src, more)
+
+
 @pytest.mark.parametrize("kind_name", ["VEHICLE_MINUTES", "FLEET_MINUTES", "VEHICLE_WINDOWS", "FLEET_WINDOWS"])
 def test_compaction_is_exact_and_safe_to_repeat(spark, lake, kind_name):
     """Partials written batch by batch, compacted, cut short and compacted again.
@@ -224,14 +241,14 @@ def test_streamed_sketch_windows_match_exact_counts(spark):
 
 
 def test_single_parked_car_feed(spark, lake):
-    """One parked car reporting every 10 s, as the original test feed sends it (made up here).
+    """One parked car reporting every 10 s (readings made up for the test).
 
     Speed is a JSON integer 0, times carry +00:00 and no fraction.
     """
     bodies = [
-        '{"event_id": "test-%d", "vehicle_id": "sim-vehicle", "event_time": "2026-01-01T00:0%d:%02d+00:00", '
-        '"ingest_time": "2026-01-01T00:0%d:%02d+00:00", "source": "bootstrap_test", '
-        '"payload": {"battery_percent": 80, "speed_mph": 0, "odometer_miles": 1234.5}}' % (i, i // 6, (i % 6) * 10,
+        '{"event_id": "parked-%d", "vehicle_id": "garage-7", "event_time": "2026-01-01T00:0%d:%02d+00:00", '
+        '"ingest_time": "2026-01-01T00:0%d:%02d+00:00", "source": "edge_gateway", '
+        '"payload": {"battery_percent": 63, "speed_mph": 0, "odometer_miles": 20871.25}}' % (i, i // 6, (i % 6) * 10,
                                                                                              i // 6, (i % 6) * 10)
         for i in range(12)
     ]
@@ -242,7 +259,7 @@ def test_single_parked_car_feed(spark, lake):
     gold = metrics.vehicle_minute_metrics(read_table(spark, lake.silver, SILVER)).collect()
     import datetime as dt
 
-    expected = [("sim-vehicle", dt.datetime(2026, 1, 1, 0, m), 0.0, 0.0, 80, 6) for m in (0, 1)]
+    expected = [("garage-7", dt.datetime(2026, 1, 1, 0, m), 0.0, 0.0, 63, 6) for m in (0, 1)]
     assert_same_rows(gold, expected, label="parked car")
 
 
