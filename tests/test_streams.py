@@ -286,3 +286,18 @@ def test_bronze_in_nested_folders_is_read_whole(spark, lake):
                      cleaning.refine(read_table(spark, f"{lake.bronze}/2026/01", BRONZE).unionByName(
                          read_table(spark, f"{lake.bronze}/2026/02/late", BRONZE))).collect(),
                      label="nested bronze")
+
+
+def test_dedup_and_strict_silver_do_not_depend_on_files(spark, tmp_path):
+    """A table of one file and the same table in many files keep the same keys."""
+    from fleetlake.plans import jobs, tables
+    from tests.conftest import data_dir
+
+    whole, many = data_dir("sf0.001"), str(tmp_path)
+    tables.silver(spark, whole).repartition(5).write.parquet(f"{many}/telemetry_silver.parquet")
+    tables.bronze(spark, whole).repartition(5).write.parquet(f"{many}/telemetry_bronze.parquet")
+    keys = lambda df: sorted((r.event_id or "", str(r.event_ts)) for r in df.collect())
+    kept = keys(jobs.dedup_stream(spark, whole))
+    assert kept and kept == keys(jobs.dedup_stream(spark, many))
+    assert len(kept) == len(set(kept))
+    assert keys(jobs.refine_silver_strict(spark, whole)) == keys(jobs.refine_silver_strict(spark, many))
