@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import jaccard, language, licenses, mixing, packing, personal_data, quality, repeats, topk, warc
+from fleetlake.llm import alignment, jaccard, language, licenses, mixing, packing, personal_data, quality, repeats, sharding, topk, warc
 from fleetlake.session import new_run_dir
 
 
@@ -94,3 +94,21 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", n.alias("n_words"), m["word_chars"].alias("word_chars"), m["n_symbols"].alias("n_symbols"),
                          m["n_dup_lines"].alias("n_dup_lines"), repeated.alias("n_repeat_words"),
                          ((n < 50) | (100 * repeated > 50 * n)).alias("base_failed"), F.col("failed_rule").isNull().alias("kept"), "failed_rule")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents dealt to 8 shards of equal row counts and the same mixture of sources."""
+    text = F.coalesce("text", F.lit(""))
+    slim = table(spark, folder, "documents").select("doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"),
+                                                    F.crc32(text.cast("binary")).alias("text_crc32"))
+    dealt = sharding.interleaved(slim, shards=8)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies match in each document, and how usual its matches are in the corpus."""
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    found = alignment.align_documents(table(spark, folder, "documents"), *paths)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    weighed = alignment.weigh_links(found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs", "times"))
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
