@@ -30,12 +30,16 @@ def _only_object(text: Column, schema: str) -> Column:
     """The text's JSON object, or null if it holds anything besides one object.
 
     A decoder stops after the first value it finds, so the text is read as the
-    inside of an array, where a second value or other text can't be overlooked.
+    first of two elements of an array. The second holds a hash of the text: if
+    it isn't found in its place, the text closed the array or added elements.
     """
-    one = F.when(text.rlike(r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*\z"), F.concat(F.lit("["), text, F.lit("]")))
-    values = F.from_json(one, f"ARRAY<{schema}>", JSON_OPTIONS)
+    mark = F.xxhash64(text).cast("string")
+    bare = F.btrim(text, F.lit(" \t\r\n"))
+    two = F.when(bare.startswith("{") & bare.endswith("}"), F.concat(F.lit("["), text, F.lit(',{"event_id":"'), mark, F.lit('"}]')))
+    values = F.from_json(two, f"ARRAY<{schema}>", JSON_OPTIONS)
     # bound to a name, so that the text is decoded once
-    return F.get(F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, F.get(v, F.lit(0)))), F.lit(0))
+    whole = F.transform(F.array(values), lambda v: F.when((F.size(v) == 2) & (F.get(v, F.lit(1))["event_id"] == mark), F.get(v, F.lit(0))))
+    return F.get(whole, F.lit(0))
 
 
 def decode_envelope(text: Column | str) -> Column:

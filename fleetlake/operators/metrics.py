@@ -136,14 +136,10 @@ def approx_active_vehicles_per_day(silver: DataFrame) -> DataFrame:
     )
 
 
-# Mergeable vehicle-minute state ---------------------------------------------
+# Vehicle minutes as stored ---------------------------------------------------
 #
-# Gold jobs keep per (vehicle, minute) the speed sum and count instead of the
-# mean, so minutes can be merged across batches and rolled up to the fleet
-# exactly as Spark's own average would combine partial sums.
-
-STATE_COLUMNS = ["vehicle_id", "minute_ts", "speed_sum", "speed_n", "max_speed_mph",
-                 "min_battery_percent", "event_count"]
+# Gold keeps per (vehicle, minute) the speed sum and count instead of the mean,
+# so minutes can be rolled up to the fleet without reading silver again.
 
 
 def vehicle_minute_state(silver: DataFrame) -> DataFrame:
@@ -161,17 +157,6 @@ def vehicle_minute_state(silver: DataFrame) -> DataFrame:
     )
 
 
-def merge_vehicle_minute_state(state: DataFrame) -> DataFrame:
-    """Combine state rows of the same vehicle and minute (from several batches)."""
-    return state.groupBy("vehicle_id", "minute_ts").agg(
-        F.sum("speed_sum").alias("speed_sum"),
-        F.sum("speed_n").alias("speed_n"),
-        F.max("max_speed_mph").alias("max_speed_mph"),
-        F.min("min_battery_percent").alias("min_battery_percent"),
-        F.sum("event_count").alias("event_count"),
-    )
-
-
 def _mean(total: str, n: str):
     return F.when(F.col(n) > 0, F.col(total) / F.col(n))
 

@@ -17,7 +17,7 @@ from fleetlake.plans.views import VEHICLE_DAILY_VIEW, VEHICLE_VS_FLEET, register
 from fleetlake.schemas import BRONZE, BRONZE_WITH_RAW, MESSAGE, SILVER
 from fleetlake.session import new_run_dir, use_utc
 from fleetlake.sources.jdbc import embedded_database, read_jdbc
-from fleetlake.sources.lake import Lake, read_table
+from fleetlake.sources.lake import Lake, read_layer, read_table
 from fleetlake.sources.topic import write_message_files
 from fleetlake.streaming import ingest
 from fleetlake.streaming.control import append_layer, run_to_end
@@ -68,14 +68,14 @@ def refine_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Stream bronze (nested folders) into default silver; returns the silver rows."""
     lake = _lake(spark, "refine_silver")
     run_to_end(ingest.refine_silver(spark, lake, source=tables.stream_path(folder, "telemetry_bronze"), drain=True))
-    return read_table(spark, lake.silver, SILVER)
+    return read_layer(spark, lake.silver, SILVER)
 
 
 def refine_silver_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Stream bronze into silver with required fields and watermarked deduplication."""
     lake = _lake(spark, "refine_silver_strict")
     run_to_end(ingest.refine_silver(spark, lake, source=tables.stream_path(folder, "telemetry_bronze"), strict=True, drain=True))
-    return read_table(spark, lake.silver, SILVER)
+    return read_layer(spark, lake.silver, SILVER)
 
 
 def dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,11 +124,20 @@ def refresh_gold(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_gold_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Gold after a full refresh of silver and an incremental one of the arrivals."""
     lake = _lake(spark, "refresh_gold_incremental")
-    gold.load_silver(spark, tables.silver(spark, folder), lake, "base")
-    gold.refresh_gold(spark, gold.read_silver(spark, lake), lake)
+    gold.load_silver(spark, tables.silver(spark, folder), lake, "base", gold.MINUTES)
     return gold.refresh_gold_incremental(spark, tables.arrivals(spark, folder), lake, increment=1)
 
 
+def publish_gold_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Served gold after arrivals replaced only the dates they touch; returns the served vehicle table."""
+    lake = _lake(spark, "publish_gold_changes")
+    serving = serving_for(spark, lake)
+    gold.load_silver(spark, tables.silver(spark, folder), lake, "base", gold.MINUTES)
+    gold.publish_gold(spark, lake, serving)
+    gold.refresh_gold_incremental(spark, tables.arrivals(spark, folder), lake, increment=1, serving=serving)
+    return gold.read_served_vehicle_minutes(spark, serving)
+
+
 def publish_gold_serving(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh and publish gold, then read the served vehicle table back."""
     lake = _lake(spark, "publish_gold")
@@ -167,6 +176,6 @@ def vehicle_vs_fleet_table(spark: SparkSession, folder: str) -> DataFrame:
 def merge_arrivals_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated silver stored, then the arrivals merged into it."""
     lake = _lake(spark, "merge_arrivals_dedup")
-    merge.store_dedup(tables.silver(spark, folder), lake.silver_dedup)
-    merge.merge_arrivals(spark, tables.arrivals(spark, folder), lake.silver_dedup)
-    return merge.read_dedup(spark, lake.silver_dedup)
+    merge.store_dedup(spark, tables.silver(spark, folder), lake)
+    merge.merge_arrivals(spark, tables.arrivals(spark, folder), lake)
+    return merge.read_dedup(spark, lake)

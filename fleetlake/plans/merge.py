@@ -4,15 +4,15 @@ The table is stored by UTC event date; its key (event id, event time) never
 spans two dates. A merge deduplicates the arrivals among themselves and
 looks each one up among the stored rows of the dates they touch:
 
-- a key the table does not hold yet is appended, as new files in its date;
+- a key the table does not hold yet is appended, as new files of its date;
 - a key whose stored row ranks first (an earlier or equal receipt) is left
   alone, so a redelivery never replaces the first-received copy;
 - a key whose arrival ranks ahead of the stored row replaces it. Only the
   dates holding such keys are rewritten, and those are rare.
 
-So a merge writes about as much as it receives, not the dates it touches.
-Rerunning it with the same arrivals finds every key already settled and
-changes nothing, which also makes a retry after a failure safe.
+So a merge writes about as much as it receives, not the dates it touches. All
+changes take effect together once they are written (see ``sources.parts``), and
+rerunning a merge finds every key settled and changes nothing.
 """
 
 from __future__ import annotations
@@ -20,20 +20,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.functions.times import utc_date
 from fleetlake.operators.cleaning import DEDUP_KEYS, dedup_events
-from fleetlake.schemas import SILVER_COLUMNS
+from fleetlake.schemas import SILVER, SILVER_COLUMNS
 from fleetlake.session import ensure_lineage_dir
-from fleetlake.sources.lake import (
-    DATE_PARTITION,
-    append_table,
-    overwrite_partitions,
-    partition_values,
-    read_partitions,
-    read_table,
-    replace_layer,
-    with_event_date,
-)
-from fleetlake.streaming.control import has_entries
+from fleetlake.sources.lake import Lake
+from fleetlake.sources.parts import PART, Part, listed, new_run, read_parts, switch, write_parts
+
+DEDUP = "silver/telemetry_dedup"
+NO_DATE = "none"
 
 # The first-received order of cleaning.first_received_order, column by column.
 RANK_COLUMNS = ("ingest_ts", "vehicle_id", "source", "battery_percent", "speed_mph", "odometer_miles")
@@ -52,51 +47,54 @@ def _rank_key(prefix: str) -> Column:
     return F.struct(*fields)
 
 
-def store_dedup(silver: DataFrame, path: str) -> None:
-    """Write the deduplicated silver table, by event date."""
-    replace_layer(with_event_date(dedup_events(silver), "event_ts"), path,
-                  partition_by=[DATE_PARTITION], sort_by=["event_ts"])
+def _dated(rows: DataFrame) -> DataFrame:
+    """The rows with the part they are stored in: their UTC event date."""
+    return rows.withColumn(PART, F.coalesce(utc_date("event_ts").cast("string"), F.lit(NO_DATE)))
+
+
+def _write(rows: DataFrame, lake: Lake) -> list[Part]:
+    return write_parts(_dated(rows), lake, DEDUP, new_run(), sort_by=["event_ts"])
+
+
+def store_dedup(spark: SparkSession, silver: DataFrame, lake: Lake) -> None:
+    """Replace the deduplicated silver table by that of ``silver``."""
+    others = [p for p in listed(spark, lake) if p.table != DEDUP]
+    switch(spark, lake, others + _write(dedup_events(silver), lake))
 
 
-def settle_arrivals(spark: SparkSession, arrivals: DataFrame, path: str) -> DataFrame:
-    """The deduplicated arrivals that change the table, with a ``replaces`` flag.
+def settle_arrivals(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    """The deduplicated arrivals that change the ``stored`` table, with a ``replaces`` flag.
 
     ``replaces`` is false for a new key and true for an arrival that ranks
     ahead of the stored row of its key. Arrivals the table already settles
     are dropped.
     """
-    arr = with_event_date(dedup_events(arrivals.select(*SILVER_COLUMNS)), "event_ts")
-    # Deduplication keeps every event time, so the raw arrivals name the same dates.
-    dates = partition_values(with_event_date(arrivals, "event_ts"))
-    stored = read_partitions(spark, path, dates).select(
-        *[F.col(c).alias(f"s_{c}") for c in SILVER_COLUMNS], F.lit(True).alias("_stored")
-    )
+    held = stored.select(*[F.col(c).alias(f"s_{c}") for c in SILVER_COLUMNS], F.lit(True).alias("_stored"))
     on = [F.col(k).eqNullSafe(F.col(f"s_{k}")) for k in DEDUP_KEYS]
-    joined = arr.join(stored, on[0] & on[1], "left")
+    joined = dedup_events(arrivals.select(*SILVER_COLUMNS)).join(held, on[0] & on[1], "left")
     new_key = F.col("_stored").isNull()
     ahead = _rank_key("") < _rank_key("s_")
-    return joined.filter(new_key | ahead).select(*SILVER_COLUMNS, DATE_PARTITION, (~new_key).alias("replaces"))
+    return joined.filter(new_key | ahead).select(*SILVER_COLUMNS, (~new_key).alias("replaces"))
 
 
-def merge_arrivals(spark: SparkSession, arrivals: DataFrame, path: str) -> None:
-    """Fold ``arrivals`` into the stored deduplicated table at ``path``."""
-    if not has_entries(spark, path):
-        store_dedup(arrivals, path)
-        return
+def merge_arrivals(spark: SparkSession, arrivals: DataFrame, lake: Lake) -> None:
+    """Fold ``arrivals`` into the stored deduplicated table."""
+    parts = listed(spark, lake)
+    # Event dates are bounded by the time span, not by the data volume.
+    dates = {r[0] for r in _dated(arrivals).select(PART).distinct().collect()}
+    touched = [p for p in parts if p.table == DEDUP and p.part in dates]
     ensure_lineage_dir(spark)
-    # Decided once and kept: the writes below change what the lookup reads.
-    changes = settle_arrivals(spark, arrivals, path).checkpoint()
-    replacing = changes.filter("replaces").drop("replaces")
-    dates = partition_values(replacing)
-    if dates:
-        kept = read_partitions(spark, path, dates).select(*SILVER_COLUMNS, DATE_PARTITION)
+    changes = _dated(settle_arrivals(arrivals, read_parts(spark, lake, touched, SILVER))).checkpoint()
+    replacing = changes.filter("replaces").select(*SILVER_COLUMNS, PART)
+    rewritten = {r[0] for r in replacing.select(PART).distinct().collect()}
+    old = [p for p in touched if p.part in rewritten]
+    new = _write(changes.filter("NOT replaces").select(*SILVER_COLUMNS), lake)
+    if old:
+        kept = read_parts(spark, lake, old, SILVER)
         on = [kept[k].eqNullSafe(replacing[k]) for k in DEDUP_KEYS]
-        rewritten = kept.join(replacing, on[0] & on[1], "left_anti").unionByName(replacing)
-        # The rewrite reads the partitions it replaces: materialise it first.
-        overwrite_partitions(rewritten.checkpoint(), path, sort_by=["event_ts"])
-    append_table(changes.filter(~F.col("replaces")).drop("replaces"), path,
-                 partition_by=[DATE_PARTITION], sort_by=["event_ts"])
+        new += _write(kept.join(replacing, on[0] & on[1], "left_anti").unionByName(replacing), lake)
+    switch(spark, lake, [p for p in parts if p not in old] + new)
 
 
-def read_dedup(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path).select(*SILVER_COLUMNS)
+def read_dedup(spark: SparkSession, lake: Lake) -> DataFrame:
+    return read_parts(spark, lake, listed(spark, lake, DEDUP), SILVER).select(*SILVER_COLUMNS)

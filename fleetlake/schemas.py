@@ -63,6 +63,17 @@ VEHICLE_MINUTE = T.StructType([
     T.StructField("event_count", T.LongType()),
 ])
 
+# Vehicle minutes as stored: the sum and count behind the mean let them be added up.
+VEHICLE_MINUTE_STATE = T.StructType([
+    T.StructField("vehicle_id", T.StringType()),
+    T.StructField("minute_ts", T.TimestampType()),
+    T.StructField("speed_sum", T.DoubleType()),
+    T.StructField("speed_n", T.LongType()),
+    T.StructField("max_speed_mph", T.DoubleType()),
+    T.StructField("min_battery_percent", T.IntegerType()),
+    T.StructField("event_count", T.LongType()),
+])
+
 FLEET_MINUTE = T.StructType([
     T.StructField("minute_ts", T.TimestampType()),
     T.StructField("avg_speed_mph_fleet", T.DoubleType()),

@@ -1,9 +1,8 @@
 """The Parquet lake: its folder layout, scans and writes.
 
-Gold and the deduplicated silver are stored partitioned by UTC event date,
-with null times in a partition of their own, so incremental jobs rewrite only
-the dates they touch and readers prune by date. Rows are sorted by time
-within files, so Parquet statistics skip row groups for time-range filters.
+Silver is stored by UTC event date, with null times in a partition of their
+own, so readers prune by date. Rows are sorted by time within files, so Parquet
+statistics skip row groups for time-range filters.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,9 +21,14 @@ DATE_PARTITION = "event_date"
 
 @dataclass(frozen=True)
 class Lake:
-    """Every path of one lake, derived from a single root."""
+    """Every path of one lake, derived from a single root.
+
+    Gold is replaced in periods of ``period_hours`` (a divisor of 24, fixed for a lake's life). Short ones suit large fleets:
+    a late reading rewrites less. Long ones keep files large.
+    """
 
     root: str
+    period_hours: int = 24
 
     def _p(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
@@ -37,23 +41,10 @@ class Lake:
     def silver(self) -> str:
         return self._p("silver", "telemetry_clean")
 
-    @property
-    def silver_loads(self) -> str:
-        """Batch loads of silver: a stream's folder shows only the files in the stream's own log."""
-        return self._p("silver", "telemetry_loads")
-
     @property
     def silver_dedup(self) -> str:
         return self._p("silver", "telemetry_dedup")
 
-    @property
-    def vehicle_minute(self) -> str:
-        return self._p("gold", "vehicle_minute_metrics")
-
-    @property
-    def fleet_minute(self) -> str:
-        return self._p("gold", "fleet_minute_metrics")
-
     def gold(self, name: str) -> str:
         return self._p("gold", name)
 
@@ -107,54 +98,11 @@ def replace_layer(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     writer.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = (DATE_PARTITION,),
-                         sort_by: Sequence[str] = ()) -> None:
-    """Replace only the partitions present in ``df``; others stay intact.
-
-    ``df`` must not be a lazy read of ``path`` itself: cut its lineage first
-    (``checkpoint()``), or the overwrite deletes what it is reading.
-    """
-    (
-        cluster_for_write(df, partition_by, sort_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
-def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                 sort_by: Sequence[str] = ()) -> None:
-    """Append rows to a table (batch), as new files beside the existing ones."""
-    writer = cluster_for_write(df, partition_by, sort_by).write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def partition_values(df: DataFrame, col: str = DATE_PARTITION) -> list:
-    """The distinct partition values of ``df``, collected to the driver.
-
-    These are UTC dates (and possibly null): their number is bounded by the
-    time span covered, not by the data volume.
-    """
-    return [r[0] for r in df.select(col).distinct().collect()]
-
-
-def read_partitions(spark: SparkSession, path: str, values: list, col: str = DATE_PARTITION,
-                    schema: StructType | None = None) -> DataFrame:
-    """Scan only the listed partitions of a date-partitioned table.
-
-    The filter is on the partition column, so Spark prunes whole folders;
-    a null value selects the null partition.
-    """
-    return read_table(spark, path, schema).filter(in_partitions(values, col))
-
-
-def in_partitions(values: list, col: str = DATE_PARTITION):
+def in_partitions(values: list, col: Column | str = DATE_PARTITION) -> Column:
     """True for rows whose ``col`` is one of ``values``; a None value matches null."""
+    col = F.col(col) if isinstance(col, str) else col
     known = [v for v in values if v is not None]
-    cond = F.col(col).isin(known) if known else F.lit(False)
+    cond = col.isin(known) if known else F.lit(False)
     if any(v is None for v in values):
-        cond = cond | F.col(col).isNull()
+        cond = cond | col.isNull()
     return cond

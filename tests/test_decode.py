@@ -69,7 +69,8 @@ def test_message_chain_equals_refine_of_decode(spark, folder):
 
 def test_only_one_whole_object_decodes(spark):
     """Bodies made up for this test: anything besides one JSON object gives nulls and is listed."""
-    bad = ['{"event_id":"a"}{"event_id":"b"}', '{"event_id":"a"} junk}', "{'event_id':'a'}", '[{"event_id":"a"}]', '{"event_id":"a"},{"event_id":"b"}', "", "7"]
+    bad = ['{"event_id":"a"}{"event_id":"b"}', '{"event_id":"a"} junk}', "{'event_id':'a'}", '[{"event_id":"a"}]', '{"event_id":"a"},{"event_id":"b"}', "", "7",
+           '{"event_id":"a"}]}', '{"event_id":"a"}],{}', '{"event_id":"a"}],[{}', '{"event_id":"a"},"x":{}', '{"event_id":"a"}]']
     good = [' {"event_id":"a"}\n', '{"event_id":"a","payload":{"speed_mph":NaN,"battery_percent":"x"}}']
     rows = spark.createDataFrame([(t,) for t in bad + good], "t string")
     got = rows.select(wire.decode_envelope("t")["event_id"].alias("id"), wire.is_json_object("t").alias("sound")).collect()

@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators import cleaning, dashboards, forecast, messages, metrics, outages
 from fleetlake.plans import batch, gold, jobs, merge, tables
-from fleetlake.sources.jdbc import embedded_database, publish_jdbc, read_jdbc, range_predicates
-from fleetlake.sources.lake import Lake, read_table, replace_layer
+from fleetlake.schemas import SILVER
+from fleetlake.sources.jdbc import date_condition, embedded_database, execute, publish_jdbc, range_predicates, read_jdbc
+from fleetlake.sources.lake import Lake, replace_layer
 from fleetlake.sources.object_store import object_store_conf
+from fleetlake.sources.parts import listed
 from fleetlake.sources.topic import topic_options
+from fleetlake.streaming.control import run_to_end
+from fleetlake.streaming.ingest import read_layer_stream
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -69,92 +73,130 @@ def test_range_predicates_cover_every_value_once():
     assert range_predicates("t", []) == ["1 = 1"]
 
 
-def test_incremental_equals_full_and_leaves_other_dates(spark):
+def assert_gold_equals_silver(spark, lake, silver):
+    assert_same_rows(gold.read_silver(spark, lake).collect(), silver.collect(), label="silver")
+    assert_same_rows(gold.read_vehicle_minutes(spark, lake).collect(), metrics.vehicle_minute_metrics(silver).collect(), label="vehicle minutes")
+    assert_same_rows(gold.read_fleet_minutes(spark, lake).collect(), metrics.fleet_minute_metrics(silver).collect(), label="fleet minutes")
+
+
+def first_arrivals(spark, arrivals):
+    """A few arrivals in few event hours, one of them without a time."""
+    return spark.createDataFrame(arrivals.orderBy("event_ts", "event_id").take(1) + arrivals.filter("event_ts > '2026-03-05'").orderBy("event_ts", "event_id").take(5), SILVER)
+
+
+def test_increment_rewrites_only_the_hours_it_touches(spark):
     d = data_dir("sf0.001")
-    lake = new_lake()
-    gold.load_silver(spark, tables.silver(spark, d), lake, "base")
-    gold.refresh_gold(spark, gold.read_silver(spark, lake), lake)
-    before = read_table(spark, lake.vehicle_minute).collect()
-    arrivals = tables.arrivals(spark, d)
-    got = gold.refresh_gold_incremental(spark, arrivals, lake, 1).collect()
-    both = tables.silver(spark, d).unionByName(arrivals)
-    assert_same_rows(got, metrics.vehicle_minute_metrics(both).collect(), label="incremental vehicle")
-    assert_same_rows(gold.read_fleet_minutes(spark, lake).collect(), metrics.fleet_minute_metrics(both).collect(),
-                     label="incremental fleet")
-    touched = {r[0] for r in arrivals.select(F.to_date("event_ts")).distinct().collect()}
-    after = read_table(spark, lake.vehicle_minute).collect()
-
-    def untouched(rows):
-        return [r for r in rows if r.event_date not in touched]
-
-    assert_same_rows(untouched(after), untouched(before), label="untouched dates")
-    retried = gold.refresh_gold_incremental(spark, arrivals, lake, 1).collect()
-    assert_same_rows(retried, metrics.vehicle_minute_metrics(both).collect(), label="retried batch counts once")
-
-
-def test_increments_across_epochs_retries_and_full_refresh(spark):
-    """Arrivals in three increments (two epochs compacted on the way), a retry, then a full refresh."""
+    lake = Lake(new_lake().root, period_hours=1)
+    silver, arrivals = tables.silver(spark, d), tables.arrivals(spark, d)
+    gold.load_silver(spark, silver, lake, "base", gold.MINUTES)
+    before = set(listed(spark, lake, gold.VEHICLE_MINUTES.name))
+    few = first_arrivals(spark, arrivals)
+    gold.refresh_gold_incremental(spark, few, lake, 1)
+    replaced = {p.part for p in before - set(listed(spark, lake, gold.VEHICLE_MINUTES.name))}
+    assert replaced and replaced <= gold.touched_periods(few, lake)
+    assert_gold_equals_silver(spark, lake, silver.unionByName(few))
+
+
+def test_retried_increment_replaces_its_earlier_attempt(spark):
     d = data_dir(ODD)
     lake = new_lake()
-    silver = tables.silver(spark, d)
-    arrivals = tables.arrivals(spark, d)
-    gold.load_silver(spark, silver, lake, "base")
-    gold.refresh_gold(spark, gold.read_silver(spark, lake), lake)
-    part = F.pmod(F.xxhash64("event_id", "ingest_ts", "battery_percent"), F.lit(3))
-    epoch = gold.INCREMENT_EPOCH
-    numbers = [1, epoch + 1, 2 * epoch + 1]
-    for i, n in enumerate(numbers):
-        gold.refresh_gold_incremental(spark, arrivals.filter(part == i), lake, n)
-    gold.refresh_gold_incremental(spark, arrivals.filter(part == 2), lake, numbers[-1])  # a retry
-    store = gold.state_store(spark, lake)
-    from fleetlake.streaming import gold_stream as gs
-
-    assert gs.compacted_epochs(spark, store) == [0, 1]
-    with pytest.raises(ValueError, match="too late"):  # a new number in a compacted epoch
-        gold.refresh_gold_incremental(spark, arrivals, lake, 2)
-    both = silver.unionByName(arrivals)
-    assert gold.read_silver(spark, lake).count() == both.count()
-    assert_same_rows(gold.read_vehicle_minutes(spark, lake).collect(),
-                     metrics.vehicle_minute_metrics(both).collect(), label="increments vehicle")
-    assert_same_rows(gold.read_fleet_minutes(spark, lake).collect(),
-                     metrics.fleet_minute_metrics(both).collect(), label="increments fleet")
-    full = gold.refresh_gold(spark, gold.read_silver(spark, lake), lake).collect()
-    assert_same_rows(full, metrics.vehicle_minute_metrics(both).collect(), label="full refresh after increments")
-    assert gold.state_store(spark, lake).root != store.root
-
+    silver, arrivals = tables.silver(spark, d), tables.arrivals(spark, d)
+    gold.load_silver(spark, silver, lake, "base")  # gold is built whole by the first increment
+    gold.refresh_gold_incremental(spark, arrivals.withColumn("event_ts", F.expr("event_ts - INTERVAL 1 DAY")), lake, 1)
+    gold.refresh_gold_incremental(spark, arrivals, lake, 1)
+    assert_gold_equals_silver(spark, lake, silver.unionByName(arrivals))
 
-def test_increment_reads_state_not_silver(spark):
-    """With the base silver batch gone after the full refresh, an increment is still exact."""
-    import shutil
 
+def test_a_run_stopped_before_the_switch_changes_nothing(spark, monkeypatch):
     d = data_dir("sf0.001")
     lake = new_lake()
     silver, arrivals = tables.silver(spark, d), tables.arrivals(spark, d)
-    gold.load_silver(spark, silver, lake, "base")
-    gold.refresh_gold(spark, gold.read_silver(spark, lake), lake)
-    shutil.rmtree(f"{lake.silver_loads}/batch=base")
-    got = gold.refresh_gold_incremental(spark, arrivals, lake, 1).collect()
-    assert_same_rows(got, metrics.vehicle_minute_metrics(silver.unionByName(arrivals)).collect(),
-                     label="increment without a silver rescan")
+    gold.load_silver(spark, silver, lake, "base", gold.MINUTES)
+    merge.store_dedup(spark, silver, lake)
+    open_plan = gold.read_vehicle_minutes(spark, lake)
+    stored = merge.read_dedup(spark, lake).collect()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    for module, job in ((gold, lambda: gold.refresh_gold_incremental(spark, arrivals, lake, 1)),
+                        (gold, lambda: gold.refresh_gold(spark, arrivals, lake)),
+                        (merge, lambda: merge.merge_arrivals(spark, arrivals, lake))):
+        with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+            patched.setattr(module, "switch", stop)
+            job()
+    assert_gold_equals_silver(spark, lake, silver)
+    assert_same_rows(merge.read_dedup(spark, lake).collect(), stored, label="merge")
+    gold.refresh_gold_incremental(spark, arrivals, lake, 1)
+    assert_same_rows(open_plan.collect(), metrics.vehicle_minute_metrics(silver).collect(), label="a plan made before")
+
+
+def test_compaction_keeps_rows_and_gold_and_lets_the_stream_go_on(spark, tmp_path):
+    d = data_dir(ODD)
+    lake = new_lake()
+    silver, arrivals = tables.silver(spark, d), tables.arrivals(spark, d)
+    source = str(tmp_path / "rows")
+
+    def drain():
+        run_to_end(gold.stream_silver(read_layer_stream(spark, source, SILVER, max_files=2), lake, "cars", gold.MINUTES, drain=True))
+
+    silver.repartition(6).write.parquet(source)
+    drain()
+    loads = listed(spark, lake, gold.LOADS)
+    files = len(gold.read_silver(spark, lake).inputFiles())
+    kept = gold.compact_silver(spark, lake)
+    assert len(loads) == 3 and len(listed(spark, lake, gold.LOADS)) == 2
+    assert len(gold.read_silver(spark, lake).inputFiles()) < files
+    assert kept.filter("NOT event_date <=> CAST(event_ts AS DATE)").count() == 0
+    assert_gold_equals_silver(spark, lake, silver)
+    arrivals.coalesce(1).write.mode("append").parquet(source)
+    drain()
+    assert_gold_equals_silver(spark, lake, silver.unionByName(arrivals))
+
+
+def test_published_changes_leave_other_dates_and_fail_whole(spark):
+    d = data_dir("sf0.001")
+    lake = new_lake()
+    url, props = embedded_database(spark, "c" + uuid.uuid4().hex[:8], lake.root)
+    serving = gold.Serving(url, props, doubles_as_text=True)
+    silver = tables.silver(spark, d)
+    arrivals = first_arrivals(spark, tables.arrivals(spark, d))
+    gold.load_silver(spark, silver, lake, "base", gold.MINUTES)
+    gold.publish_gold(spark, lake, serving)
+    periods = gold.load_silver(spark, arrivals, lake, "late", gold.MINUTES)
+    with pytest.raises(Exception, match="NO_SUCH_TABLE"):
+        execute(spark, url, [f"DELETE FROM {gold.VEHICLE_TABLE}", "DELETE FROM NO_SUCH_TABLE"], props)
+    served = lambda: gold.read_served_vehicle_minutes(spark, serving).collect()
+    assert_same_rows(served(), metrics.vehicle_minute_metrics(silver).collect(), label="served before")
+    for _ in range(2):
+        gold.publish_gold_changes(spark, lake, serving, periods)
+        both = silver.unionByName(arrivals)
+        assert_same_rows(served(), metrics.vehicle_minute_metrics(both).collect(), label="served after")
+        fleet = read_jdbc(spark, url, gold.FLEET_TABLE, props, double_columns=gold.DOUBLE_COLUMNS)
+        assert_same_rows(fleet.collect(), metrics.fleet_minute_metrics(both).collect(), label="served fleet")
+
+
+def test_date_conditions_join_neighbouring_dates():
+    assert date_condition("t", ["2026-03-02", "2026-03-01", None]) == \
+        "(t >= {ts '2026-03-01 00:00:00'} AND t < {ts '2026-03-03 00:00:00'}) OR t IS NULL"
+    assert date_condition("t", []) == "1 = 0"
 
 
 def test_merge_equals_dedup_of_union_and_is_idempotent(spark):
     d = data_dir(ODD)
     lake = new_lake()
-    merge.store_dedup(tables.silver(spark, d), lake.silver_dedup)
-    merge.merge_arrivals(spark, tables.arrivals(spark, d), lake.silver_dedup)
+    merge.store_dedup(spark, tables.silver(spark, d), lake)
+    merge.merge_arrivals(spark, tables.arrivals(spark, d), lake)
     expected = cleaning.dedup_events(tables.silver(spark, d).unionByName(tables.arrivals(spark, d))).collect()
-    assert_same_rows(merge.read_dedup(spark, lake.silver_dedup).collect(), expected, label="merge")
-    merge.merge_arrivals(spark, tables.arrivals(spark, d), lake.silver_dedup)
-    assert_same_rows(merge.read_dedup(spark, lake.silver_dedup).collect(), expected, label="merge rerun")
+    assert_same_rows(merge.read_dedup(spark, lake).collect(), expected, label="merge")
+    merge.merge_arrivals(spark, tables.arrivals(spark, d), lake)
+    assert_same_rows(merge.read_dedup(spark, lake).collect(), expected, label="merge rerun")
 
 
 def test_merge_inserts_new_keys_and_replaces_only_later_receipts(spark):
     """Made-up readings: an earlier receipt replaces, a later one does not, null keys merge too."""
     import datetime as dt
 
-    from fleetlake.schemas import SILVER
-
     def t(h):
         return dt.datetime(2026, 3, 5, h)
 
@@ -173,15 +215,15 @@ def test_merge_inserts_new_keys_and_replaces_only_later_receipts(spark):
         row("k4", dt.datetime(2026, 3, 6), t(1), 11),   # stored receipt time is null: replaces
     ]
     lake = new_lake()
-    merge.store_dedup(spark.createDataFrame(stored, SILVER), lake.silver_dedup)
-    merge.merge_arrivals(spark, spark.createDataFrame(arrivals, SILVER), lake.silver_dedup)
+    merge.store_dedup(spark, spark.createDataFrame(stored, SILVER), lake)
+    merge.merge_arrivals(spark, spark.createDataFrame(arrivals, SILVER), lake)
     expected = cleaning.dedup_events(spark.createDataFrame(stored + arrivals, SILVER)).collect()
-    got = merge.read_dedup(spark, lake.silver_dedup)
+    got = merge.read_dedup(spark, lake)
     assert_same_rows(got.collect(), expected, label="merge")
     assert sorted((r.event_id or "", r.battery_percent) for r in got.collect()) == \
         [("", 71), ("k1", 51), ("k2", 60), ("k3", 79), ("k4", 11)]
-    merge.merge_arrivals(spark, spark.createDataFrame(arrivals, SILVER), lake.silver_dedup)
-    assert_same_rows(merge.read_dedup(spark, lake.silver_dedup).collect(), expected, label="merge rerun")
+    merge.merge_arrivals(spark, spark.createDataFrame(arrivals, SILVER), lake)
+    assert_same_rows(merge.read_dedup(spark, lake).collect(), expected, label="merge rerun")
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", ODD])
@@ -276,15 +318,6 @@ def test_message_files_round_trip_and_refuse_an_existing_folder(spark, tmp_path)
         write_message_files(messages.encode_messages(silver), path)
 
 
-def test_increment_needs_a_full_refresh_first(spark):
-    lake = new_lake()
-    with pytest.raises(FileNotFoundError, match="full refresh"):
-        gold.refresh_gold_incremental(spark, tables.arrivals(spark, data_dir("sf0.001")), lake, 1)
-    import os
-
-    assert not os.path.exists(lake.silver_loads)  # nothing was appended
-
-
 def test_replacing_a_table_drops_dates_that_are_gone(spark, scratch_dir):
     path = f"{scratch_dir}/replaced"
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

@@ -18,9 +18,8 @@ import pytest
 from fleetlake.operators import cleaning, metrics
 from fleetlake.operators.messages import decode_messages
 from fleetlake.plans import gold
-from fleetlake.schemas import BRONZE, MESSAGE, SILVER
+from fleetlake.schemas import BRONZE, MESSAGE, SILVER, SILVER_COLUMNS
 from fleetlake.sources.lake import Lake, read_table
-from fleetlake.streaming import gold_stream as gs
 from fleetlake.streaming.control import append_layer, resume_stream, run_to_end
 from fleetlake.streaming.ingest import ingest_bronze, read_layer_stream, refine_silver
 from tests.compare import assert_same_rows
@@ -67,7 +66,7 @@ def test_stream_equals_batch_and_restarts(spark, lake):
     drain_bronze(spark, lake, src)
     run_to_end(refine_silver(spark, lake, drain=True))
     bronze = read_table(spark, lake.bronze, BRONZE)
-    silver = read_table(spark, lake.silver, SILVER)
+    silver = read_table(spark, lake.silver, SILVER).select(*SILVER_COLUMNS)
     assert bronze.count() == 15
     assert silver.count() == 9
     assert_same_rows(silver.collect(), cleaning.refine(bronze).collect(), label="stream vs batch")
@@ -128,41 +127,17 @@ def test_newest_first_with_dedup_is_rejected(spark, lake):
         refine_silver(spark, lake, strict=True, latest_first=True, drain=True)
 
 
-def test_streamed_gold_survives_restart_and_counts_once(spark, lake):
-    src = lake.staging("silver_src")
-    rows = [body(f"e{i}", i % 3, i, vehicle=f"v{i % 2}", battery=i, speed=float(i)) for i in range(12)]
-    add_file(src, rows[:4])
-    add_file(src, rows[4:8])
-    drain_bronze(spark, lake, src)
-    run_to_end(refine_silver(spark, lake, drain=True))
-    store = gs.PartialStore(lake.gold("partials"), epoch_batches=2)
-
-    def run():
-        stream = read_layer_stream(spark, lake.silver, SILVER, max_files=1)
-        run_to_end(gs.keep_gold(stream, store, gs.VEHICLE_MINUTES, lake.checkpoint("gold"), drain=True))
-
-    run()
-    run()  # nothing new: no batch, no double count
-    add_file(src, rows[8:] + [rows[0]])
-    drain_bronze(spark, lake, src)
-    run_to_end(refine_silver(spark, lake, drain=True))
-    run()
-    silver = read_table(spark, lake.silver, SILVER)
-    assert silver.count() == 13
-    assert gs.compacted_epochs(spark, store) == gs.stored_epochs(spark, store)[:-1]  # all but the open epoch
-    assert_same_rows(gs.read_gold(spark, store, gs.VEHICLE_MINUTES).collect(),
-                     metrics.vehicle_minute_metrics(silver).collect(), label="streamed gold")
-
-
-def test_gold_tables_are_current_after_every_batch(spark, lake):
-    """Both tables equal the batch aggregate over all rows so far, an old minute's late reading included."""
+def test_gold_follows_the_stream_and_late_readings_correct_their_minute(spark, lake):
+    """Both tables equal the batch aggregate over all rows so far; running again without new rows changes nothing."""
     src = lake.staging("silver_src")
     first = [body(f"e{i}", i % 3, i, vehicle=f"v{i % 2}", battery=i, speed=float(i)) for i in range(6)]
     add_file(src, first)
-    for more in ([body("late", 0, 59, battery=1), body("next", 9)], []):
+    for more in ([body("late", 0, 59, battery=1), body("next", 9), first[0]], []):
         drain_bronze(spark, lake, src)
         run_to_end(refine_silver(spark, lake, drain=True))
-        run_to_end(gold.keep_tables(read_layer_stream(spark, lake.silver, SILVER, max_files=1), lake, drain=True, epoch_batches=1))
+        for _ in range(2):
+            stream = read_layer_stream(spark, lake.silver, SILVER, max_files=1)
+            run_to_end(gold.follow_silver(stream, lambda: gold.read_silver(spark, lake), lake, drain=True))
         silver = read_table(spark, lake.silver, SILVER)
         assert_same_rows(gold.read_vehicle_minutes(spark, lake).collect(), metrics.vehicle_minute_metrics(silver).collect(), label="vehicles")
         assert_same_rows(gold.read_fleet_minutes(spark, lake).collect(), metrics.fleet_minute_metrics(silver).collect(), label="fleet")
@@ -170,58 +145,6 @@ def test_gold_tables_are_current_after_every_batch(spark, lake):
             add_file(src, more)
 
 
-@pytest.mark.parametrize("kind_name", ["VEHICLE_MINUTES", "FLEET_MINUTES", "VEHICLE_WINDOWS", "FLEET_WINDOWS"])
-def test_compaction_is_exact_and_safe_to_repeat(spark, lake, kind_name):
-    """Partials written batch by batch, compacted, cut short and compacted again.
-
-    The last batch holds a reading for an old minute (late data) after its
-    epoch's date was already compacted.
-    """
-    import shutil
-
-    kind = getattr(gs, kind_name)
-    late = '{"event_id":"late","vehicle_id":"v1","event_time":"2026-01-01T00:00:05Z","payload":{"battery_percent":1,"speed_mph":2}}'
-    next_day = '{"event_id":"nd","vehicle_id":"v9","event_time":"2026-01-02T00:00:05Z","payload":{"battery_percent":9,"speed_mph":3}}'
-    bodies = [*BODIES, late, next_day]
-    batches = [bodies[i:i + 3] for i in range(0, len(bodies) - 2, 3)] + [[late, next_day]]
-    frames = [cleaning.refine(decode_messages(spark.createDataFrame([(bytearray(b.encode()),) for b in chunk],
-                                                                  "value binary"))) for chunk in batches]
-    store = gs.PartialStore(lake.gold(f"compaction_{kind_name.lower()}"), epoch_batches=2)
-    for batch_id, frame in enumerate(frames):
-        gs.add_batch(store, kind, frame, batch_id, auto_compact=False)
-    everything = frames[0]
-    for f in frames[1:]:
-        everything = everything.unionByName(f)
-    expected = {
-        "VEHICLE_MINUTES": lambda d: metrics.vehicle_minute_metrics(d),
-        "FLEET_MINUTES": lambda d: metrics.fleet_minute_metrics(d),
-        "VEHICLE_WINDOWS": lambda d: metrics.vehicle_window_metrics(d),
-        "FLEET_WINDOWS": lambda d: metrics.fleet_window_metrics(d),
-    }[kind_name](everything).collect()
-
-    def check(label):
-        assert_same_rows(gs.read_gold(spark, store, kind).collect(), expected, label=label)
-
-    check("partials only")
-    with pytest.raises(ValueError, match="in order"):
-        gs.compact_epoch(spark, store, kind, 1)
-    gs.compact_epoch(spark, store, kind, 0)
-    check("epoch 0 compacted")
-    # A compaction cut short after rewriting its dates but before its marker.
-    gs.compact_epoch(spark, store, kind, 1)
-    shutil.rmtree(os.path.join(store.marks, "epoch=1"))
-    check("cut short")
-    gs.compact_epoch(spark, store, kind, 1)
-    assert gs.compacted_epochs(spark, store) == [0, 1]
-    check("run again")
-    done = gs.compact(spark, store, kind)
-    newest = gs.stored_epochs(spark, store)[-1]
-    assert newest not in gs.compacted_epochs(spark, store) and 1 not in done
-    check("all but the newest epoch")
-    gs.compact(spark, store, kind, below=newest + 1)
-    check("everything compacted")
-
-
 def test_streamed_sketch_windows_match_exact_counts(spark):
     """Sketches unioned across batches and a compacted epoch stay within the sketch's error."""
     from fleetlake.plans import batch, streams
@@ -272,7 +195,7 @@ def test_newest_first_without_dedup_reads_the_same_rows(spark, lake):
     newest = lake.gold("silver_newest_first")
     run_to_end(refine_silver(spark, lake, drain=True, max_files=1, latest_first=True, sink=newest))
     bronze = read_table(spark, lake.bronze, BRONZE)
-    assert_same_rows(read_table(spark, newest, SILVER).collect(), cleaning.refine(bronze).collect(),
+    assert_same_rows(read_table(spark, newest, SILVER).select(*SILVER_COLUMNS).collect(), cleaning.refine(bronze).collect(),
                      label="newest first")
 
 
@@ -282,7 +205,7 @@ def test_bronze_in_nested_folders_is_read_whole(spark, lake):
     parts[0].write.parquet(f"{lake.bronze}/2026/01")
     parts[1].write.parquet(f"{lake.bronze}/2026/02/late")
     run_to_end(refine_silver(spark, lake, drain=True))
-    assert_same_rows(read_table(spark, lake.silver, SILVER).collect(),
+    assert_same_rows(read_table(spark, lake.silver, SILVER).select(*SILVER_COLUMNS).collect(),
                      cleaning.refine(read_table(spark, f"{lake.bronze}/2026/01", BRONZE).unionByName(
                          read_table(spark, f"{lake.bronze}/2026/02/late", BRONZE))).collect(),
                      label="nested bronze")
