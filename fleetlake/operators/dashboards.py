@@ -108,6 +108,24 @@ def battery_over_time(vehicle_minute: DataFrame, grain: str = "minute") -> DataF
     return metric_series(vehicle_minute, {"min_battery_percent": F.min("min_battery_percent")}, grain)
 
 
+def chart_extremes(series: DataFrame, value: str, start: str, end: str, columns: int, time_col: str = "minute_ts") -> DataFrame:
+    """Cut a series from ``start`` (inclusive) to ``end`` (exclusive) to a chart of some columns, keeping every dip and peak.
+
+    Each column keeps its first and last point and the earliest with the least and with the greatest value. A null value is
+    neither. Applied to its own output, it changes nothing.
+    """
+    begin, until = (F.unix_micros(F.lit(t).cast("timestamp")) for t in (start, end))
+    micros, time, v = F.unix_micros(time_col), F.col(time_col), F.col(value)
+    column = F.call_function("div", (micros - begin) * columns, until - begin).cast("int")
+    point = F.struct(time.alias("time"), v.alias("value"))
+    kept = series.filter((micros >= begin) & (micros < until)).groupBy(column.alias("chart_column")).agg(F.array_distinct(F.array_compact(F.array(
+        F.min(point), F.max(point),
+        F.min_by(point, F.when(v.isNotNull(), F.struct(v, time))),
+        F.min_by(point, F.when(v.isNotNull(), F.struct(-v, time)))))).alias("kept"))
+    return kept.select("chart_column", F.explode("kept").alias("point")).select(
+        "chart_column", F.col("point.time").alias(time_col), F.col("point.value").alias(value))
+
+
 def events_per_minute(vehicle_minute: DataFrame, grain: str = "minute") -> DataFrame:
     """Readings per bucket across the fleet."""
     return metric_series(vehicle_minute, {"event_count": F.sum("event_count")}, grain)
@@ -284,3 +302,16 @@ def pivot_series(series: DataFrame, index: str, column: str | None = None, value
     pivoted = grouped.pivot(column, list(values)) if values is not None else grouped.pivot(column)
     return pivoted.agg(F.avg(value)).orderBy(F.col(index).asc_nulls_last())
 
+
+def compare_weeks(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each vehicle's minutes, readings, mean speed and lowest battery in two sets of vehicle minutes; null is a vehicle too."""
+    rows = before.withColumn("late", F.lit(False)).unionByName(after.withColumn("late", F.lit(True)))
+    of_week = lambda late, c: F.when(F.col("late") == late, F.col(c))
+    weeks = {"before": False, "after": True}
+    spoken = lambda late: (F.col("late") == late) & F.col("avg_speed_mph").isNotNull() & ~F.isnan("avg_speed_mph")
+    return rows.groupBy("vehicle_id").agg(
+        *[F.count_if(F.col("late") == late).alias(f"minutes_{week}") for week, late in weeks.items()],
+        *[F.coalesce(F.sum(of_week(late, "event_count")), F.lit(0)).alias(f"event_count_{week}") for week, late in weeks.items()],
+        *[(F.sum(F.when(spoken(late), F.col("avg_speed_mph") * F.col("event_count"))) / F.sum(F.when(spoken(late), F.col("event_count"))))
+          .alias(f"avg_speed_mph_{week}") for week, late in weeks.items()],
+        *[F.min(of_week(late, "min_battery_percent")).alias(f"min_battery_percent_{week}") for week, late in weeks.items()])

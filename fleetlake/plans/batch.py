@@ -201,6 +201,12 @@ def chart_grains(spark: SparkSession, folder: str) -> DataFrame:
     return dashboards.fleet_grains(_vehicle_minutes(spark, folder))
 
 
+def chart_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    """The battery chart of two weeks, cut to a screen of 960 columns without losing a dip or a peak."""
+    series = dashboards.battery_over_time(_vehicle_minutes(spark, folder))
+    return dashboards.chart_extremes(series, "min_battery_percent", "2026-03-02T00:00:00Z", "2026-03-16T00:00:00Z", columns=960)
+
+
 def total_events(spark: SparkSession, folder: str) -> DataFrame:
     return dashboards.total_events(_fleet_minutes(spark, folder))
 

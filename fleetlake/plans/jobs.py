@@ -10,18 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.operators import cleaning, messages as wire
+from fleetlake.operators import active_vehicles, cleaning, dashboards, messages as wire
 from fleetlake.plans import gold, merge, tables
 from fleetlake.plans.batch import DAY_END, DAY_START
 from fleetlake.plans.views import VEHICLE_DAILY_VIEW, VEHICLE_VS_FLEET, register_gold_views, save_table
 from fleetlake.schemas import BRONZE, BRONZE_WITH_RAW, MESSAGE, SILVER
 from fleetlake.session import new_run_dir, use_utc
 from fleetlake.sources.jdbc import embedded_database, read_jdbc
-from fleetlake.sources.lake import Lake, read_layer, read_table
+from fleetlake.sources.lake import Lake, read_layer, read_table, replace_layer
 from fleetlake.sources.topic import write_message_files
 from fleetlake.streaming import ingest
 from fleetlake.streaming.control import append_layer, run_to_end
 
+#: Where the compared weeks begin, and where the last one ends.
+WEEKS = ("2026-03-02T00:00:00Z", "2026-03-09T00:00:00Z", "2026-03-16T00:00:00Z")
+
 
 def _lake(spark: SparkSession, name: str) -> Lake:
     use_utc(spark)
@@ -165,6 +168,25 @@ def gold_sql(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql("SELECT * FROM gold_vehicle_daily")
 
 
+def week_over_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vehicle's week against the week before, both read through the SQL function over gold."""
+    lake = _lake(spark, "week_over_week")
+    gold.refresh_gold(spark, tables.silver(spark, folder), lake)
+    register_gold_views(spark, lake)
+    before, after = (spark.sql("SELECT * FROM vehicle_minutes_between(CAST(:start AS TIMESTAMP), CAST(:end AS TIMESTAMP))", {"start": a, "end": b})
+                     for a, b in zip(WEEKS, WEEKS[1:]))
+    return dashboards.compare_weeks(before, after)
+
+
+def active_vehicle_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles active each day and over the trailing week, and those new or back, from bitmaps stored with gold."""
+    lake, silver = _lake(spark, "active_vehicle_trend"), tables.silver(spark, folder)
+    numbers, daily = lake.gold("vehicle_numbers"), lake.gold("daily_vehicles")
+    replace_layer(active_vehicles.number_vehicles(silver), numbers)
+    replace_layer(active_vehicles.daily_vehicles(silver, read_table(spark, numbers)), daily)
+    return active_vehicles.active_vehicle_trend(read_table(spark, daily))
+
+
 def vehicle_vs_fleet_table(spark: SparkSession, folder: str) -> DataFrame:
     """Each vehicle against the fleet, derived from gold in SQL and saved as a table."""
     lake = _lake(spark, "vehicle_vs_fleet")

@@ -14,6 +14,7 @@ SAME_AS = {
     "refresh_gold": "vehicle_minute_metrics",
     "publish_gold_serving": "vehicle_minute_metrics",
     "read_served_gold": "vehicle_minute_metrics",
+    "publish_gold_changes": "refresh_gold_incremental",
     "stream_vehicle_minutes": "vehicle_minute_metrics",
     "stream_fleet_minutes": "fleet_minute_metrics",
     "stream_vehicle_windows": "vehicle_window_metrics",

@@ -39,6 +39,16 @@ GROUP BY vehicle_id
 """
 
 
+# Vehicle minutes of a time range, and of some vehicles (all without a list), for later SQL to call by name.
+VEHICLE_MINUTES_BETWEEN = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION vehicle_minutes_between(range_start TIMESTAMP, range_end TIMESTAMP, vehicles ARRAY<STRING> DEFAULT NULL)
+RETURNS TABLE (vehicle_id STRING, minute_ts TIMESTAMP, avg_speed_mph DOUBLE, max_speed_mph DOUBLE, min_battery_percent INT, event_count BIGINT)
+RETURN SELECT vehicle_id, minute_ts, avg_speed_mph, max_speed_mph, min_battery_percent, event_count
+FROM {VEHICLE_TABLE}
+WHERE minute_ts >= range_start AND minute_ts < range_end AND (vehicles IS NULL OR array_contains(vehicles, vehicle_id))
+"""
+
+
 def save_table(spark: SparkSession, sql: str, name: str) -> DataFrame:
     """Save a query's result as table ``name``, in place of an earlier one, for later SQL.
 
@@ -49,11 +59,12 @@ def save_table(spark: SparkSession, sql: str, name: str) -> DataFrame:
 
 
 def register_gold_views(spark: SparkSession, lake: Lake) -> list[str]:
-    """Register both gold tables as temporary views; returns their names.
+    """Register both gold tables as temporary views, and the function ``vehicle_minutes_between``; returns the views' names.
 
     Users then query them with ``spark.sql`` and derive their own tables
     (``CREATE TABLE ... AS SELECT``) and views.
     """
     read_vehicle_minutes(spark, lake).createOrReplaceTempView(VEHICLE_TABLE)
     read_fleet_minutes(spark, lake).createOrReplaceTempView(FLEET_TABLE)
+    spark.sql(VEHICLE_MINUTES_BETWEEN)
     return [VEHICLE_TABLE, FLEET_TABLE]
