@@ -64,22 +64,42 @@ class TwoVocabularies:
         self.old: tuple[dict[str, bytes], dict[str, bytes]] = ({}, {})
         self.changed: set[str] = set()
 
+    def _cut(self, text: str, ends: np.ndarray) -> tuple[list[bytes], list[bytes]] | None:
+        """Ids of the text between the byte places ``ends``; None if a vocabulary changes the text or has a token across them."""
+        sides, data = [], b" " + text.encode()
+        in_a, in_b = self.a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids, self.b.encode(text)
+        if b"".join(map(self.bytes_b.__getitem__, in_b)) != data:
+            return None
+        for ids, length in ((np.array(in_a, np.int32), self.length_a), (np.array(in_b, np.int32), self.length_b)):
+            reached = np.concatenate([[0], np.cumsum(length[ids])])
+            at = np.searchsorted(reached, ends)
+            if reached[-1] != len(data) or (reached[at] != ends).any():
+                return None
+            raw, at = ids.tobytes(), (4 * at).tolist()
+            sides.append([raw[x:y] for x, y in zip([0, *at], at, strict=False)])
+        return sides[0], sides[1]
+
     def _learn(self, words: list[str]) -> None:
         """Keep the ids of new words, and note words whose bytes change."""
         if len(self.young[0]) > KEPT_WORDS:
             self.old, self.young = self.young, ({}, {})
-        new = []
-        for w in set(words) - self.young[0].keys():
+        alone, joined = [], []
+        for w in {w for w in words if w not in self.young[0]}:
             if w in self.old[0]:
                 for old, young in zip(self.old, self.young, strict=True):
                     young[w] = old[w]
             else:
-                new.append(w)
-        in_a = self.a.encode_batch([" " + w for w in new], add_special_tokens=False)
-        for w, a, ids_b in zip(new, in_a, self.b.encode(new, num_threads=1), strict=True):
-            self.young[0][w], self.young[1][w] = np.array(a.ids, np.int32).tobytes(), np.array(ids_b, np.int32).tobytes()
-            data = b" " + w.encode()
-            if self.length_a[a.ids].sum() != len(data) or b"".join([self.bytes_b[i] for i in ids_b]) != data:
+                (joined if w and w == w.strip() else alone).append(w)
+        # words with white space at an end would share tokens with their neighbours
+        found = self._cut(" ".join(joined), np.cumsum([len(w.encode()) + 1 for w in joined])) if joined else ([], [])
+        if found is None:
+            found, alone, joined = ([], []), alone + joined, []
+        for young, ids in zip(self.young, found, strict=True):
+            young.update(zip(joined, ids, strict=True))
+        for w in alone:
+            one = self._cut(w, np.array([len(w.encode()) + 1]))
+            self.young[0][w], self.young[1][w] = (side[0] for side in one or ([b""], [b""]))
+            if one is None:
                 self.changed.add(w)
 
     def encode(self, words: list[str]) -> tuple[bytes, bytes] | None:
@@ -97,16 +117,12 @@ def aligned(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndar
 
     Both lists of ends grow and stop at the same byte.
     """
-    a, b, raw_a, raw_b = ends_a.tolist(), ends_b.tolist(), ends_a.tobytes(), ends_b.tobytes()
-    width, most_a, most_b = ends_a.itemsize, len(a), len(b)
+    a, b, most, width = ends_a.tolist(), ends_b.tolist(), len(ends_a), 8
+    # different marks behind the last ends stop every comparison there
+    raw_a, raw_b = (np.append(ends, mark).astype(np.int64).tobytes() for ends, mark in ((ends_a, -1), (ends_b, -2)))
     at_a, at_b, lengths, link_a, link_b = [], [], [], [], []
-
-    def equal(i: int, j: int, step: int) -> bool:
-        """Whether the next ``step`` ends are the same."""
-        return i + step <= most_a and j + step <= most_b and raw_a[i * width:(i + step) * width] == raw_b[j * width:(j + step) * width]
-
     i = j = 0
-    while i < most_a:
+    while i < most:
         while a[i] != b[j]:  # walk through an irregular group; its last tokens end together
             link_a.append(i)
             link_b.append(j)
@@ -114,17 +130,18 @@ def aligned(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndar
                 i += 1
             else:
                 j += 1
-        length = step = 1
-        while equal(i + length, j + length, step):
-            length, step = length + step, 2 * step
-        while step > 1:
+        begin, at, shift, step = i, (i + 1) * width, (j - i) * width, width
+        while raw_a[at:at + step] == raw_b[at + shift:at + shift + step]:
+            at, step = at + step, 2 * step
+        while step > width:
             step //= 2
-            if equal(i + length, j + length, step):
-                length += step
-        at_a.append(i)
+            if raw_a[at:at + step] == raw_b[at + shift:at + shift + step]:
+                at += step
+        at_a.append(begin)
         at_b.append(j)
-        lengths.append(length)
-        i, j = i + length, j + length
+        i = at // width
+        j = i + shift // width
+        lengths.append(i - begin)
     lengths = np.array(lengths, np.int64)
     within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     last_a, last_b = (np.repeat(np.array(at, np.int64), lengths) + within for at in (at_a, at_b))

@@ -17,7 +17,8 @@ need no comparison.
 3. Families, ordered by set size, are cut into pages of a bounded number of
    nodes. For pages that share a family, the tree goes on in a task: boxes around
    a few points each are compared by the sum of the smaller maxima, then single
-   points, and surviving pairs are verified on the sets themselves.
+   points. Only points move for this. The texts of nodes with a surviving pair
+   follow, and those pairs are verified on the sets themselves.
 4. Components of the verified links are the result.
 
 Null texts and texts without words have an empty set, linked with nothing. A
@@ -28,6 +29,7 @@ Shingles are compared by 52-bit hashes.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,6 +48,8 @@ BLOCK_GROUPS, POINT_GROUPS, PAGE, BOX = 1 << 20, 512, 256, 8
 SPARE = 2
 #: Cells in which the keys of blocks are counted, and slots in which the cells are summed up.
 CELLS, SLOTS = 1 << 22, 1 << 8
+#: Bytes of text hashed together.
+CHUNK_BYTES = 1 << 19
 
 
 def _bounds(largest: int, percent: int) -> np.ndarray:
@@ -102,28 +106,51 @@ def _cell(keys: np.ndarray) -> np.ndarray:
 def _sets(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, list[np.ndarray]]]:
     """For each run of texts: its rows, the sets, their sizes and 128-bit digests."""
     for batch in batches:
-        for row, data, starts in chunks(batch.column("text")):
+        for row, data, starts in chunks(batch.column("text"), CHUNK_BYTES):
             sets, sizes = shingle_sets(data, starts, shingle)
             ends = np.concatenate([[0], np.cumsum(sizes)])
             digest = [np.diff(np.concatenate([[np.uint64(0)], np.cumsum(mix(sets + np.uint64(k)), dtype=np.uint64)])[ends]).view(np.int64) for k in (1, 2)]
             yield batch.slice(row, len(sizes)), sets, sizes, digest
 
 
-PREPARED = "key long, hash long, n int, set_a long, set_b long"
+def pack_points(sets: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """The count of each group of each set, in half a byte each if all fit, else in one or four."""
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    group = (sets >> np.uint64(8)).astype(np.int64) & (POINT_GROUPS - 1)
+    counts = np.bincount(text * POINT_GROUPS + group, minlength=len(sizes) * POINT_GROUPS).reshape(-1, POINT_GROUPS)
+    halves = (counts[:, ::2] | counts[:, 1::2] << 4).astype(np.uint8)
+    most = counts.max(axis=1, initial=0).tolist()
+    return [halves[i].tobytes() if m < 16 else counts[i].astype(np.uint8 if m < 256 else np.uint32).tobytes() for i, m in enumerate(most)]
+
+
+def unpack_points(packed: list[bytes]) -> np.ndarray:
+    """The counts that ``pack_points`` stored, a row for each set."""
+    points = np.zeros((len(packed), POINT_GROUPS), np.int32)
+    for row, data in zip(points, packed, strict=True):
+        if len(data) == POINT_GROUPS // 2:
+            halves = np.frombuffer(data, np.uint8)
+            row[::2], row[1::2] = halves & 15, halves >> 4
+        else:
+            row[:] = np.frombuffer(data, np.uint8 if len(data) == POINT_GROUPS else np.uint32)
+    return points
+
+
+PREPARED = "key long, hash long, n int, set_a long, set_b long, point binary"
 
 
 def _prepare(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
-    """Set size and digest of each document."""
-    for rows, _, sizes, digest in _sets(batches, shingle):
-        yield pa.RecordBatch.from_arrays([rows.column("key"), rows.column("hash"), pa.array(sizes, pa.int32()), *map(pa.array, digest)],
-                                         ["key", "hash", "n", "set_a", "set_b"])
+    """Set size, digest and point of each document."""
+    for rows, sets, sizes, digest in _sets(batches, shingle):
+        points = pa.array(pack_points(sets, sizes), pa.binary())
+        yield pa.RecordBatch.from_arrays([rows.column("key"), rows.column("hash"), pa.array(sizes, pa.int32()), *map(pa.array, digest), points],
+                                         ["key", "hash", "n", "set_a", "set_b", "point"])
 
 
 SEEN = "slot int, counts binary"
 
 
 def _slots(seen: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(range(SLOTS), pa.int32()), pa.array([x.tobytes() for x in np.split(seen, SLOTS)], pa.binary())], ["slot", "counts"])
+    return pa.RecordBatch.from_arrays([pa.array(range(SLOTS), pa.int32()), pa.array([zlib.compress(x.tobytes(), 1) for x in np.split(seen, SLOTS)], pa.binary())], ["slot", "counts"])
 
 
 def _count_keys(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -140,8 +167,8 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: dict[int, np.ndarray] = {}
     for batch in batches:
         for slot, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            total[slot] = total.get(slot, 0) + np.frombuffer(counts, np.uint32).astype(np.uint64)
-    rows = [np.minimum(x, np.uint64(0xFFFFFFFF)).astype(np.uint32).tobytes() for x in total.values()]
+            total[slot] = total.get(slot, 0) + np.frombuffer(zlib.decompress(counts), np.uint32).astype(np.uint64)
+    rows = [zlib.compress(np.minimum(x, np.uint64(0xFFFFFFFF)).astype(np.uint32).tobytes(), 1) for x in total.values()]
     yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array(rows, pa.binary())], ["slot", "counts"])
 
 
@@ -150,7 +177,7 @@ def key_counts(texts: DataFrame, shingle: int, percent: int) -> np.ndarray:
     parts = map_arrow(texts, lambda b: _count_keys(b, shingle, percent), SEEN)
     seen = np.zeros((SLOTS, CELLS // SLOTS), np.uint32)
     for row in map_arrow(parts.repartition("slot"), _add_counts, SEEN).collect():
-        seen[row["slot"]] = np.frombuffer(row["counts"], np.uint32)
+        seen[row["slot"]] = np.frombuffer(zlib.decompress(row["counts"]), np.uint32)
     return seen.ravel()
 
 
@@ -208,16 +235,12 @@ class _Joined:
         return x
 
 
-def similar_pairs(sets: list[np.ndarray], family: np.ndarray, page: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that join all sets similar enough, between different pages if there are two, else within the page."""
-    sizes = np.array([len(s) for s in sets])
-    points = np.zeros((len(sets), POINT_GROUPS), np.int32)
-    for i, s in enumerate(sets):
-        points[i] = np.bincount((s >> np.uint64(8)).astype(np.int64) & (POINT_GROUPS - 1), minlength=POINT_GROUPS)
+def close_points(points: np.ndarray, sizes: np.ndarray, family: np.ndarray, page: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs a < b of one family whose points allow enough overlap, between different pages if there are two, else within the page."""
     boxes = [np.arange(i, min(i + BOX, j)) for a, b in _runs(page) for i in range(a, b, BOX) for j in [b]]
     top = np.stack([points[b].max(axis=0) for b in boxes])
     least = np.array([sizes[b].min() for b in boxes])
-    two, joined, links = page[0] != page[-1], _Joined(len(sets)), []
+    two = page[0] != page[-1]
     lowest, highest = np.array([family[b].min() for b in boxes]), np.array([family[b].max() for b in boxes])
     for i, box in enumerate(boxes):
         # overlap * (100 + percent) >= percent * (a + b)
@@ -228,14 +251,21 @@ def similar_pairs(sets: list[np.ndarray], family: np.ndarray, page: np.ndarray,
                 continue
             bound = np.minimum(points[box][:, None], points[boxes[k]][None]).sum(axis=2)
             close = (bound * (100 + percent) >= percent * (sizes[box][:, None] + sizes[boxes[k]])) & (family[box][:, None] == family[boxes[k]])
-            for x, y in zip(*np.nonzero(close), strict=True):
-                a, b = int(box[x]), int(boxes[k][y])
-                if a < b and (ra := joined.root(a)) != (rb := joined.root(b)):
-                    at = np.searchsorted(sets[b], sets[a])
-                    common = int((sets[b][np.minimum(at, sizes[b] - 1)] == sets[a]).sum())
-                    if common * 100 >= percent * (sizes[a] + sizes[b] - common):
-                        joined.up[ra] = rb
-                        links.append((a, b))
+            x, y = np.nonzero(close & (box[:, None] < boxes[k]))
+            yield box[x], boxes[k][y]
+
+
+def similar_pairs(sets: list[np.ndarray], points: np.ndarray, family: np.ndarray, page: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that join all sets similar enough; pairs that are joined already are passed over."""
+    sizes, joined, links = np.array([len(s) for s in sets]), _Joined(len(sets)), []
+    for close in close_points(points, sizes, family, page, percent):
+        for a, b in zip(*(x.tolist() for x in close), strict=True):
+            if (ra := joined.root(a)) != (rb := joined.root(b)):
+                at = np.searchsorted(sets[b], sets[a])
+                common = int((sets[b][np.minimum(at, sizes[b] - 1)] == sets[a]).sum())
+                if common * 100 >= percent * (sizes[a] + sizes[b] - common):
+                    joined.up[ra] = rb
+                    links.append((a, b))
     return links
 
 
@@ -246,17 +276,19 @@ def _runs(page: np.ndarray) -> list[tuple[int, int]]:
 
 
 def similar_documents(docs: DataFrame, shingle: int, percent: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, hash, n_shingles, component): each document's set size and the smallest key it is linked with.
+    """(key, hash, n_shingles, component, group): each document's set size and the smallest key it is linked with.
 
     Documents link when their sets' intersection is at least ``percent`` per cent of their union. ``hash`` is
-    xxhash64 of the text, to tell rows with equal keys apart; a null key comes before all others.
+    xxhash64 of the text, to tell rows with equal keys apart; a null key comes before all others. ``group`` numbers
+    the components, null for empty sets: unlike keys, it never joins documents that aren't linked. How many links a
+    document has isn't counted, as pairs that are joined already need no comparison.
     """
     spark = docs.sparkSession
     find_package(spark)
     texts = docs.select(F.col(key).cast("long").alias("key"), F.xxhash64(text).alias("hash"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     prepared = written(map_arrow(texts, lambda b: _prepare(b, shingle), PREPARED), "sets")
     equal = ["n", "set_a", "set_b"]
-    nodes = prepared.filter("n > 0").groupBy(*equal).agg(F.min(F.struct("key", "hash")).alias("doc"))
+    nodes = prepared.filter("n > 0").groupBy(*equal).agg(F.min(F.struct("key", "hash")).alias("doc"), F.any_value("point").alias("point"))
     nodes = written(nodes.select("*", F.monotonically_increasing_id().alias("node")), "nodes")
 
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -265,7 +297,7 @@ def similar_documents(docs: DataFrame, shingle: int, percent: int, key: str = "d
     near = map_arrow(met.repartition(buckets, F.when(F.col("bucket") < 0, F.rand(7)).otherwise(F.col("bucket"))), _meet, "a long, b long")
     families = written(components(near), "families")
 
-    members = nodes.join(families.withColumnRenamed("node", "set_a"), "set_a").select("node", "n", "doc", F.col("component").alias("family"))
+    members = nodes.drop("point").join(families.withColumnRenamed("node", "set_a"), "set_a").select("node", "n", "doc", F.col("component").alias("family"))
     members = numbered(members, [F.col("family"), F.col("n"), F.col("node")], "place").withColumn("page", F.floor(F.col("place") / PAGE))
     members = written(members.drop("place"), "members")
     # a page meets itself and those where one of its families goes on with sets small enough
@@ -275,25 +307,46 @@ def similar_documents(docs: DataFrame, shingle: int, percent: int, key: str = "d
     pairs = across.select("page", "page_b").distinct().union(spans.select("page", F.col("page").alias("page_b")).distinct())
     pairs = pairs.select("page", F.struct("page", "page_b").alias("pair")).union(
         pairs.filter("page < page_b").select(F.col("page_b").alias("page"), F.struct("page", "page_b").alias("pair")))
-    # Members grow with the corpus, so they are never broadcast. Two hashes name a row: no second shuffle is needed to drop repeated rows.
+    in_order = [("page", "ascending"), ("family", "ascending"), ("n", "ascending")]
+
+    def columns(group: pa.Table) -> tuple[np.ndarray, ...]:
+        return tuple(group.column(c).to_numpy() for c in ("node", "n", "family", "page"))
+
+    def prune(group: pa.Table) -> pa.Table:
+        group = group.sort_by(in_order)
+        node, n, family, page = columns(group)
+        left = np.zeros(len(node), bool)
+        for close in close_points(unpack_points(group.column("point").to_pylist()), n, family, page, percent):
+            for side in close:
+                left[side] = True
+        pair = group.column("pair").slice(0, 1).to_pylist()[0]
+        return pa.table({"node": node[left], **{c: np.full(left.sum(), v, np.int64) for c, v in pair.items()}})
+
+    # Members grow with the corpus, so they are never broadcast.
+    points = members.select("node", "family", "page", "n").hint("merge").join(nodes.select("node", "point"), "node")
+    left = written(points.join(pairs, "page").groupBy("pair").applyInArrow(prune, "node long, page long, page_b long"), "candidates")
+    # Two hashes name a row: no second shuffle is needed to drop repeated rows.
     row = F.xxhash64("key", "hash").alias("row")
-    held = members.select("node", "family", "page", "n", "doc.*").select("node", "family", "page", "n", row, "hash").hint("merge").join(
-        texts.select(row, "hash", "text"), ["row", "hash"]).dropDuplicates(["row", "hash"])
+    wanted = members.join(left.select("node").distinct(), "node").select("node", "family", "page", "n", "doc.*").select("node", "family", "page", "n", row, "hash")
+    held = wanted.hint("merge").join(texts.select(row, "hash", "text"), ["row", "hash"]).dropDuplicates(["row", "hash"]).drop("row", "hash")
 
     def verify(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("page", "ascending"), ("family", "ascending"), ("n", "ascending")]).combine_chunks()
-        sets = []
-        for _, data, starts in chunks(group.column("text").combine_chunks()):
+        group = group.sort_by(in_order).combine_chunks()
+        sets, packed = [], []
+        for _, data, starts in chunks(group.column("text").combine_chunks(), CHUNK_BYTES):
             found, sizes = shingle_sets(data, starts, shingle)
             sets += np.split(found, np.cumsum(sizes)[:-1])
-        node = group.column("node").to_numpy()
-        links = similar_pairs(sets, group.column("family").to_numpy(), group.column("page").to_numpy(), percent)
+            packed += pack_points(found, sizes)
+        node, _, family, page = columns(group)
+        links = similar_pairs(sets, unpack_points(packed), family, page, percent)
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": node[a], "b": node[b]})
 
-    links = held.join(pairs, "page").groupBy("pair").applyInArrow(verify, "a long, b long")
+    pair = F.struct(F.col("page").alias("page_a"), "page_b").alias("pair")
+    links = held.join(left.select("node", pair), "node").groupBy("pair").applyInArrow(verify, "a long, b long")
     linked = components(links)
     low = linked.join(nodes.select("node", "doc.key"), "node").groupBy("component").agg(F.min("key").alias("low"))
-    named = nodes.join(linked.join(low, "component"), "node", "left").select(*equal, F.coalesce("low", "doc.key").alias("component"))
+    named = nodes.join(linked.join(low, "component"), "node", "left").select(
+        *equal, F.coalesce("low", "doc.key").alias("component"), F.coalesce("component", "node").alias("group"))
     out = prepared.select("key", "hash", *equal).join(written(named, "named"), equal, "left")
-    return out.select("key", "hash", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "key").alias("component"))
+    return out.select("key", "hash", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "key").alias("component"), "group")

@@ -34,12 +34,12 @@ def _first_lines(run: str) -> str:
 
 
 def revisits(pages: DataFrame, key: str = "page_id", html: str = "html", min_bytes: int = 100) -> DataFrame:
-    """(key, refers_to) of every page whose payload a page with a smaller id has as well."""
+    """(key, digest, refers_to) of every page whose payload a page with a smaller id has as well."""
     payload = F.coalesce(F.col(html), F.lit(""))
     headers = pages.filter((F.octet_length(payload) >= min_bytes) & F.col(key).isNotNull()).select(
         F.col(key).alias("key"), F.sha2(payload, 256).alias("digest"))
     originals = headers.groupBy("digest").agg(F.min("key").alias("refers_to"), F.max("key").alias("last")).filter("last > refers_to").drop("last")
-    return headers.join(originals, "digest").filter("key > refers_to").select("key", "refers_to").distinct()
+    return headers.join(originals, "digest").filter("key > refers_to").select("key", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", html: str = "html", min_bytes: int = 100,
@@ -48,7 +48,8 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     run, date = str(uuid.uuid4()), datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     known = revisits(pages, key, html, min_bytes)
     rows = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), F.coalesce(F.col(html), F.lit("")).alias("payload"))
-    rows = rows.join(known, rows["id"] == known["key"], "left")
+    rows = rows.withColumn("sha256", F.sha2("payload", 256))
+    rows = rows.join(known, (rows["id"] == known["key"]) & (rows["sha256"] == known["digest"]), "left")
 
     def header(name: str, value: Column) -> Column:
         return F.when(value.isNotNull(), F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit(CRLF))).otherwise("")
@@ -64,7 +65,7 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
         header("WARC-Record-ID", urn(F.col("id"))),
         header("WARC-Date", F.lit(date)),
         header("WARC-Target-URI", F.regexp_replace("url", r"[\s\p{Cntrl}]", "%20")),
-        header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.sha2("payload", 256))),
+        header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("sha256"))),
         F.when(again, F.concat(header("WARC-Refers-To", urn(F.col("refers_to"))),
                                F.lit(f"WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest{CRLF}"))).otherwise(""),
         F.lit(f"Content-Type: application/http;msgtype=response{CRLF}"),

@@ -30,7 +30,8 @@ def _texts() -> list[str | None]:
     passage = make(60)
     odd = [None, "", " \n\t ", "one", "One", "two words", "a " * 3000, make(9000), "x" * 1000, "€\U0001F600 " * 40]
     data = ["write to a.b@c.example or +1 (202) 555-0147, card 4111 1111 1111 1111 at 10.0.0.255",
-            "a@b a@b.c-d@e.f 1.2.3.4.5 999.1.1.1 4111111111111112 +12 34", "Released under the MIT License.\nmit license", "GENERAL PUBLIC\nLicense apache-license"]
+            "a@b a@b.c-d@e.f 1.2.3.4.5 999.1.1.1 4111111111111112 +12 34", "Released under the MIT License.\nmit license", "GENERAL PUBLIC\nLicense apache-license",
+            "an end<|endoftext|>in a word, <|endoftext|>. and <|startoftext|>, alone"]
     return near + near[:3] + [f"{make(40)} {passage} {make(30)}" for _ in range(12)] + odd + data + odd[:4] + [make(80) + "\nline\nline\n" + make(5)]
 
 
@@ -113,7 +114,6 @@ def test_learned_personal_data_and_masks(spark):
 def test_packing(docs, texts):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     want = {}
     for i, t in texts.items():
         ids = np.array([*tokenizer.encode(t, add_special_tokens=False).ids, 0], "<u4")

@@ -35,6 +35,26 @@ def test_archives_round_trip(spark, scratch_dir, compression):
         assert r.payload is None if revisit else bytes(r.payload) == data
 
 
+def test_pages_with_one_id_keep_their_payloads(spark, scratch_dir):
+    """Pages made up for this test: an id stands for a copied page and for one of its own."""
+    copied, own = "copied " * 30, "own " * 40
+    table = spark.createDataFrame([(1, "u", copied), (2, "u", copied), (2, "u", own)], "page_id long, url string, html string")
+    run = warc.write_archives(table, f"{scratch_dir}/one-id")
+    got = sorted((r.page_id, r.record_type, r.payload and bytes(r.payload).decode()) for r in warc.read_archives(spark, f"{scratch_dir}/one-id", run).collect())
+    assert got == [(1, "response", copied), (2, "response", own), (2, "revisit", None)]
+
+
+def test_first_stages_keep_clean_documents(spark):
+    """Made-up documents with null and repeated ids, no labels and a column named like an inner one."""
+    texts = [f"{w} " * 3 + " ".join(f"{w}{i}" for i in range(30)) for w in ("red", "green", "blue", "pink", "grey", "teal")]
+    rows = [(None, t, None, "mine") for t in texts[:3]] + [(7, t, None, "mine") for t in texts[3:]] + [(8, texts[0] + " end", None, "mine"), (9, "123", None, "mine")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, language string")
+    named = corpus_pipeline.written(corpus_pipeline.name_languages(spark, docs, ""), "named")
+    assert sorted(r.text for r in named.collect()) == sorted([*texts, texts[0] + " end"])
+    kept = corpus_pipeline.drop_near_copies(spark, named, "").collect()
+    assert sorted(r.text for r in kept) == sorted(texts) and {r.language for r in kept} == {"mine"}
+
+
 def test_empty_archive(spark, scratch_dir):
     run = warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch_dir}/none")
     assert warc.read_archives(spark, f"{scratch_dir}/none", run).count() == 0
