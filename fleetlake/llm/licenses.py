@@ -1,12 +1,14 @@
 """Find licence notices: fixed phrases, and text blocks that contain most of a known notice.
 
-The second part is an exact set-similarity join of the lines of all documents
-with a table of notices. Tokens get one global order, rarest first by their
-count over the whole corpus. A line that contains at least ``threshold`` of a
-notice's words must share one of the notice's first, rarest words (prefix
+The second part is an exact set-similarity join of text blocks of all documents
+with a table of notices. Blocks overlap and hold twice the words of the longest
+notice, so a notice lies whole in one of them, however its lines are wrapped.
+Tokens get one global order, rarest first by their count over the whole corpus.
+A block that contains at least ``threshold`` of a notice's words must share one of the notice's first, rarest words (prefix
 filter), have enough of them at all (length filter) and enough left after the
-first shared one (positional filter); what remains is compared in full. The
-notices are the small side: their words and the join table are bounded by the
+first shared one (positional filter); what remains is compared in full. If a
+notice holds the words of its label, so must the block: most words of an MIT
+notice stand in those of other licences, too. The notices are the small side: their words and the join table are bounded by the
 notices given, not by the corpus. Everything is DataFrame expressions.
 
 Null and empty texts have no words and no labels. Rows with equal keys keep
@@ -31,7 +33,7 @@ TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Phrases that name a licence, and its label.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Usual one-line notices of public licences, by label.
+#: Usual notices of public licences, by label.
 NOTICES = {
     "apache": ["Licensed under the Apache License, Version 2.0"],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
@@ -78,14 +80,20 @@ def _rows_of(docs: DataFrame, key: str, text: str) -> list[Column]:
 
 def notice_matches(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, threshold: float = 0.8,
                    key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(_key, _hash, label, containment) for each line that contains at least ``threshold`` of a notice's words."""
+    """(_key, _hash, label, containment) for each block that contains at least ``threshold`` of a notice's words."""
     spark = docs.sparkSession
     given = spark.createDataFrame([(label, line) for label, lines in notices.items() for line in lines], "label string, line string")
-    given = [(r["label"], r["w"]) for r in given.select("label", F.array_distinct(license_words(F.col("line"))).alias("w")).collect() if r["w"]]
+    given = [(r["label"], r["w"]) for r in given.select("label", license_words(F.col("line")).alias("w")).collect() if r["w"]]
+    longest = max(len(ws) for _, ws in given)
+    given = [(label, list(dict.fromkeys(ws))) for label, ws in given]
     known = sorted({w for _, ws in given for w in ws})
-    lines = docs.select(*_rows_of(docs, key, text), F.explode(F.split(text, "\n")).alias("line"))
     known_column = F.array(*[F.lit(w) for w in known])
-    shared = lines.select("_key", "_hash", F.array_intersect(license_words(F.col("line")), known_column).alias("shared"))
+
+    def blocks_of(w: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(w) - longest, F.lit(1)), F.lit(longest))
+        return F.transform(starts, lambda i: F.array_intersect(F.slice(w, i, F.lit(2 * longest)), known_column))
+
+    shared = docs.select(*_rows_of(docs, key, text), F.explode(let(license_words(F.col(text)), blocks_of)).alias("shared"))
 
     counts = {r[0]: r[1] for r in shared.select(F.explode("shared").alias("w")).groupBy("w").count().collect()}
     rank = {w: i for i, w in enumerate(sorted(known, key=lambda w: (counts.get(w, 0), w)))}
@@ -93,10 +101,12 @@ def notice_matches(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTIC
     for n, (label, ws) in enumerate(given):
         order = sorted(rank[w] for w in ws)
         need = next(k for k in range(1, len(order) + 1) if k >= threshold * len(order))
-        table += [(n, label, order, need, place, r) for place, r in enumerate(order[:len(order) - need + 1])]
-    notice = spark.createDataFrame(table, "notice int, label string, n_ranks array<int>, need int, n_place int, rank int")
+        name = label.split("-")
+        must = [rank[w] for w in name] if set(name) <= set(ws) else []
+        table += [(n, label, order, must, need, place, r) for place, r in enumerate(order[:len(order) - need + 1])]
+    notice = spark.createDataFrame(table, "notice int, label string, n_ranks array<int>, must array<int>, need int, n_place int, rank int")
 
-    least = min(row[3] for row in table)
+    least = min(row[4] for row in table)
     ranks = F.create_map(*[F.lit(x) for w in known for x in (w, rank[w])])
     blocks = shared.filter(F.size("shared") >= least).select(
         "_key", "_hash", F.sort_array(F.transform("shared", lambda w: F.element_at(ranks, w))).alias("ranks"))
@@ -105,7 +115,7 @@ def notice_matches(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTIC
         (F.size("ranks") >= F.col("need"))
         & (F.least(F.size("ranks") - F.col("place"), F.size("n_ranks") - F.col("n_place")) >= F.col("need")))
     both = F.array_intersect("ranks", "n_ranks")
-    return close.filter((F.size(both) >= F.col("need")) & (F.array_min(both) == F.col("rank"))).select(
+    return close.filter((F.size(both) >= F.col("need")) & (F.array_min(both) == F.col("rank")) & (F.size(F.array_except("must", "ranks")) == 0)).select(
         "_key", "_hash", "label", (F.size(both) / F.size("n_ranks")).alias("containment"))
 
 

@@ -173,12 +173,25 @@ def test_licenses(docs, texts):
 
 
 def test_notices_match_brute_force(spark):
-    lines = ["Released under the MIT License.", "released under MIT", "x Licensed under CC BY-NC 4.0 y", "Licensed under the Apache License 2.0", "the the the", ""]
-    table = spark.createDataFrame([(i, t) for i, t in enumerate([*lines, None, "\n".join(lines)])], "doc_id long, text string")
-    words = lambda t: set(re.findall("[a-z0-9]+", t.lower()))
-    want = {(i, label) for i, t in enumerate([*lines, "", "\n".join(lines)]) for line in t.split("\n") for label, ns in licenses.NOTICES.items()
-            for n in ns if len(words(line) & words(n)) >= 0.8 * len(words(n))}
-    assert {(r._key, r.label) for r in licenses.notice_matches(table).collect()} == want
+    """Made-up texts that quote notices whole, in part, over several lines or not at all."""
+    bsd = "Redistribution and use in source and binary\nforms, with or without\nmodification, are permitted"
+    texts = ["Released under the MIT License.", "released under MIT", "x Licensed under CC BY-NC 4.0 y", "Licensed under CC BY 4.0", "Licensed under the Apache License 2.0",
+             "The tool was released under the Apache License.", "the the the", "", None, bsd, "word " * 71 + bsd + " word" * 50]
+    texts.append("\n".join(t or "" for t in texts))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    words = lambda t: re.findall("[a-z0-9]+", (t or "").lower())
+    longest = max(len(words(n)) for ns in licenses.NOTICES.values() for n in ns)
+    want = set()
+    for i, t in enumerate(texts):
+        for start in range(0, max(len(words(t)) - longest, 1), longest):
+            block = set(words(t)[start:start + 2 * longest])
+            for label, n in ((label, set(words(n))) for label, ns in licenses.NOTICES.items() for n in ns):
+                name = set(label.split("-"))
+                if len(block & n) >= 0.8 * len(n) and (name <= block or not name <= n):
+                    want.add((i, label))
+    got = {(r._key, r.label) for r in licenses.notice_matches(table).collect()}
+    assert got == want
+    assert {(0, "mit"), (4, "apache"), (9, "bsd"), (10, "bsd")} <= got and not {(3, "cc-by-nc"), (5, "mit")} & got
 
 
 def test_quality(docs, texts):
