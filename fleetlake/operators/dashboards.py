@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.times import MICROS, floor_time
@@ -115,15 +115,15 @@ def chart_extremes(series: DataFrame, value: str, start: str, end: str, columns:
     neither. Applied to its own output, it changes nothing.
     """
     begin, until = (F.unix_micros(F.lit(t).cast("timestamp")) for t in (start, end))
-    micros, time, v = F.unix_micros(time_col), F.col(time_col), F.col(value)
+    micros, v = F.unix_micros(time_col), F.col(value)
     column = F.call_function("div", (micros - begin) * columns, until - begin).cast("int")
-    point = F.struct(time.alias("time"), v.alias("value"))
-    kept = series.filter((micros >= begin) & (micros < until)).groupBy(column.alias("chart_column")).agg(F.array_distinct(F.array_compact(F.array(
-        F.min(point), F.max(point),
-        F.min_by(point, F.when(v.isNotNull(), F.struct(v, time))),
-        F.min_by(point, F.when(v.isNotNull(), F.struct(-v, time)))))).alias("kept"))
-    return kept.select("chart_column", F.explode("kept").alias("point")).select(
-        "chart_column", F.col("point.time").alias(time_col), F.col("point.value").alias(value))
+    values = series.filter((micros >= begin) & (micros < until)).groupBy(column.alias("chart_column"), value).agg(
+        F.min(time_col).alias("first"), F.max(time_col).alias("last"))
+    whole = Window.partitionBy("chart_column")
+    extreme = (v == F.min(value).over(whole)) | (v == F.max(value).over(whole)) | (F.col("first") == F.min("first").over(whole))
+    times = F.array(F.when(extreme, F.col("first")), F.when(F.col("last") == F.max("last").over(whole), F.col("last")))
+    kept = values.withColumn("times", F.array_distinct(F.array_compact(times)))
+    return kept.select("chart_column", F.explode("times").alias(time_col), value)
 
 
 def events_per_minute(vehicle_minute: DataFrame, grain: str = "minute") -> DataFrame:
