@@ -8,14 +8,18 @@ algorithm in numpy. Only words near a digit, an @ or "dot" can belong to
 personal data, so only those are decoded; texts are read whole.
 
 An added span never overlaps one that a pattern found. Places are code points,
-ends exclusive. Null and empty texts have no spans.
+ends exclusive. Null and empty texts have no spans. Words are decoded in
+stretches of bounded length that overlap, so memory doesn't grow with a line.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from functools import cache
+from collections import deque
+from collections.abc import Iterator
+from functools import cache, lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +79,8 @@ look at the sky
 _WORD = re.compile(r"\S+")
 _HINT = re.compile(r"[0-9@]|\bdot\b")
 FEATURES, CONTEXT = 1 << 12, 3
+#: Most words decoded as one sequence, words shared by neighbouring stretches of a longer one, and words decoded at a time.
+STRETCH, SHARED, AT_ONCE = 4096, 128, 1 << 15
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -113,7 +119,7 @@ SOUND = {"email": lambda s: "@" in s and "." in s or " at " in s and " dot " in
          "phone": lambda s: 9 <= _digits(s) <= 15 and not _is_ip(s)}
 
 
-@cache
+@lru_cache(1 << 14)
 def _shape(word: str) -> str:
     """Letters, digits and marks of a word, long runs shortened; "at" and "dot" stand for themselves."""
     if word in ("at", "dot"):
@@ -185,9 +191,10 @@ class ShapeCrf:
     def decode(self, sequences: list[np.ndarray]) -> list[np.ndarray]:
         """The likeliest labels of each sequence."""
         out: list[np.ndarray] = [np.zeros(0, np.int64)] * len(sequences)
-        order = sorted(range(len(sequences)), key=lambda i: len(sequences[i]))
-        for at in range(0, len(order), 256):  # of similar lengths, so little is padding
-            part = order[at:at + 256]
+        order = sorted(range(len(sequences)), key=lambda i: -len(sequences[i]))
+        while order:  # of similar lengths, so little is padding
+            rows = max(1, AT_ONCE // max(1, len(sequences[order[0]])))
+            part, order = order[:rows], order[rows:]
             x, lengths = _padded([sequences[i] for i in part])
             score = self.emit[x].sum(axis=2)
             best, back = score[:, 0], np.zeros(score.shape, np.int64)
@@ -221,39 +228,91 @@ def trained(examples: str = EXAMPLES) -> ShapeCrf:
     return ShapeCrf(sequences, labels)
 
 
-def _runs(text: str) -> list[list[re.Match]]:
+def _runs(text: str) -> Iterator[list[re.Match]]:
     """Words within CONTEXT words of a hint in their line, as runs of neighbours."""
-    runs: list[list[re.Match]] = []
     at = 0
     while hint := _HINT.search(text, at):
         start, end = text.rfind("\n", 0, hint.start()) + 1, text.find("\n", hint.start())
         at = end + 1 if end >= 0 else len(text)
-        words = list(_WORD.finditer(text, start, at))
-        last = -1
-        for i in (i for i, w in enumerate(words) if _HINT.search(w[0])):
-            first = i - CONTEXT
-            if last < 0 or first > last:
-                runs.append([])
-                last = max(first, 0)
-            runs[-1] += words[last:i + CONTEXT + 1]
-            last = min(len(words), i + CONTEXT + 1)
-    return runs
-
-
-def learned_spans(text: str, runs: list[list[re.Match]], labels: list[np.ndarray], taken: list[Span]) -> list[Span]:
-    """Spans of equally labelled neighbours that are sound and clear of those taken."""
+        run, before, after = [], deque(maxlen=CONTEXT), 0
+        for word in _WORD.finditer(text, start, at):
+            if _HINT.search(word[0]):
+                run += [*before, word]
+                before.clear()
+                after = CONTEXT
+            elif after:
+                run.append(word)
+                after -= 1
+            else:
+                if run and len(before) == CONTEXT:
+                    yield run
+                    run = []
+                before.append(word)
+            if len(run) >= STRETCH:
+                yield run
+                run = run[-SHARED:]
+        if run:
+            yield run
+
+
+def _stretches(text: str) -> Iterator[tuple[list[re.Match], int, int]]:
+    """Runs with the places in the text between which their spans may start.
+
+    Where a long run was cut, each side decides over half of the shared words.
+    """
+    low, run = 0, None
+    for new in chain(_runs(text), [None]):
+        if run:
+            cut = new is not None and new[0].start() <= run[-1].start()
+            high = run[-SHARED // 2].start() if cut else len(text)
+            yield run, low, high
+            low = high if cut else 0
+        run = new
+
+
+def learned_spans(text: str, run: list[re.Match], path: np.ndarray, low: int, high: int, taken: np.ndarray) -> list[Span]:
+    """Spans of equally labelled neighbours that are sound and start in [low, high); ``taken`` marks characters in other spans."""
     found = []
-    for run, path in zip(runs, labels, strict=True):
-        cuts = [0, *(np.flatnonzero(path[1:] != path[:-1]) + 1).tolist(), len(path)]
-        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            if path[a]:
-                kind, start, end = KINDS[path[a] - 1], run[a].start(), run[b - 1].end()
-                while start < end and not (text[start].isalnum() or text[start] in "(+"):
-                    start += 1
-                while end > start and not text[end - 1].isalnum():
-                    end -= 1
-                if start < end and SOUND[kind](text[start:end]) and not any(s < end and start < e for s, e, _ in taken):
-                    found.append((start, end, kind))
+    cuts = [0, *(np.flatnonzero(path[1:] != path[:-1]) + 1).tolist(), len(path)]
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        if path[a] and low <= run[a].start() < high:
+            kind, start, end = KINDS[path[a] - 1], run[a].start(), run[b - 1].end()
+            while start < end and not (text[start].isalnum() or text[start] in "(+"):
+                start += 1
+            while end > start and not text[end - 1].isalnum():
+                end -= 1
+            if start < end and SOUND[kind](text[start:end]) and not taken[start:end].any():
+                found.append((start, end, kind))
+                taken[start:end] = True
+    return found
+
+
+def added_spans(texts: list[str | None], base: list[list[Span]]) -> list[list[Span]]:
+    """What the trained field finds in each text clear of its base spans, AT_ONCE words or one stretch more at a time."""
+    found: list[list[Span]] = [[] for _ in texts]
+    waiting, n_words, taken = [], 0, {}
+
+    def decode() -> None:
+        labels = trained().decode([features for *_, features in waiting])
+        for (row, run, low, high, _), path in zip(waiting, labels, strict=True):
+            if path.any():
+                if row not in taken:
+                    taken.clear()
+                    taken[row] = np.zeros(len(texts[row]), bool)
+                    for start, end, _ in base[row] + found[row]:
+                        taken[row][start:end] = True
+                found[row] += learned_spans(texts[row], run, path, low, high, taken[row])
+        waiting.clear()
+
+    for row, text in enumerate(texts):
+        for run, low, high in _stretches(text or ""):
+            waiting.append((row, run, low, high, _features([m[0] for m in run])))
+            n_words += len(run)
+            if n_words >= AT_ONCE:
+                decode()
+                n_words = 0
+    if waiting:
+        decode()
     return found
 
 
@@ -262,18 +321,9 @@ SPANS = "array<struct<start:long,end:long,kind:string>>"
 
 def find_spans(texts: pa.Array) -> pa.Array:
     """A struct of pattern spans (base) and all spans (spans) for each text, both by start and then kind."""
-    base, runs, owner, texts = [], [], [], texts.to_pylist()
-    for row, text in enumerate(texts):
-        hinted = text is not None and _HINT.search(text)
-        base.append(pattern_spans(text) if hinted else [])
-        near = _runs(text) if hinted else []
-        runs += near
-        owner += [row] * len(near)
-    spans = [list(s) for s in base]
-    labels = trained().decode([_features([m[0] for m in run]) for run in runs]) if runs else []
-    for row, run, path in zip(owner, runs, labels, strict=True):
-        if path.any():
-            spans[row] += learned_spans(texts[row], [run], [path], spans[row])
+    texts = texts.to_pylist()
+    base = [pattern_spans(text) if text and _HINT.search(text) else [] for text in texts]
+    spans = [fixed + added for fixed, added in zip(base, added_spans(texts, base), strict=True)]
     item = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
     as_array = lambda rows: pa.array([[dict(zip(("start", "end", "kind"), s, strict=True)) for s in sorted(r, key=lambda s: (s[0], KINDS.index(s[2])))] for r in rows], item)
     return pa.StructArray.from_arrays([as_array(base), as_array(spans)], ["base", "spans"])

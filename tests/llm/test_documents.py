@@ -103,6 +103,15 @@ def test_personal_data(docs, texts):
         assert {tuple(s) for s in r.found.base} <= {tuple(s) for s in r.found.spans}
 
 
+def test_a_long_line_is_decoded_in_stretches(spark):
+    """A made-up line too long for one stretch gives the spans of its parts."""
+    part = "tel 0171 555 0199 or card 4111.1111.1111.1111 in 2024, 12 of 31 " + "plain words " * 3
+    n = 3 * personal_data.STRETCH // len(part.split())
+    short, long = (r[0] for r in personal_data.personal_data(spark.createDataFrame([(part,), (part * n,)], "text string")).select("found.spans").collect())
+    assert len(short) == 2
+    assert [(s.start, s.end, s.kind) for s in long] == [(s.start + i * len(part), s.end + i * len(part), s.kind) for i in range(n) for s in short]
+
+
 def test_learned_personal_data_and_masks(spark):
     """Lines made up for this test; the first two are spelled as no pattern allows."""
     rows = [(1, "call (0171) 555-0123 now"), (2, "card 5500.0000.0000.0004 was used"), (3, "in 2021 we had 12,500 visitors"), (4, "ask x@y.example!")]
