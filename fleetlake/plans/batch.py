@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators import (
     activity,
+    charge,
     cleaning,
     corrections,
     dashboards,
@@ -20,6 +21,7 @@ from fleetlake.operators import (
     drain,
     forecast,
     identity,
+    ledger,
     messages as wire,
     metrics,
     outages,
@@ -144,6 +146,16 @@ def undecodable_messages(spark: SparkSession, folder: str) -> DataFrame:
     return wire.undecodable_messages(tables.messages(spark, folder))
 
 
+def message_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every broker record, by partition and hour."""
+    return ledger.message_ledger(tables.messages(spark, folder))
+
+
+def fleet_charge_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The fleet's charge hour by hour, silent vehicles at their last known battery."""
+    return charge.fleet_charge_state(tables.silver(spark, folder))
+
+
 def arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
     """How late readings arrive from each source."""
     return delays.arrival_delay(tables.silver(spark, folder))

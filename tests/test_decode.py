@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from fleetlake.functions import times, wire
+from fleetlake.operators import ledger
 from fleetlake.operators.messages import decode_messages, undecodable_messages
 from fleetlake.plans import batch, jobs, tables
 from tests import brute
@@ -67,6 +70,36 @@ def test_message_chain_equals_refine_of_decode(spark, folder):
     assert_same_rows(streams.stream_messages_to_vehicle_minutes(spark, d).collect(), expected, label="stream chain")
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_ledger_matches_python(spark, folder, monkeypatch):
+    """Every record's outcome and every missing offset, worked out record by record; small blocks of offsets, so that gaps cross them."""
+    monkeypatch.setattr(ledger, "OFFSET_BLOCK", 7)
+    records = sorted(_records(spark, folder), key=lambda r: (r.timestamp, r.topic, r.partition, r.offset))
+    texts = sorted({d[2] for r in records if (d := brute.decode(r.value))[2] is not None})
+    parsed = dict(spark.createDataFrame([(t,) for t in texts], "t string").select("t", times.utc_iso_text(times.parse_iso_time("t"))).collect())
+    expected, seen, last = Counter(), set(), {}
+    hour = lambda r: (r.topic, r.partition, r.timestamp.replace(minute=0, second=0, microsecond=0))
+    for r in records:
+        event_id, _, event_time, _, _, payload = brute.decode(r.value)
+        battery, speed, _ = payload or (None, None, None)
+        key = (event_id, parsed.get(event_time))
+        if brute.parse_object(brute.body_text(r.value)) is None:
+            outcome = "undecodable"
+        elif battery is None or speed is None or not 0 <= battery <= 100 or speed < 0:
+            outcome = "refused"
+        else:
+            outcome = "repeated" if key in seen else "accepted"
+            seen.add(key)
+        expected[hour(r), "records"] += 1
+        expected[hour(r), outcome] += 1
+    for r in sorted(records, key=lambda r: (r.topic, r.partition, r.offset)):
+        place = (r.topic, r.partition)
+        expected[hour(r), "missing_offsets"] += max(0, r.offset - last.get(place, r.offset) - 1)
+        last[place] = r.offset
+    rows = [(*h, *[expected[h, c] for c in ledger.COUNTS]) for h in {h for h, _ in expected}]
+    assert_same_rows(batch.message_ledger(spark, data_dir(folder)).collect(), rows, label=f"ledger@{folder}")
+
+
 def test_only_one_whole_object_decodes(spark):
     """Bodies made up for this test: anything besides one JSON object gives nulls and is listed."""
     bad = ['{"event_id":"a"}{"event_id":"b"}', '{"event_id":"a"} junk}', "{'event_id':'a'}", '[{"event_id":"a"}]', '{"event_id":"a"},{"event_id":"b"}', "", "7",
