@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 from fleetlake.functions.times import utc_date
 
 DATE_PARTITION = "event_date"
+#: Parquet settings for tables that are searched for single vehicles. Files are sorted by time, so every row group spans nearly
+#: all ids and its bounds skip nothing; a Bloom filter does. It takes the smallest size that fits the row group's ids.
+VEHICLE_FILTER = {"parquet.bloom.filter.enabled#vehicle_id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 
 
 @dataclass(frozen=True)

@@ -23,7 +23,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from fleetlake.sources.lake import Lake, cluster_for_write
+from fleetlake.sources.lake import VEHICLE_FILTER, Lake, cluster_for_write
 from fleetlake.streaming.control import has_entries, list_names
 
 LISTED = "table string, part string, run string"
@@ -73,7 +73,7 @@ def write_parts(df: DataFrame, lake: Lake, table: str, run: str, partition_by: S
     """Write rows as new files, by their column ``part``; readers don't see them before ``switch``."""
     path = f"{lake.root.rstrip('/')}/{table}/run={run}"
     columns = [PART, *partition_by]
-    cluster_for_write(df, columns, sort_by).write.partitionBy(*columns).parquet(path)
+    cluster_for_write(df, columns, sort_by).write.options(**VEHICLE_FILTER).partitionBy(*columns).parquet(path)
     names = [n for n in list_names(df.sparkSession, path) if n.startswith(f"{PART}=")]
     return [Part(table, n.partition("=")[2], run) for n in names]
 
