@@ -8,10 +8,11 @@ need no comparison.
 1. Documents with equal sets become one node, so exact copies cost nothing more.
 2. The groups are dealt to as many blocks that any two sets similar enough must
    have equal counts in several whole blocks. Nodes meet where a block's counts
-   are equal: the leaves at the top of the tree. Each set leaves out its most
-   frequent leaves, as many as can be spared, so that documents that only share
-   a common passage do not meet. How often each leaf occurs is summed over all
-   documents in a table of fixed size. Of the nodes in a leaf only links to its
+   are equal: the leaves at the top of the tree. Each set leaves out as many
+   leaves as can be spared: first the frequent ones, so that documents that only
+   share a common passage do not meet, then those with the fewest shingles, which
+   unrelated documents have in common by chance. How often each leaf occurs is
+   summed over all documents in a table of fixed size. Of the nodes in a leaf only links to its
    smallest are kept, first per task, then overall; their components are
    families, and similar sets are always in one family.
 3. Families, ordered by set size, are cut into pages of a bounded number of
@@ -45,7 +46,7 @@ from fleetlake.llm.hashing import chunks, mix, shingle_sets
 #: Groups of a block and of a point; nodes of a page and of a box.
 BLOCK_GROUPS, POINT_GROUPS, PAGE, BOX = 1 << 20, 512, 256, 8
 #: Blocks to spare for each one in which similar sets may differ.
-SPARE = 2
+SPARE = 1
 #: Cells in which the keys of blocks are counted, and slots in which the cells are summed up.
 CELLS, SLOTS = 1 << 22, 1 << 8
 #: Bytes of text hashed together.
@@ -66,8 +67,8 @@ def block_keys(sets: np.ndarray, sizes: np.ndarray, percent: int, seen: np.ndarr
 
     Sets of sizes a and b that are similar enough differ in at most ``most = (a + b) * (100 - percent) / (100 + percent)``
     shingles. Of ``most + 1 + spare`` blocks they have at least ``spare + 1`` equal ones. With ``seen``, how often each
-    cell of keys occurs, a set keeps only its ``most + 1`` rarest keys: the rarest key of the equal blocks is among
-    them for both sets, as all sets rank keys alike.
+    cell of keys occurs, a set keeps only its ``most + 1`` best keys, the rarest first and of equally rare ones those of
+    the most shingles: the best key of the equal blocks is among them for both sets, as all sets rank keys alike.
     """
     n = len(sizes)
     ends = _bounds(int(sizes.max(initial=1)), percent)
@@ -91,7 +92,8 @@ def block_keys(sets: np.ndarray, sizes: np.ndarray, percent: int, seen: np.ndarr
         salt = size_class[of].astype(np.uint64) * np.uint64(0xA0761D6478BD642F) + place * np.uint64(0xE7037ED1A0B428DB)
         key = mix(total + mix(salt))
         if seen is not None:
-            order = np.lexsort((key, seen[_cell(key)], of))
+            held = np.bincount(at, minlength=len(of))
+            order = np.lexsort((key, -held, seen[_cell(key)], of))
             order = order[np.arange(len(of)) - begin[of] <= most[of]]
             key, of = key[order], of[order]
         keys.append(key)
@@ -173,12 +175,15 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def key_counts(texts: DataFrame, shingle: int, percent: int) -> np.ndarray:
-    """How often each cell of keys occurs in all texts; the result has ``CELLS`` numbers, whatever the input."""
+    """How often each cell of keys occurs in all texts; the result has ``CELLS`` numbers, whatever the input.
+
+    In a large corpus many rare keys share a cell, so counts up to twice the usual one say nothing and are made equal.
+    """
     parts = map_arrow(texts, lambda b: _count_keys(b, shingle, percent), SEEN)
     seen = np.zeros((SLOTS, CELLS // SLOTS), np.uint32)
     for row in map_arrow(parts.repartition("slot"), _add_counts, SEEN).collect():
         seen[row["slot"]] = np.frombuffer(zlib.decompress(row["counts"]), np.uint32)
-    return seen.ravel()
+    return np.maximum(seen.ravel(), np.uint32(min(2 * int(np.median(seen)) + 8, 0xFFFFFFFF)))
 
 
 MET = "bucket int, keys binary, nodes binary"

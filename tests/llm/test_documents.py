@@ -221,3 +221,16 @@ def test_quality(docs, texts):
     quality.judge, lambda d: packing.pack_documents(d, TOKENIZER), lambda d: language.identify(d, language.trained_on(d))])
 def test_empty_tables(spark, apply):
     assert apply(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+@pytest.mark.parametrize(("percent", "different"), [(80, 3_000_000), (90, 30_000)])
+def test_chance_matches_do_not_join_documents(percent, different):
+    """Unrelated sets that each share single shingles with others, in a corpus where no key's count stands out."""
+    rng = np.random.default_rng(3)
+    sizes = np.full(600, 300)
+    pool = rng.integers(0, 1 << 52, different, dtype=np.uint64)
+    sets = np.concatenate([np.sort(pool[rng.integers(0, different, n)]) for n in sizes])
+    keys, owner = jaccard.block_keys(sets, sizes, percent, np.full(jaccard.CELLS, 50, np.uint32))
+    times = Counter(keys.tolist())
+    met = {o for k, o in zip(keys.tolist(), owner.tolist(), strict=True) if times[k] > 1}
+    assert len(met) < 200
