@@ -37,7 +37,9 @@ def battery_drain(silver: DataFrame) -> DataFrame:
     odometer = F.col("odometer_miles")
     known = silver.filter(F.col("vehicle_id").isNotNull() & F.col("event_ts").isNotNull() & ~F.isnan(odometer) & (F.abs(odometer) < float("inf")))
     known = known.select("vehicle_id", minute_floor("event_ts").alias("minute_ts"), "event_ts", "battery_percent", "odometer_miles")
-    readings = known.repartition("vehicle_id", "minute_ts").groupBy("vehicle_id", "minute_ts", "event_ts").agg(
+    # Rows are a few bytes each in a shuffle and far more in memory, so adaptive execution would merge too many into one task.
+    tasks = int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    readings = known.repartition(tasks, "vehicle_id", "minute_ts").groupBy("vehicle_id", "minute_ts", "event_ts").agg(
         F.min("battery_percent").alias("battery"), F.max("odometer_miles").alias("odometer"))
     readings = readings.select("vehicle_id", "minute_ts", "event_ts", F.struct("battery", "odometer").alias("reading"))
 

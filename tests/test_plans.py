@@ -114,3 +114,9 @@ def test_per_vehicle_windows_see_minutes_not_readings(spark, folder, name):
 def test_time_ranges_reach_the_scan(spark, name):
     plan = getattr(batch, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(event_ts" in plan and "LessThan(event_ts" in plan
+
+
+def test_battery_drain_keeps_its_tasks_small(spark, folder):
+    """Adaptive execution leaves the partitions of a repartition by number as they are."""
+    p = plan(batch.battery_drain(spark, folder))
+    assert "REPARTITION_BY_NUM" in p and "REPARTITION_BY_COL" not in p
