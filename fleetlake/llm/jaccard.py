@@ -93,7 +93,9 @@ def block_keys(sets: np.ndarray, sizes: np.ndarray, percent: int, seen: np.ndarr
         key = mix(total + mix(salt))
         if seen is not None:
             held = np.bincount(at, minlength=len(of))
-            order = np.lexsort((key, -held, seen[_cell(key)], of))
+            # equal keys stand at the same place, so ties fall alike in all sets
+            rank = (seen[_cell(key)].astype(np.uint64) << np.uint64(32)) | (np.uint64(0xFFFFFFFF) - held.astype(np.uint64))
+            order = np.lexsort((rank, of))
             order = order[np.arange(len(of)) - begin[of] <= most[of]]
             key, of = key[order], of[order]
         keys.append(key)
@@ -137,31 +139,29 @@ def unpack_points(packed: list[bytes]) -> np.ndarray:
     return points
 
 
-PREPARED = "key long, hash long, n int, set_a long, set_b long, point binary"
+DOCUMENT, SEEN = "key long, hash long, n int, set_a long, set_b long, point binary", "slot int, counts binary"
 
 
-def _prepare(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
-    """Set size, digest and point of each document."""
-    for rows, sets, sizes, digest in _sets(batches, shingle):
-        points = pa.array(pack_points(sets, sizes), pa.binary())
-        yield pa.RecordBatch.from_arrays([rows.column("key"), rows.column("hash"), pa.array(sizes, pa.int32()), *map(pa.array, digest), points],
-                                         ["key", "hash", "n", "set_a", "set_b", "point"])
-
+def _slots(seen: np.ndarray) -> dict[str, pa.Array]:
+    return {"slot": pa.array(range(SLOTS), pa.int32()), "counts": pa.array([zlib.compress(x.tobytes(), 1) for x in np.split(seen, SLOTS)], pa.binary())}
 
-SEEN = "slot int, counts binary"
 
+def _prepare(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Set size, digest and point of each document; then, in rows of their own, how often each cell of keys occurs in the task's documents."""
+    types = {"key": pa.int64(), "hash": pa.int64(), "n": pa.int32(), "set_a": pa.int64(), "set_b": pa.int64(), "point": pa.binary(), "slot": pa.int32(), "counts": pa.binary()}
 
-def _slots(seen: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(range(SLOTS), pa.int32()), pa.array([zlib.compress(x.tobytes(), 1) for x in np.split(seen, SLOTS)], pa.binary())], ["slot", "counts"])
+    def filled(columns: dict[str, pa.Array]) -> pa.RecordBatch:
+        rows = len(next(iter(columns.values())))
+        return pa.RecordBatch.from_pydict({c: columns.get(c, pa.nulls(rows, t)) for c, t in types.items()})
 
-
-def _count_keys(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """How often each cell of keys occurs in a task's documents."""
     seen = np.zeros(CELLS, np.uint32)
-    for _, sets, sizes, _ in _sets(batches, shingle):
+    for rows, sets, sizes, digest in _sets(batches, shingle):
         cells, counts = np.unique(_cell(block_keys(sets, sizes, percent)[0]), return_counts=True)
         seen[cells] += counts.astype(np.uint32)
-    yield _slots(seen)
+        yield filled({"key": rows.column("key"), "hash": rows.column("hash"), "n": pa.array(sizes, pa.int32()), "set_a": pa.array(digest[0]),
+                      "set_b": pa.array(digest[1]), "point": pa.array(pack_points(sets, sizes), pa.binary())})
+    if seen.any():
+        yield filled(_slots(seen))
 
 
 def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,12 +174,11 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array(rows, pa.binary())], ["slot", "counts"])
 
 
-def key_counts(texts: DataFrame, shingle: int, percent: int) -> np.ndarray:
-    """How often each cell of keys occurs in all texts; the result has ``CELLS`` numbers, whatever the input.
+def key_counts(parts: DataFrame) -> np.ndarray:
+    """How often each cell of keys occurs in all texts, from each task's counts; the result has ``CELLS`` numbers, whatever the input.
 
     In a large corpus many rare keys share a cell, so counts up to twice the usual one say nothing and are made equal.
     """
-    parts = map_arrow(texts, lambda b: _count_keys(b, shingle, percent), SEEN)
     seen = np.zeros((SLOTS, CELLS // SLOTS), np.uint32)
     for row in map_arrow(parts.repartition("slot"), _add_counts, SEEN).collect():
         seen[row["slot"]] = np.frombuffer(zlib.decompress(row["counts"]), np.uint32)
@@ -291,13 +290,14 @@ def similar_documents(docs: DataFrame, shingle: int, percent: int, key: str = "d
     spark = docs.sparkSession
     find_package(spark)
     texts = docs.select(F.col(key).cast("long").alias("key"), F.xxhash64(text).alias("hash"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    prepared = written(map_arrow(texts, lambda b: _prepare(b, shingle), PREPARED), "sets")
+    stored = written(map_arrow(texts, lambda b: _prepare(b, shingle, percent), f"{DOCUMENT}, {SEEN}"), "sets")
+    prepared = stored.filter("slot IS NULL").drop("slot", "counts")
     equal = ["n", "set_a", "set_b"]
     nodes = prepared.filter("n > 0").groupBy(*equal).agg(F.min(F.struct("key", "hash")).alias("doc"), F.any_value("point").alias("point"))
     nodes = written(nodes.select("*", F.monotonically_increasing_id().alias("node")), "nodes")
 
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    seen = spark.sparkContext.broadcast(key_counts(texts, shingle, percent))
+    seen = spark.sparkContext.broadcast(key_counts(stored.filter("slot IS NOT NULL").select("slot", "counts")))
     met = map_arrow(texts, lambda b: _deal(b, buckets, shingle, percent, seen), MET)
     near = map_arrow(met.repartition(buckets, F.when(F.col("bucket") < 0, F.rand(7)).otherwise(F.col("bucket"))), _meet, "a long, b long")
     families = written(components(near), "families")

@@ -55,6 +55,20 @@ def _sets(texts, size):
     return out
 
 
+def test_similar_documents_reads_each_text_three_times(spark):
+    """Once for its set and the counts of keys, once to meet others, once for the texts that are compared."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text(i):
+        read.add(1)
+        return " ".join(f"w{i // 2}x{k}" for k in range(40 + i % 2))
+
+    docs = spark.range(60).select(F.col("id").alias("doc_id"), text("id").alias("text"))
+    assert {r.component for r in jaccard.similar_documents(docs, 3, 90).collect()} == set(range(0, 60, 2))
+    assert read.value <= 3 * 60
+
+
 @pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
 def test_similar_documents(docs, texts, size, percent):
     sets = _sets(texts, size)
