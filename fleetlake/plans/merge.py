@@ -8,10 +8,11 @@ looks each one up among the stored rows of the dates they touch:
 - a key whose stored row ranks first (an earlier or equal receipt) is left
   alone, so a redelivery never replaces the first-received copy;
 - a key whose arrival ranks ahead of the stored row replaces it. Only the
-  dates holding such keys are rewritten, and those are rare.
+  dates holding such keys are rewritten.
 
-So a merge writes about as much as it receives, not the dates it touches. All
-changes take effect together once they are written (see ``sources.parts``), and
+Of the stored rows only hashes of their keys are shuffled. Rows whose keys arrive
+again, or are replaced, are few; they are found where the table is scanned, and a
+rewritten date stays in the order it is stored in. All changes take effect together once they are written (see ``sources.parts``), and
 rerunning a merge finds every key settled and changes nothing.
 """
 
@@ -29,6 +30,8 @@ from fleetlake.sources.parts import PART, Part, listed, new_run, read_parts, swi
 
 DEDUP = "silver/telemetry_dedup"
 NO_DATE = "none"
+#: So many keys are sent to every task, some 50 MB; more are joined by a shuffle of the stored rows.
+FEW_KEYS = 500_000
 
 # The first-received order of cleaning.first_received_order, column by column.
 RANK_COLUMNS = ("ingest_ts", "vehicle_id", "source", "battery_percent", "speed_mph", "odometer_miles")
@@ -52,8 +55,15 @@ def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn(PART, F.coalesce(utc_date("event_ts").cast("string"), F.lit(NO_DATE)))
 
 
-def _write(rows: DataFrame, lake: Lake) -> list[Part]:
-    return write_parts(_dated(rows), lake, DEDUP, new_run(), sort_by=["event_ts"])
+def _write(rows: DataFrame, lake: Lake, gathered: bool = False) -> list[Part]:
+    return write_parts(_dated(rows), lake, DEDUP, new_run(), sort_by=["event_ts"], gathered=gathered)
+
+
+def _with_keys(stored: DataFrame, keys: DataFrame, few: bool, how: str) -> DataFrame:
+    """The stored rows whose key is among ``keys`` (``left_semi``) or isn't (``left_anti``)."""
+    keys = keys.select(*[F.col(k).alias(f"k_{k}") for k in DEDUP_KEYS])
+    on = [F.col(k).eqNullSafe(F.col(f"k_{k}")) for k in DEDUP_KEYS]
+    return stored.join(F.broadcast(keys) if few else keys, on[0] & on[1], how)
 
 
 def store_dedup(spark: SparkSession, silver: DataFrame, lake: Lake) -> None:
@@ -62,6 +72,15 @@ def store_dedup(spark: SparkSession, silver: DataFrame, lake: Lake) -> None:
     switch(spark, lake, others + _write(dedup_events(silver), lake))
 
 
+def stored_copies(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows whose keys are among the arrivals."""
+    key = F.xxhash64(*DEDUP_KEYS)
+    hashes = stored.select(key.alias("_hash")).hint("merge")  # they grow with the table, so they are never broadcast
+    again = arrivals.select(*DEDUP_KEYS, key.alias("_key")).join(hashes, F.col("_key") == F.col("_hash"), "left_semi")
+    again = again.select(*DEDUP_KEYS).distinct().checkpoint()
+    return _with_keys(stored, again, again.count() <= FEW_KEYS, "left_semi")
+
+
 def settle_arrivals(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     """The deduplicated arrivals that change the ``stored`` table, with a ``replaces`` flag.
 
@@ -84,15 +103,15 @@ def merge_arrivals(spark: SparkSession, arrivals: DataFrame, lake: Lake) -> None
     dates = {r[0] for r in _dated(arrivals).select(PART).distinct().collect()}
     touched = [p for p in parts if p.table == DEDUP and p.part in dates]
     ensure_lineage_dir(spark)
-    changes = _dated(settle_arrivals(arrivals, read_parts(spark, lake, touched, SILVER))).checkpoint()
-    replacing = changes.filter("replaces").select(*SILVER_COLUMNS, PART)
-    rewritten = {r[0] for r in replacing.select(PART).distinct().collect()}
+    copies = stored_copies(arrivals, read_parts(spark, lake, touched, SILVER))
+    changes = _dated(settle_arrivals(arrivals, copies)).checkpoint()
+    replacing = changes.filter("replaces")
+    rewritten = {r[PART]: r["count"] for r in replacing.groupBy(PART).count().collect()}
     old = [p for p in touched if p.part in rewritten]
-    new = _write(changes.filter("NOT replaces").select(*SILVER_COLUMNS), lake)
+    new = _write(changes.select(*SILVER_COLUMNS), lake)
     if old:
-        kept = read_parts(spark, lake, old, SILVER)
-        on = [kept[k].eqNullSafe(replacing[k]) for k in DEDUP_KEYS]
-        new += _write(kept.join(replacing, on[0] & on[1], "left_anti").unionByName(replacing), lake)
+        few = sum(rewritten.values()) <= FEW_KEYS
+        new += _write(_with_keys(read_parts(spark, lake, old, SILVER), replacing, few, "left_anti"), lake, gathered=few)
     switch(spark, lake, [p for p in parts if p not in old] + new)
 
 

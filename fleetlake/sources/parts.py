@@ -69,11 +69,16 @@ def part_name(text: str) -> str:
     return text
 
 
-def write_parts(df: DataFrame, lake: Lake, table: str, run: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> list[Part]:
-    """Write rows as new files, by their column ``part``; readers don't see them before ``switch``."""
+def write_parts(df: DataFrame, lake: Lake, table: str, run: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = (),
+                gathered: bool = False) -> list[Part]:
+    """Write rows as new files, by their column ``part``; readers don't see them before ``switch``.
+
+    Rows that are ``gathered`` by part already, as those scanned from stored parts are, move to no other task.
+    """
     path = f"{lake.root.rstrip('/')}/{table}/run={run}"
     columns = [PART, *partition_by]
-    cluster_for_write(df, columns, sort_by).write.options(**VEHICLE_FILTER).partitionBy(*columns).parquet(path)
+    laid_out = df.sortWithinPartitions(*columns, *sort_by) if gathered else cluster_for_write(df, columns, sort_by)
+    laid_out.write.options(**VEHICLE_FILTER).partitionBy(*columns).parquet(path)
     names = [n for n in list_names(df.sparkSession, path) if n.startswith(f"{PART}=")]
     return [Part(table, n.partition("=")[2], run) for n in names]
 

@@ -226,6 +226,29 @@ def test_merge_inserts_new_keys_and_replaces_only_later_receipts(spark):
     assert_same_rows(merge.read_dedup(spark, lake).collect(), expected, label="merge rerun")
 
 
+@pytest.mark.parametrize("few", [0, merge.FEW_KEYS])
+def test_merge_shuffles_stored_rows_only_for_very_many_keys(spark, monkeypatch, few):
+    """Made-up readings of three days; of every tenth an earlier copy arrives, of every other tenth a later one."""
+    monkeypatch.setattr(merge, "FEW_KEYS", few)
+    reading = ("CASE WHEN id % 50 > 0 THEN concat('e', id) END event_id", "'v' vehicle_id", "'car' source",
+               "timestamp_seconds(1772600000 + 700 * id) event_ts", "1.0D speed_mph", "2.0D odometer_miles")
+    stored = spark.range(300).selectExpr(*reading, "timestamp_seconds(1773000000) ingest_ts", "50 battery_percent").select(*SILVER.names)
+    late = spark.range(0, 400, 5).selectExpr(*reading, "timestamp_seconds(1773000000 + IF(id % 10 = 0, -1, 1)) ingest_ts", "51 battery_percent").select(*SILVER.names)
+    lake = new_lake()
+    merge.store_dedup(spark, stored, lake)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        copies = merge.stored_copies(late, merge.read_dedup(spark, lake))
+        assert copies.count() == len({(r.event_id, r.event_ts) for r in stored.join(late, "event_ts", "left_semi").collect()})
+        assert ("Exchange hashpartitioning" in copies._jdf.queryExecution().executedPlan().toString()) == (few == 0)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    for _ in range(2):
+        merge.merge_arrivals(spark, late, lake)
+        assert_same_rows(merge.read_dedup(spark, lake).collect(), cleaning.dedup_events(stored.unionByName(late)).collect(), label="merge")
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", ODD])
 def test_approximate_vehicle_counts(spark, folder):
     d = data_dir(folder)
